@@ -21,10 +21,8 @@ from monthcast.schemas import BY_SITE, DATE, FEED, MONTH, ORIGIN, PORTAL
 FIGURES = ("users", "sessions", "sessions_median", "pageviews", "origens")
 PARTIAL_SUFFIX = "_partial"
 
-# The columns of a tally, after its keys.
-TALLY_SCHEMA = "fechafiltro date, sessions bigint, copies bigint, users bigint, pageviews bigint, origin_bits bigint"
-
-_ORIGIN_BITS = 64
+# The columns of a tally, after its keys. ``origin_no`` is the origin's place in the list of allowed ones.
+TALLY_SCHEMA = "fechafiltro date, sessions bigint, origin_no int, copies bigint, users bigint, pageviews bigint"
 
 
 def daily_totals(
@@ -40,31 +38,29 @@ def daily_totals(
 
 def roll_up(rows: DataFrame, keys: Sequence[str] = BY_SITE, origins: Sequence[str] = (PORTAL,)) -> DataFrame:
     """The five ``FIGURES`` per series and day: three sums, the median of sessions and the number of origins."""
-    return summarize_tallies(tally(rows, keys, origins), keys)
+    return summarize_tallies(tally(rows, keys, origins), keys, origins)
 
 
 def tally(rows: DataFrame, keys: Sequence[str] = BY_SITE, origins: Sequence[str] = (PORTAL,)) -> DataFrame:
-    """One row per series, day and session count, with how often it occurs and what else those rows hold."""
-    if len(origins) > _ORIGIN_BITS:
-        raise ValueError(f"At most {_ORIGIN_BITS} origins can be rolled up together, not {len(origins)}")
-    place = F.array_position(F.lit(list(origins)), F.col(ORIGIN)).cast("int") - 1
-    single = usable_rows(rows, origins).withColumns(
-        {"copies": F.expr("bigint(sessions IS NOT NULL)"), "origin_bits": F.call_function("shiftleft", F.expr("1L"), place)}
-    )
-    return merge_tallies(single, keys)
+    """One row per series, day, session count and origin, with how often it occurs and what else those rows hold."""
+    origin_no = F.lit(0)
+    for place, origin in enumerate(origins[1:], start=1):
+        origin_no = F.when(F.col(ORIGIN) == origin, place).otherwise(origin_no)
+    columns = {"origin_no": origin_no, "copies": F.expr("bigint(sessions IS NOT NULL)")}
+    return merge_tallies(usable_rows(rows, origins).withColumns(columns), keys)
 
 
 def merge_tallies(tallies: DataFrame, keys: Sequence[str] = BY_SITE) -> DataFrame:
     """Add up tallies that were made from different rows."""
-    return tallies.groupBy(*keys, DATE, "sessions").agg(
-        *(total(name).alias(name) for name in ("copies", "users", "pageviews")),
-        F.bit_or("origin_bits").alias("origin_bits"),
-    )
+    alike = tallies.groupBy(*keys, DATE, "sessions", "origin_no")
+    return alike.agg(*(total(name).alias(name) for name in ("copies", "users", "pageviews")))
 
 
-def summarize_tallies(tallies: DataFrame, keys: Sequence[str] = BY_SITE) -> DataFrame:
+def summarize_tallies(
+    tallies: DataFrame, keys: Sequence[str] = BY_SITE, origins: Sequence[str] = (PORTAL,)
+) -> DataFrame:
     """The figures of each series and day, from its tallies."""
-    return _with_month(_mark_middle(tallies, keys).groupBy(*keys, DATE).agg(*_figures()), keys)
+    return _with_month(_mark_middle(tallies, keys).groupBy(*keys, DATE).agg(*_figures(origins)), keys)
 
 
 def tally_feeds(
@@ -74,14 +70,14 @@ def tally_feeds(
     return tally(stack(FEED, {"daily": daily, "partial": partial}), [*keys, FEED], origins)
 
 
-def pair_tallies(tallies: DataFrame, keys: Sequence[str] = BY_SITE) -> DataFrame:
+def pair_tallies(tallies: DataFrame, keys: Sequence[str] = BY_SITE, origins: Sequence[str] = (PORTAL,)) -> DataFrame:
     """From ``tally_feeds`` to both feeds' figures side by side, on every day that either has.
 
     This is a full outer join that costs no shuffle of its own and is one to one by construction. The month-to-date
     figures carry ``PARTIAL_SUFFIX``. A feed's users are null exactly on the days that it lacks.
     """
     marked = _mark_middle(tallies.repartition(*keys, DATE), [*keys, FEED])
-    figures = [*_figures(f"{FEED} = 'daily'"), *_figures(f"{FEED} = 'partial'", PARTIAL_SUFFIX)]
+    figures = [*_figures(origins, f"{FEED} = 'daily'"), *_figures(origins, f"{FEED} = 'partial'", PARTIAL_SUFFIX)]
     return _with_month(marked.groupBy(*keys, DATE).agg(*figures), keys)
 
 
@@ -105,14 +101,14 @@ def _mark_middle(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.selectExpr("*", "2 * (so_far - copies) <= in_all AND in_all <= 2 * so_far AS is_middle")
 
 
-def _figures(condition: str = "true", suffix: str = "") -> list[Column]:
+def _figures(origins: Sequence[str], condition: str = "true", suffix: str = "") -> list[Column]:
     chosen = f"FILTER (WHERE {condition})"
     formulas = {
         "users": f"sum(users) {chosen}",
         "sessions": f"sum(coalesce(sessions, 0) * copies) {chosen}",
         "sessions_median": f"avg(if(is_middle, sessions, NULL)) {chosen}",
         "pageviews": f"sum(pageviews) {chosen}",
-        "origens": f"bigint(bit_count(bit_or(origin_bits) {chosen}))",
+        "origens": " + ".join(f"max(bigint(origin_no = {place})) {chosen}" for place in range(len(origins))),
     }
     return [F.expr(f"{formulas[name]} AS {name}{suffix}") for name in FIGURES]
 

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -91,9 +92,9 @@ class ParquetTable:
 
     def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows whose keys occur in ``wanted``, read only from the partitions that can hold them."""
-        wanted = wanted.select(*keys)
-        partitions = [str(row[0]) for row in wanted.selectExpr(self._partition_sql()).distinct().collect()]
-        return self._scan(_chosen(self._current().folders, partitions)).join(wanted, list(keys), "left_semi")
+        partitions = [str(partition) for (partition,) in self._partitions_of(wanted, keys).collect()]
+        stored = self._scan(_chosen(self._current().folders, partitions))
+        return stored.join(wanted.select(*keys), list(keys), "left_semi").select(*stored.columns)
 
     def last_written(self) -> DataFrame:
         """The rows that the latest write put into the table: all that a dependent table needs to follow it."""
@@ -131,6 +132,7 @@ class ParquetTable:
         ``rows`` and returns what to store. It must leave ``rows`` as they are if there is nothing to fold in.
         """
         self.check(rows)
+        self._partitions_of(rows, keys)
         if self.has(batch):
             return
         base = self._current()
@@ -172,6 +174,14 @@ class ParquetTable:
     def _partition_sql(self) -> str:
         return f"coalesce(bigint({self.partition_by}), 0) AS {_PARTITION}"
 
+    def _partitions_of(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The partitions that the keys of ``rows`` fall in. Raises at once if keys alone don't decide that."""
+        key_values = rows.select(*keys)
+        try:
+            return key_values.selectExpr(self._partition_sql()).distinct()
+        except AnalysisException as error:
+            raise ValueError(f"The keys {list(keys)} don't determine the partition, {self.partition_by}") from error
+
     def _write(self, rows: DataFrame) -> Folders:
         write = uuid.uuid4().hex
         typed = rows.to(self.schema).selectExpr("*", self._partition_sql())
