@@ -1,30 +1,34 @@
 """The command line: ``python -m monthcast <command>``."""
 
-import argparse
 import json
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from monthcast.jobs import training
-from monthcast.jobs.daily import catch_up, run_daily, run_daily_in_database
+from monthcast.jobs.daily import catch_up, run_daily
 from monthcast.jobs.publish import EstimateTables
+from monthcast.jobs.training import TrainingData, train_and_save
+from monthcast.jobs.warehouse import Warehouse
 from monthcast.models.python_model import PythonModel
 from monthcast.models.scoring import Model
 from monthcast.models.trained import TrainedModel
 from monthcast.models.trees import TreeModel
 from monthcast.operators.comparisons import Lookup
+from monthcast.plans.estimates import LEVEL_SCALE, estimate_levels
 from monthcast.plans.extract import HISTORY_START, Run
-from monthcast.plans.features import THREE_INPUT_FEATURES, FeatureOptions
+from monthcast.plans.features import FeatureOptions
 from monthcast.queries.listing import all_queries
 from monthcast.schemas import PORTAL, TABLES
 from monthcast.session import build_session
 from monthcast.sinks.checks import TableCatalog
 from monthcast.sources.database import Database
 from monthcast.sources.dataset import Dataset
+from monthcast.sources.exports import read_csv
+from monthcast.sources.feeds import Feeds
 from monthcast.storage import Location
 
 
@@ -36,51 +40,62 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
-def _daily(options: argparse.Namespace) -> None:
+def _daily(options: Namespace) -> None:
     data = Dataset(build_session(), options.data)
     run_daily(data.feeds(), _model(data.spark, options), _tables(data, options), _run(options), _features(options))
 
 
-def _daily_sql(options: argparse.Namespace) -> None:
-    spark, properties = build_session(), json.loads(options.connection.read_text())
-    database = Database(spark, properties.pop("url"), properties)
-    run_daily_in_database(database, _model(spark, options), _run(options), _features(options))
+def _daily_sql(options: Namespace) -> None:
+    spark, settings = build_session(), json.loads(options.warehouse.read_text())
+    database = Database(spark, **settings.pop("database"))
+    Warehouse(database, **settings).run_daily(_model(spark, options), _run(options), _features(options))
 
 
-def _catch_up(options: argparse.Namespace) -> None:
+def _from_csv(options: Namespace) -> None:
+    spark = build_session()
+    daily, monthly = (read_csv(spark, path, site_id=options.site_id) for path in (options.daily, options.monthly))
+    model = _model(spark, options)
+    estimates = estimate_levels(Feeds(daily=daily, monthly=monthly), model, options.scale, _features(options))
+    _deliver(estimates.combined, options)
+
+
+def _catch_up(options: Namespace) -> None:
     data = Dataset(build_session(), options.data)
     model, journal = _model(data.spark, options), Location(data.spark, options.journal)
     catch_up(data.feeds(), model, _tables(data, options), journal, _run(options), options.last_date, _features(options))
 
 
-def _train(options: argparse.Namespace) -> None:
+def _train(options: Namespace) -> None:
     data = Dataset(build_session(), options.data)
-    rows, location = training.store_training_table(data.feeds(), _features(options)), Location(data.spark, options.output)
-    training.train_and_save(rows, THREE_INPUT_FEATURES, "Y_DIFF", location, before_month=options.before_month)
+    training = TrainingData.of(data.feeds(), _features(options))
+    train_and_save(training, "Y_DIFF", Location(data.spark, options.output), before_month=options.before_month)
 
 
-def _query(options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](build_session(), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+def _query(options: Namespace) -> None:
+    _deliver(all_queries()[options.name](build_session(), options.data), options)
 
 
-def _list(_: argparse.Namespace) -> None:
+def _list(_: Namespace) -> None:
     for name, query in all_queries().items():
         print(f"{name}: {query.__doc__}")
 
 
-def _run(options: argparse.Namespace) -> Run:
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
+def _run(options: Namespace) -> Run:
     return Run(options.run_time or datetime.now(), options.lag_days, options.origin, options.history_start)
 
 
-def _features(options: argparse.Namespace) -> FeatureOptions:
+def _features(options: Namespace) -> FeatureOptions:
     return FeatureOptions(origins=(options.origin,), lookup=options.lookup, keep_infinity=options.keep_infinity)
 
 
-def _model(spark: SparkSession, options: argparse.Namespace) -> Model:
+def _model(spark: SparkSession, options: Namespace) -> Model:
     if options.trees:
         path, name = options.trees
         return TreeModel.load(spark.read.schema(TABLES["model_nodes"]).parquet(path), name)
@@ -89,54 +104,73 @@ def _model(spark: SparkSession, options: argparse.Namespace) -> Model:
     return PythonModel.load(Location(spark, options.pickled))
 
 
-def _tables(data: Dataset, options: argparse.Namespace) -> EstimateTables:
+def _tables(data: Dataset, options: Namespace) -> EstimateTables:
     return EstimateTables.in_folder(Location(data.spark, options.output), TableCatalog(data.table("table_catalog")))
 
 
-def _parser() -> argparse.ArgumentParser:
-    data = argparse.ArgumentParser(add_help=False)
-    data.add_argument("--data", required=True, help="folder of the input tables")
-
-    features = argparse.ArgumentParser(add_help=False)
-    features.add_argument("--origin", default=PORTAL, help="the origin to estimate, spelled exactly")
-    features.add_argument("--lookup", type=Lookup, choices=Lookup, default=Lookup.DAILY, help="where to find last month")
-    features.add_argument("--keep-infinity", action="store_true", help="divide by zero to infinity instead of null")
-
-    run = argparse.ArgumentParser(add_help=False, parents=[features])
-    run.add_argument("--run-time", type=datetime.fromisoformat, help="local time of the (first) run; default: now")
-    run.add_argument("--lag-days", type=int, default=0, help="days before yesterday on which the extracts end")
-    run.add_argument("--history-start", type=date.fromisoformat, default=HISTORY_START, help="first monthly date")
-    model = run.add_mutually_exclusive_group(required=True)
-    model.add_argument("--trees", nargs=2, metavar=("TABLE", "NAME"), help="a model in a node table")
-    model.add_argument("--trained", metavar="FOLDER", help="a model saved by the train command")
-    model.add_argument("--pickled", metavar="FILE", help="a trusted pickle or joblib file")
-
-    parser = argparse.ArgumentParser(prog="monthcast", description="Month-end audience estimates on Spark.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="monthcast", description="Month-end audience estimates on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, function: object, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=summary, description=summary, parents=parents)
-        added.set_defaults(command=function)
+    def command(name: str, action: Callable[[Namespace], None], summary: str, *groups: Callable) -> ArgumentParser:
+        added = commands.add_parser(name, help=summary, description=summary)
+        added.set_defaults(command=action)
+        for add_arguments in groups:
+            add_arguments(added)
         return added
 
-    daily = command("daily", _daily, "do the daily run on Parquet tables", data, run)
+    of_a_run = (_add_run, _add_model, _add_features)
+
+    daily = command("daily", _daily, "do the daily run on Parquet tables", _add_data, *of_a_run)
     daily.add_argument("--output", required=True, help="folder of the two estimate tables")
 
-    daily_sql = command("daily-sql", _daily_sql, "do the daily run from database to database", run)
-    daily_sql.add_argument("--connection", type=Path, required=True, help="JSON file with the JDBC url and properties")
+    sql = command("daily-sql", _daily_sql, "do the daily run from database to database", *of_a_run)
+    sql.add_argument("--warehouse", type=Path, required=True, help="JSON file with the connection and table names")
 
-    replay = command("catch-up", _catch_up, "replay missed daily runs", data, run)
+    replay = command("catch-up", _catch_up, "replay missed daily runs", _add_data, *of_a_run)
     replay.add_argument("--output", required=True, help="folder of the two estimate tables")
     replay.add_argument("--last-date", type=date.fromisoformat, required=True, help="date of the last run")
     replay.add_argument("--journal", required=True, help="folder for progress and failed sites; reuse it to resume")
 
-    train = command("train", _train, "train and save a change model", data, features)
-    train.add_argument("--before-month", type=int, required=True, metavar="YYYYMM", help="first month not learned from")
+    files = command("from-csv", _from_csv, "estimate from CSV files", _add_model, _add_features, _add_result)
+    files.add_argument("--daily", required=True, help="CSV file or folder of daily figures")
+    files.add_argument("--monthly", required=True, help="CSV file or folder of monthly figures")
+    files.add_argument("--site-id", type=int, help="the site, if the files have no site_id column")
+    files.add_argument("--scale", type=float, default=LEVEL_SCALE, help="factor on the level model's prediction")
+
+    train = command("train", _train, "train and save a change model", _add_data, _add_features)
+    train.add_argument("--before-month", type=int, required=True, metavar="YYYYMM", help="first month not learned")
     train.add_argument("--output", required=True, help="new folder for the model")
 
-    query = command("query", _query, "run a ready-made query", data)
+    query = command("query", _query, "run a ready-made query", _add_data, _add_result)
     query.add_argument("name", choices=all_queries(), metavar="name", help="as the list command shows it")
-    query.add_argument("--output", help="new folder for the result; default: show its first rows")
 
     command("list", _list, "list the ready-made queries")
     return parser
+
+
+def _add_data(parser: ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help="folder of the input tables")
+
+
+def _add_result(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="new folder for the result; default: show its first rows")
+
+
+def _add_run(parser: ArgumentParser) -> None:
+    parser.add_argument("--run-time", type=datetime.fromisoformat, help="local time of the (first) run; default: now")
+    parser.add_argument("--lag-days", type=int, default=0, help="days before yesterday on which the extracts end")
+    parser.add_argument("--history-start", type=date.fromisoformat, default=HISTORY_START, help="first monthly date")
+
+
+def _add_model(parser: ArgumentParser) -> None:
+    model = parser.add_mutually_exclusive_group(required=True)
+    model.add_argument("--trees", nargs=2, metavar=("TABLE", "NAME"), help="a model in a node table")
+    model.add_argument("--trained", metavar="FOLDER", help="a model saved by the train command")
+    model.add_argument("--pickled", metavar="FILE", help="a trusted pickle or joblib file")
+
+
+def _add_features(parser: ArgumentParser) -> None:
+    parser.add_argument("--origin", default=PORTAL, help="the origin to estimate, spelled exactly")
+    parser.add_argument("--lookup", type=Lookup, choices=Lookup, default=Lookup.DAILY, help="where to find last month")
+    parser.add_argument("--keep-infinity", action="store_true", help="divide by zero to infinity instead of null")

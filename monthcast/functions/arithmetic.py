@@ -1,4 +1,4 @@
-"""Sums, quantiles and quotients with the library's rules for missing values."""
+"""Sums, sketches and quotients with the library's rules for missing values."""
 
 import math
 from collections.abc import Sequence
@@ -9,12 +9,20 @@ from pyspark.sql import functions as F
 # Approximate quantiles are off by at most one in this many positions.
 QUANTILE_ACCURACY = 1000
 
+# A distinct-count sketch with 2 ** 14 registers takes at most 16 KB and has a standard error of 0.8%.
+SKETCH_BITS = 14
+
 
 def total(value: Column | str) -> Column:
     """The aggregate sum, skipping nulls: 0 if there is nothing else."""
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def distinct_sketch(value: Column | str) -> Column:
+    """The aggregate HyperLogLog sketch of the non-null values."""
+    return F.hll_sketch_agg(value, SKETCH_BITS)
+
+
 def approximate_quantiles(value: Column | str, percents: Sequence[int]) -> list[Column]:
     """Aggregates ``p<percent>``, each one of the group's own values. They share one sketch of bounded size."""
     quantiles = F.percentile_approx(value, [percent / 100 for percent in percents], QUANTILE_ACCURACY)

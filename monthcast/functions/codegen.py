@@ -1,4 +1,12 @@
-"""Keeps very wide projections fast."""
+"""Wrappers that leave an expression's value as it is, but steer how Spark evaluates it."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def evaluated_once(value: Column) -> Column:
+    """The same column, but one whose formula Spark won't copy into every later filter that reads it."""
+    return F.explode(F.array(value))
 
 
 def compiled_apart(sql: str) -> str:

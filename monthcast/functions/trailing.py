@@ -33,12 +33,15 @@ def difference(column: str, rows: int) -> Trailing:
 def median(column: str, rows: int) -> Trailing:
     """The exact median of the last ``rows`` rows; null unless all of them have a value."""
     values = _last(column, rows)
-    complete = " AND ".join(f"{value} IS NOT NULL" for value in values)
-    # An array that cannot hold nulls is sorted as primitives.
-    ordered = f"sort_array(array({', '.join(_or_zero(value) for value in values)}))"
-    upper, lower = f"{ordered}[{rows // 2}]", f"{ordered}[{(rows - 1) // 2}]"
-    middle = upper if rows % 2 else f"({lower} + {upper}) / 2"
-    return Trailing(column, rows - 1, compiled_apart(f"if({complete}, {middle}, NULL)"))
+    if rows == 3:
+        middle = "double(greatest(least({0}, {1}), least(greatest({0}, {1}), {2})))".format(*values)
+    else:
+        # An array that cannot hold nulls is sorted as primitives.
+        ordered = f"sort_array(array({', '.join(map(_or_zero, values))}))"
+        upper, lower = f"{ordered}[{rows // 2}]", f"{ordered}[{(rows - 1) // 2}]"
+        middle = upper if rows % 2 else f"({lower} + {upper}) / 2"
+    count, count_sql = _count(column, rows)
+    return Trailing(column, rows - 1, compiled_apart(f"if({count} = {rows}D, {middle}, NULL)"), {count: count_sql})
 
 
 def variation(column: str, rows: int, *, complete: bool = False, keep_infinity: bool = False) -> Trailing:
@@ -48,22 +51,25 @@ def variation(column: str, rows: int, *, complete: bool = False, keep_infinity:
     infinity unless the values are all zero.
     """
     values = _last(column, rows)
-    count, summed = f"_{column}_count{rows}", f"_{column}_sum{rows}"
-    helpers = {
-        count: " + ".join(f"double({value} IS NOT NULL)" for value in values),
-        summed: compiled_apart(" + ".join(_or_zero(value) for value in values)),
-    }
-    mean = f"({summed} / {count})"
+    count, count_sql = _count(column, rows)
+    mean, mean_sql = f"_{column}_mean{rows}", f"try_divide({' + '.join(map(_or_zero, values))}, {count_sql})"
     squares = " + ".join(f"coalesce(pow({value} - {mean}, 2D), 0D)" for value in values)
-    deviation = f"sqrt(({squares}) / ({count} - 1D))"
-    at_zero_mean = f"if({deviation} > 0D, double('Infinity'), NULL)" if keep_infinity else "NULL"
-    sql = f"if({count} < {rows if complete else 2}D, NULL, if({summed} = 0D, {at_zero_mean}, {deviation} / {mean}))"
-    return Trailing(column, rows - 1, compiled_apart(sql), helpers)
+    deviation = f"sqrt(try_divide({squares}, {count} - 1D))"
+    ratio = f"try_divide({deviation}, {mean})"
+    if keep_infinity:
+        ratio = f"if({mean} = 0D AND {deviation} > 0D, double('Infinity'), {ratio})"
+    sql = f"if({count} >= {rows if complete else 2}D, {ratio}, NULL)"
+    return Trailing(column, rows - 1, compiled_apart(sql), {count: count_sql, mean: compiled_apart(mean_sql)})
 
 
 def _last(column: str, rows: int) -> list[str]:
     return [lag_name(column, back) for back in range(rows)]
 
 
+def _count(column: str, rows: int) -> tuple[str, str]:
+    """The name and formula of the helper that counts the values in the last ``rows`` rows."""
+    return f"_{column}_count{rows}", " + ".join(f"double({value} IS NOT NULL)" for value in _last(column, rows))
+
+
 def _or_zero(value: str) -> str:
     return f"coalesce(double({value}), 0D)"

@@ -10,7 +10,7 @@ from monthcast.operators.monthly import LAGS
 from monthcast.operators.origins import usable_rows
 from monthcast.operators.rollup import summarize_tallies, tally
 from monthcast.plans.features import TWO_INPUT_FEATURES, build_features, derive_features, timeline_of_days
-from monthcast.schemas import DATE, LOADED_AT, MONTH, SITE
+from monthcast.schemas import BY_SITE, DATE, LOADED_AT, MONTH, PORTAL, SITE
 from monthcast.sinks.parquet_table import BY_MONTH, ParquetTable
 from monthcast.sources.feeds import Feeds
 from monthcast.storage import Location, materialize
@@ -35,8 +35,9 @@ def refresh_features(table: ParquetTable, feeds: Feeds, *, loaded_since: datetim
     earliest = affected.agg(F.min("month_start")).first()[0]
     recent = feeds.daily.where(F.col(DATE) >= F.lit(earliest))
     # Joining tallies, not raw rows, keeps a large site spread out. A small list is applied at the scan anyway.
-    tallies = tally(recent).withColumn(MONTH, month_key(DATE)).join(affected, _SITE_MONTH, "left_semi")
-    features = derive_features(timeline_of_days(summarize_tallies(tallies), feeds.monthly), TWO_INPUT_FEATURES)
+    tallies = tally(recent, BY_SITE, [PORTAL]).withColumn(MONTH, month_key(DATE))
+    days = summarize_tallies(tallies.join(affected, _SITE_MONTH, "left_semi"), BY_SITE, [PORTAL])
+    features = derive_features(timeline_of_days(days, feeds.monthly), TWO_INPUT_FEATURES)
 
     old_days = table.read_matching(affected, _SITE_MONTH).select(SITE, DATE, F.lit(True).alias("was_stored"))
     table.upsert(features, _SITE_MONTH)

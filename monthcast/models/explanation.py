@@ -9,6 +9,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,21 +19,24 @@ from monthcast.models.trees import Node, TreeModel
 from monthcast.schemas import BY_SITE, DATE
 from monthcast.storage import materialize
 
-_EXPLANATION = "feature_name string, contribution double, moved_by double, baseline double, prediction double"
+_SUMMARY = "prediction double, moved_by double, main_cause string, main_cause_moved_by double, baseline double"
 
 
 def explain_predictions(model: TreeModel, features: DataFrame, keys: Sequence[str] = BY_SITE) -> DataFrame:
-    """One row per series, day and feature that contributes to its prediction, or did so on the series' previous day.
+    """For each series and day, the ``prediction`` split into the ``baseline`` and a column ``from_<feature>`` each.
 
-    A day's ``contribution`` values add up to ``prediction - baseline``. Its ``moved_by`` values add up to the change
-    of the prediction since the previous day, and are null on a series' first day.
+    ``moved_by`` is the prediction's change since the series' previous day. ``main_cause`` is the feature whose
+    contribution changed most, by ``main_cause_moved_by``; both are null if none changed.
     """
     require_features(model, features.columns)
-    routed = features.select(*keys, DATE, model.reached_leaves().alias("leaves"))
-    routes = materialize(routed.withColumn("earlier", F.lag("leaves").over(Window.partitionBy(*keys).orderBy(DATE))), "routes")
+    names, identifiers = model.feature_names, [*keys, DATE]
+    routes = features.select(*identifiers, model.reached_leaves().alias("leaves"))
+    previous_day = F.lag("leaves").over(Window.partitionBy(*keys).orderBy(DATE))
+    routes = materialize(routes.withColumn("earlier", previous_day), "routes")
+
+    # One row for each leaf of the model.
     visits = routes.select(F.posexplode("leaves")).groupBy("pos", "col").count().collect()
     baseline, credits = _leaf_credits(model, {(tree, place): count for tree, place, count in visits})
-    names, identifiers = model.feature_names, [*keys, DATE]
 
     def contributions(leaves: pa.ListArray) -> np.ndarray:
         places = leaves.flatten().to_numpy().reshape(len(leaves), len(credits))
@@ -43,22 +47,23 @@ def explain_predictions(model: TreeModel, features: DataFrame, keys: Sequence[st
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            today, before = contributions(batch["leaves"]), contributions(batch["earlier"])
-            rows, columns = np.nonzero((today != 0) | (before != 0))
-            is_first = batch["is_first"].to_numpy(zero_copy_only=False)
+            today = contributions(batch["leaves"])
+            moves = today - contributions(pc.coalesce(batch["earlier"], batch["leaves"]))
+            cause, is_unmoved = np.abs(moves).argmax(axis=1), ~moves.any(axis=1)
             yield pa.record_batch(
                 {
-                    **{name: batch[name].take(rows) for name in identifiers},
-                    "feature_name": pa.array(names, pa.string()).take(columns),
-                    "contribution": today[rows, columns],
-                    "moved_by": pa.array((today - before)[rows, columns], mask=is_first[rows]),
-                    "baseline": np.full(len(rows), baseline),
-                    "prediction": (baseline + today.sum(axis=1))[rows],
+                    **{name: batch[name] for name in identifiers},
+                    "prediction": baseline + today.sum(axis=1),
+                    "moved_by": pc.if_else(batch["earlier"].is_valid(), moves.sum(axis=1), None),
+                    "main_cause": pa.array(names).take(pa.array(cause, mask=is_unmoved)),
+                    "main_cause_moved_by": pa.array(moves[np.arange(len(cause)), cause], mask=is_unmoved),
+                    "baseline": np.full(len(cause), baseline),
+                    **{f"from_{name}": column for name, column in zip(names, today.T, strict=True)},
                 }
             )
 
-    pairs = routes.selectExpr(*identifiers, "leaves", "coalesce(earlier, leaves) AS earlier", "earlier IS NULL AS is_first")
-    return pairs.mapInArrow(explain, StructType([*routes.select(*identifiers).schema, *StructType.fromDDL(_EXPLANATION)]))
+    added = StructType.fromDDL(", ".join([_SUMMARY, *(f"from_{name} double" for name in names)]))
+    return routes.mapInArrow(explain, StructType([*routes.select(*identifiers).schema, *added]))
 
 
 def _leaf_credits(model: TreeModel, visits: Mapping[tuple[int, int], int]) -> tuple[float, list[np.ndarray]]:

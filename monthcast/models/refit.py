@@ -2,12 +2,12 @@
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.models.scoring import require_features
 from monthcast.models.trees import TreeModel, double_literal
+from monthcast.sources.small import small_table
 from monthcast.storage import materialize
 
 _TREES_PER_CHECKPOINT = 25
@@ -21,13 +21,9 @@ class Refit:
     row_counts: dict[int, int]
 
     def leaf_table(self, spark: SparkSession) -> DataFrame:
-        leaves = [(self.model.nodes[node_id], count) for node_id, count in self.row_counts.items()]
-        rows = [
-            {"node_id": leaf.node_id, "tree_no": leaf.tree_no, "row_count": count, "leaf_value": leaf.leaf_value}
-            for leaf, count in leaves
-        ]
-        schema = "node_id bigint, tree_no int, row_count bigint, leaf_value double"
-        return spark.createDataFrame(pa.Table.from_pylist(rows), schema)
+        leaves = (self.model.nodes[node_id] for node_id in self.row_counts)
+        rows = ((leaf.node_id, leaf.tree_no, self.row_counts[leaf.node_id], leaf.leaf_value) for leaf in leaves)
+        return small_table(spark, "node_id bigint, tree_no int, row_count bigint, leaf_value double", rows)
 
 
 def refit_leaves(model: TreeModel, training: DataFrame, label: str = "Y_DIFF", decay: float = 0.9) -> Refit:

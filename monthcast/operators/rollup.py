@@ -41,7 +41,7 @@ def roll_up(rows: DataFrame, keys: Sequence[str] = BY_SITE, origins: Sequence[st
     return summarize_tallies(tally(rows, keys, origins), keys, origins)
 
 
-def tally(rows: DataFrame, keys: Sequence[str] = BY_SITE, origins: Sequence[str] = (PORTAL,)) -> DataFrame:
+def tally(rows: DataFrame, keys: Sequence[str], origins: Sequence[str]) -> DataFrame:
     """One row per series, day, session count and origin, with how often it occurs and what else those rows hold."""
     origin_no = F.lit(0)
     for place, origin in enumerate(origins[1:], start=1):
@@ -56,33 +56,36 @@ def merge_tallies(tallies: DataFrame, keys: Sequence[str] = BY_SITE) -> DataFram
     return alike.agg(*(total(name).alias(name) for name in ("copies", "users", "pageviews")))
 
 
-def summarize_tallies(
-    tallies: DataFrame, keys: Sequence[str] = BY_SITE, origins: Sequence[str] = (PORTAL,)
-) -> DataFrame:
-    """The figures of each series and day, from its tallies."""
+def summarize_tallies(tallies: DataFrame, keys: Sequence[str], origins: Sequence[str]) -> DataFrame:
+    """The figures of each series and day, from tallies that were made with the same ``keys`` and ``origins``."""
     return _with_month(_mark_middle(tallies, keys).groupBy(*keys, DATE).agg(*_figures(origins)), keys)
 
 
-def tally_feeds(
+def roll_up_both(
     daily: DataFrame, partial: DataFrame, keys: Sequence[str] = BY_SITE, origins: Sequence[str] = (PORTAL,)
 ) -> DataFrame:
-    """The tallies of the daily and the month-to-date feed, told apart by a feed column."""
-    return tally(stack(FEED, {"daily": daily, "partial": partial}), [*keys, FEED], origins)
-
-
-def pair_tallies(tallies: DataFrame, keys: Sequence[str] = BY_SITE, origins: Sequence[str] = (PORTAL,)) -> DataFrame:
-    """From ``tally_feeds`` to both feeds' figures side by side, on every day that either has.
+    """The figures of the daily and the month-to-date feed side by side, on every day that either has.
 
     This is a full outer join that costs no shuffle of its own and is one to one by construction. The month-to-date
     figures carry ``PARTIAL_SUFFIX``. A feed's users are null exactly on the days that it lacks.
     """
-    marked = _mark_middle(tallies.repartition(*keys, DATE), [*keys, FEED])
-    figures = [*_figures(origins, f"{FEED} = 'daily'"), *_figures(origins, f"{FEED} = 'partial'", PARTIAL_SUFFIX)]
+    return pair_tallies(tally_both(stack(FEED, {"daily": daily, "partial": partial}), keys, origins), keys, origins)
+
+
+def tally_both(rows: DataFrame, keys: Sequence[str], origins: Sequence[str]) -> DataFrame:
+    """The tallies of the stacked rows of both feeds, with ``is_partial`` as one more key."""
+    return tally(rows.selectExpr("*", f"{FEED} = 'partial' AS is_partial"), [*keys, "is_partial"], origins)
+
+
+def pair_tallies(tallies: DataFrame, keys: Sequence[str], origins: Sequence[str]) -> DataFrame:
+    """``roll_up_both``, from the result of ``tally_both``."""
+    marked = _mark_middle(tallies.repartition(*keys, DATE), [*keys, "is_partial"])
+    figures = [*_figures(origins, "NOT is_partial"), *_figures(origins, "is_partial", PARTIAL_SUFFIX)]
     return _with_month(marked.groupBy(*keys, DATE).agg(*figures), keys)
 
 
 def pair_users(rows: DataFrame, keys: Sequence[str] = BY_SITE, origins: Sequence[str] = (PORTAL,)) -> DataFrame:
-    """Like ``pair_tallies``, for the users alone, from the stacked raw rows of both feeds."""
+    """Like ``roll_up_both``, for the users alone, from the stacked raw rows of both feeds."""
     sums = (
         F.expr(f"sum(coalesce(users, 0)) FILTER (WHERE {FEED} = '{feed}') AS users{suffix}")
         for feed, suffix in (("daily", ""), ("partial", PARTIAL_SUFFIX))

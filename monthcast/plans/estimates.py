@@ -49,16 +49,17 @@ def estimate_changes(
     feeds: Feeds, model: Model, anchors: DataFrame, options: FeatureOptions = DEFAULT_OPTIONS
 ) -> Estimates:
     """Estimate with a change model. ``anchors`` has one ``anchor`` per series; series without one give nothing."""
-    days = score_timeline(reported_days(build_timeline(feeds, options), options.keys), features_of(feeds), model, options)
-    return Estimates(add_anchors(days, anchors, options.keys), options.keys)
+    timeline = reported_days(build_timeline(feeds, options), options.keys)
+    return Estimates(score_from_anchors(timeline, features_of(feeds), model, anchors, options), options.keys)
 
 
 def estimate_levels(
     feeds: Feeds, model: Model, scale: float = LEVEL_SCALE, options: FeatureOptions = DEFAULT_OPTIONS
 ) -> Estimates:
     """Estimate with a level model, which needs no anchor."""
-    days = score_timeline(reported_days(build_timeline(feeds, options), options.keys), features_of(feeds), model, options)
-    return Estimates(days.select(*options.keys, MONTH, DATE, (F.col(PREDICTION) * scale).alias("estimate")), options.keys)
+    timeline = reported_days(build_timeline(feeds, options), options.keys)
+    days = score_timeline(timeline, features_of(feeds), model, options)
+    return Estimates(days.withColumn("estimate", F.col(PREDICTION) * scale).drop(PREDICTION), options.keys)
 
 
 def score_history(feeds: Feeds, model: Model, options: FeatureOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -76,10 +77,13 @@ def score_timeline(
     return score(features, model).select(*options.keys, MONTH, DATE, *keep, PREDICTION)
 
 
-def add_anchors(scored: DataFrame, anchors: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Turn predicted changes into estimates, for the series that have an anchor."""
-    anchored = scored.join(anchors.select(*keys, "anchor"), list(keys))
-    return anchored.select(*keys, MONTH, DATE, (F.col("anchor") + F.col(PREDICTION)).alias("estimate"))
+def score_from_anchors(
+    timeline: DataFrame, available: Sequence[str], model: Model, anchors: DataFrame, options: FeatureOptions
+) -> DataFrame:
+    """Keys, month, date and ``estimate``, the anchor plus the prediction. Series without an anchor aren't scored."""
+    anchored = timeline.join(anchors.select(*options.keys, "anchor"), list(options.keys))
+    days = score_timeline(anchored, available, model, options, keep=["anchor"])
+    return days.selectExpr(*options.keys, MONTH, DATE, f"anchor + {PREDICTION} AS estimate")
 
 
 def series_without_anchor(feeds: Feeds, anchors: DataFrame, options: FeatureOptions = DEFAULT_OPTIONS) -> DataFrame:

@@ -2,15 +2,17 @@
 
 import calendar
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthcast.functions.calendar import local_time
+from monthcast.operators.comparisons import Lookup
+from monthcast.operators.monthly import LAGS
 from monthcast.operators.origins import resembles_origin
-from monthcast.schemas import BY_SITE, DATE, FEED, LOADED_AT, ORIGIN, PORTAL
+from monthcast.schemas import BY_SITE, DATE, FEED, FEED_NAMES, LOADED_AT, ORIGIN, PORTAL
 from monthcast.sources.feeds import Feeds, lacks_metric
 
 RUN_TIME = "run_time"
@@ -23,12 +25,16 @@ FAILURES = ("no_anchor", "null_metric")
 
 @dataclass(frozen=True)
 class Run:
-    """One daily run. ``time`` is local time. ``origin`` is extracted loosely, and has to be exact for features."""
+    """One daily run at a local ``time``. ``origin`` is extracted loosely, and has to be exact for features.
+
+    Monthly rows are read from ``history_start``, and snapshots from ``snapshot_start`` or else three months back.
+    """
 
     time: datetime
     lag_days: int = 0
     origin: str = PORTAL
     history_start: date = HISTORY_START
+    snapshot_start: date | None = None
 
     @property
     def month(self) -> int:
@@ -46,33 +52,52 @@ class Run:
         return {
             "daily": today.replace(day=1),
             "monthly": self.history_start,
-            "partial": _months_before(today, SNAPSHOT_MONTHS),
+            "partial": self.snapshot_start or _months_before(today, SNAPSHOT_MONTHS),
         }[feed]
 
     def covers(self, feed: str) -> Column:
         """Whether a row of ``feed`` is dated within its window."""
         return F.col(DATE).between(self.first_day(feed), self.last_day)
 
+    def extracts(self, feed: str) -> Column:
+        """Whether the run takes a row of ``feed``."""
+        return self.covers(feed) & resembles_origin(self.origin)
+
+    def narrowed_to_features(self, lookup: Lookup) -> "Run":
+        """The same run without the rows that count in validation, but are too old to affect a feature."""
+        month_start = self.first_day("daily")
+        oldest_lag = _months_before(month_start, max(LAGS.values()))
+        oldest_snapshot = _months_before(month_start, 1 if lookup == Lookup.PARTIAL else 0)
+        return replace(
+            self,
+            history_start=max(self.first_day("monthly"), oldest_lag),
+            snapshot_start=max(self.first_day("partial"), oldest_snapshot),
+        )
+
 
 def extract(feeds: Feeds, run: Run) -> Feeds:
     """The run's three windows, whenever their rows were loaded."""
-    return feeds.map(lambda feed, rows: rows.where(run.covers(feed) & resembles_origin(run.origin)))
+    return feeds.map(lambda feed, rows: rows.where(run.extracts(feed)))
 
 
-def extract_as_known(feeds: Feeds, runs: Sequence[Run]) -> Feeds:
-    """The windows of several runs of one origin, each with only the rows that had been loaded by its time.
+def extract_runs(feeds: Feeds, runs: Sequence[Run], *, as_known: bool) -> Feeds:
+    """The windows of several runs of one origin; ``as_known`` limits each to the rows loaded by its time.
 
     A row appears once for each run that sees it, with that run's ``RUN_TIME``. Used as one more series key, that
     column lets a single scan and a single plan serve all the runs.
     """
 
-    def seen_by_runs(feed: str, rows: DataFrame) -> DataFrame:
+    def time_if_seen(run: Run, feed: str) -> Column:
+        time = local_time(run.time)
+        return F.when(run.covers(feed) & (F.col(LOADED_AT) <= time) if as_known else run.covers(feed), time)
+
+    def for_each_run(feed: str, rows: DataFrame) -> DataFrame:
         span = F.col(DATE).between(min(run.first_day(feed) for run in runs), max(run.last_day for run in runs))
-        times = [F.when(run.covers(feed) & (F.col(LOADED_AT) <= local_time(run.time)), local_time(run.time)) for run in runs]
+        times = F.array(*(time_if_seen(run, feed) for run in runs))
         wanted = rows.where(span & resembles_origin(runs[0].origin))
-        return wanted.withColumn(RUN_TIME, F.explode(F.array(*times))).where(f"{RUN_TIME} IS NOT NULL")
+        return wanted.withColumn(RUN_TIME, F.explode(times)).where(f"{RUN_TIME} IS NOT NULL")
 
-    return feeds.map(seen_by_runs)
+    return feeds.map(for_each_run)
 
 
 def with_recency(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -96,7 +121,7 @@ def validate_extracts(extracts: Feeds, origin: str, keys: Sequence[str] = BY_SIT
 
 def validate_all_sites(feeds: Feeds, run: Run) -> DataFrame:
     """``validate_extracts`` for every site in ``feeds``, also those of which the run extracts nothing."""
-    flagged = feeds.map(lambda feed, rows: rows.withColumn("extracted", run.covers(feed) & resembles_origin(run.origin)))
+    flagged = feeds.map(lambda feed, rows: rows.withColumn("extracted", run.extracts(feed)))
     return _validate(flagged.stacked(), run.origin, BY_SITE)
 
 
@@ -104,7 +129,7 @@ def _validate(rows: DataFrame, origin: str, keys: Sequence[str]) -> DataFrame:
     def extracted(condition: Column) -> Column:
         return F.count_if(F.col("extracted") & condition)
 
-    counts = {f"{feed}_rows": extracted(F.col(FEED) == feed) for feed in ("daily", "monthly", "partial")}
+    counts = {f"{feed}_rows": extracted(F.col(FEED) == feed) for feed in FEED_NAMES}
     counts["null_rows"] = extracted(lacks_metric())
     status = (
         F.when(counts["monthly_rows"] == 0, "no_anchor")

@@ -16,7 +16,7 @@ from monthcast.functions.trailing import Trailing
 from monthcast.operators import comparisons
 from monthcast.operators.comparisons import Lookup
 from monthcast.operators.monthly import LABELS, LAGS, attach_months, monthly_totals
-from monthcast.operators.rollup import FIGURES, PARTIAL_SUFFIX, pair_tallies, roll_up, tally_feeds
+from monthcast.operators.rollup import FIGURES, PARTIAL_SUFFIX, roll_up, roll_up_both
 from monthcast.operators.windows import add_running_totals, add_trailing
 from monthcast.schemas import BY_SITE, DATE, MONTH, PORTAL
 from monthcast.sources.feeds import Feeds
@@ -110,7 +110,7 @@ def build_timeline(feeds: Feeds, options: FeatureOptions = DEFAULT_OPTIONS) -> D
     if feeds.partial is None:
         days = roll_up(feeds.daily, keys, origins)
     else:
-        days = pair_tallies(tally_feeds(feeds.daily, feeds.partial, keys, origins), keys)
+        days = roll_up_both(feeds.daily, feeds.partial, keys, origins)
     return timeline_of_days(days, feeds.monthly, options)
 
 

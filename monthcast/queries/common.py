@@ -47,4 +47,5 @@ def estimates_copy(spark: SparkSession, data_dir: str, name: str = "estimate_dai
 
 
 def both_estimates_copies(spark: SparkSession, data_dir: str) -> EstimateTables:
-    return EstimateTables(*side_by_side(spark, *(partial(estimates_copy, spark, data_dir, name) for name in PARTITIONS)))
+    copying = (partial(estimates_copy, spark, data_dir, name) for name in PARTITIONS)
+    return EstimateTables(*side_by_side(spark, *copying))

@@ -51,7 +51,8 @@ def anchored(features: str, model: str, anchors: str = ANCHORS) -> str:
 
 def scaled(features: str) -> str:
     return f"""
-        SELECT site_id, aniomes, fechafiltro, prediction / 2 AS estimate FROM ({predictions(features, "level_basic")})"""
+        SELECT site_id, aniomes, fechafiltro, prediction / 2 AS estimate
+        FROM ({predictions(features, "level_basic")})"""
 
 
 def summaries(estimates: str) -> str:

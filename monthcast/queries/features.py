@@ -10,7 +10,7 @@ from monthcast.jobs.refresh import refresh_features, store_features
 from monthcast.operators import monthly
 from monthcast.operators.comparisons import Lookup, daily_against_partial
 from monthcast.operators.keys import add_suffix
-from monthcast.operators.rollup import PARTIAL_SUFFIX, pair_tallies, roll_up, tally_feeds
+from monthcast.operators.rollup import PARTIAL_SUFFIX, roll_up, roll_up_both
 from monthcast.operators.windows import add_trailing
 from monthcast.plans.extract import extract
 from monthcast.plans.features import build_features, build_training_table, window_statistics
@@ -85,7 +85,7 @@ def window_features_partial(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_vs_partial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's figures against that day's snapshot, over all sections."""
     feeds = three_feeds(spark, data_dir)
-    days = pair_tallies(tally_feeds(feeds.daily, feeds.partial, origins=SECTIONS)).where("users IS NOT NULL")
+    days = roll_up_both(feeds.daily, feeds.partial, origins=SECTIONS).where("users IS NOT NULL")
     gaps = daily_against_partial()
     return days.withColumns(gaps).select(SITE, DATE, *gaps)
 

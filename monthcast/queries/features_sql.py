@@ -76,7 +76,9 @@ def two_input_features(daily: str = "audience_daily", monthly: str = "audience_m
 
     weekly = ", ".join(f"{difference(name, 3)} AS {name}_diff, {complete(name, 7)}" for name in WINDOWED)
     short = ", ".join(complete(name, 3) for name in WINDOWED)
-    return f"SELECT *, {_FRACTION}, {_RUNNING}, {_POSITION}, {weekly}, {short}, {_TREND} FROM ({with_lags(daily, monthly)})"
+    return f"""
+        SELECT *, {_FRACTION}, {_RUNNING}, {_POSITION}, {weekly}, {short}, {_TREND}
+        FROM ({with_lags(daily, monthly)})"""
 
 
 def three_input_features(
@@ -116,7 +118,7 @@ TRAINING_TABLE_TWO_INPUT = labelled(FEATURE_TABLE_TWO_INPUT)
 
 _AFFECTED_MONTHS = " UNION ".join(
     f"SELECT site_id, {month_of(later=later)} AS aniomes FROM {feed} WHERE {PORTAL} AND loaded_at >= '2024-04-01'"
-    for feed, later in (("audience_daily", 0), ("audience_monthly", 1), ("audience_monthly", 2), ("audience_monthly", 3))
+    for feed, later in (("audience_daily", 0), *(("audience_monthly", lag) for lag in (1, 2, 3)))
 )
 
 FEATURE_REFRESH = f"""

@@ -38,4 +38,5 @@ SINK_APPEND = """
 SINK_TRUNCATE_RELOAD = "SELECT DISTINCT * FROM audience_monthly"
 
 SINK_TRUNCATE = """
-    SELECT site_id, count(*) AS rows_before, CAST(0 AS BIGINT) AS rows_after FROM estimate_monthly GROUP BY site_id"""
+    SELECT site_id, count(*) AS stored_rows, CAST(0 AS BIGINT) AS remaining_rows
+    FROM estimate_monthly GROUP BY site_id"""

@@ -15,7 +15,8 @@ from monthcast.queries.common_sql import (
     time_of_text,
 )
 
-_PUBLISHED = "SELECT site_id, CAST(ukey AS INTEGER) AS aniomes, estimate FROM estimate_monthly WHERE estimate IS NOT NULL"
+_PUBLISHED = """
+    SELECT site_id, CAST(ukey AS INTEGER) AS aniomes, estimate FROM estimate_monthly WHERE estimate IS NOT NULL"""
 
 _EXPECTED_CHANGES = f"""
     SELECT site_id, aniomes, estimate, month_users AS previous_users, estimate - month_users AS expected_change
@@ -87,7 +88,8 @@ MORNING_SNAPSHOTS = f"""
 STALE_ESTIMATES = f"""
     SELECT site_id, CAST(ukey AS INTEGER) AS aniomes, count(*) AS late_rows, count(DISTINCT fechafiltro) AS late_days,
            {summed("users")} AS late_users, max(loaded_at) AS last_loaded_at
-    FROM (SELECT *, {time_of_text("fechacreacion")} AS written FROM estimate_monthly) JOIN audience_daily USING (site_id)
+    FROM (SELECT *, {time_of_text("fechacreacion")} AS written FROM estimate_monthly)
+    JOIN audience_daily USING (site_id)
     WHERE {PORTAL} AND {month_of()} = ukey AND fechafiltro < CAST(written AS DATE) AND loaded_at > written
     GROUP BY site_id, ukey"""
 

@@ -15,7 +15,7 @@ from monthcast.operators import comparisons, monthly, summaries
 from monthcast.operators.comparisons import Lookup
 from monthcast.operators.keys import add_suffix
 from monthcast.operators.origins import keep_origins, resembles_origin
-from monthcast.operators.rollup import PARTIAL_SUFFIX, daily_totals, pair_tallies, roll_up, tally_feeds
+from monthcast.operators.rollup import PARTIAL_SUFFIX, daily_totals, roll_up, roll_up_both
 from monthcast.operators.windows import add_running_totals, add_trailing
 from monthcast.plans.estimates import estimate_changes, estimate_levels
 from monthcast.plans.extract import extract
@@ -160,8 +160,7 @@ def suffix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partial_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's figures beside those of its snapshot, if it has one."""
-    tallies = tally_feeds(_daily(spark, data_dir), table(spark, data_dir, "audience_partial"))
-    return pair_tallies(tallies).where("users IS NOT NULL")
+    return roll_up_both(_daily(spark, data_dir), table(spark, data_dir, "audience_partial")).where("users IS NOT NULL")
 
 
 def daily_vs_partial_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from monthcast.functions.arithmetic import approximate_quantiles, is_finite, truncated
 from monthcast.functions.calendar import month_key
+from monthcast.functions.codegen import evaluated_once
 from monthcast.functions.parsing import parse_day_key
 from monthcast.models.scoring import PREDICTION, Model, require_features, score
 from monthcast.operators.median import exact_median
@@ -20,7 +21,7 @@ from monthcast.storage import materialize
 
 def dated_estimates(estimate_daily: DataFrame) -> DataFrame:
     """The stored daily estimates whose key is a date, with that date and its month."""
-    dated = estimate_daily.withColumn(DATE, parse_day_key(F.col("ukey"))).where(f"{DATE} IS NOT NULL")
+    dated = estimate_daily.withColumn(DATE, evaluated_once(parse_day_key(F.col("ukey")))).where(f"{DATE} IS NOT NULL")
     return dated.select(SITE, month_key(DATE).alias(MONTH), DATE, "estimate")
 
 
@@ -76,9 +77,9 @@ def backtest_models(
         estimate = F.col(PREDICTION) * LEVEL_SCALE if name in level_models else F.col("Users_d1") + F.col(PREDICTION)
         days = score(days, model).withColumn(f"estimate_{place}", estimate).drop(PREDICTION)
         means.append(F.struct(F.lit(name).alias("model_name"), truncated(F.avg(f"estimate_{place}")).alias("estimate")))
-    months = days.groupBy(SITE, MONTH, "Users_d1", "Y").agg(F.array(*means).alias("means")).select("*", F.inline("means"))
+    months = days.groupBy(SITE, MONTH, "Users_d1", "Y").agg(F.array(*means).alias("means"))
 
-    sums = months.groupBy("model_name", MONTH).agg(
+    sums = months.select("*", F.inline("means")).groupBy("model_name", MONTH).agg(
         F.count("*").alias("site_count"),
         F.sum("Y").alias("actual"),
         F.expr("sum(abs(estimate - Y)) AS abs_error"),

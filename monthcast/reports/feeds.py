@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthcast.functions.arithmetic import approximate_quantiles
+from monthcast.functions.arithmetic import approximate_quantiles, distinct_sketch
 from monthcast.functions.calendar import month_key
 from monthcast.operators.keys import pair_strictly, repeated_keys
 from monthcast.operators.origins import normalize_origins, resembles_origin, usable_rows
@@ -14,7 +14,6 @@ from monthcast.operators.stacking import stack
 from monthcast.operators.windows import days_of_month
 from monthcast.schemas import BY_SITE, DATE, FEED, MONTH, ORIGIN, PORTAL, SITE, VIEW
 from monthcast.sources.feeds import Feeds
-from monthcast.sources.visits import SKETCH_BITS
 
 PAIRING_KEY = (SITE, VIEW, DATE)
 
@@ -78,7 +77,7 @@ def approximate_coverage(feeds: Feeds) -> DataFrame:
     """Per feed and month: the rows, and roughly how many sites, views and origin spellings sent them."""
     # Sketches skip the empty text, which is a spelling too, so they get the origin's hash.
     counted = {"site_count": SITE, "view_count": VIEW, "origens": F.when(F.col(ORIGIN).isNotNull(), F.xxhash64(ORIGIN))}
-    distinct = (F.hll_sketch_estimate(F.hll_sketch_agg(each, SKETCH_BITS)).alias(name) for name, each in counted.items())
+    distinct = (F.hll_sketch_estimate(distinct_sketch(each)).alias(name) for name, each in counted.items())
     months = feeds.stacked().where(f"{DATE} IS NOT NULL").groupBy(FEED, month_key(DATE).alias(MONTH))
     return months.agg(F.count("*").alias("row_count"), *distinct)
 

@@ -70,8 +70,10 @@ def find_stale_estimates(estimate_monthly: DataFrame, daily: DataFrame) -> DataF
         .where("written IS NOT NULL AND first_day <= last_day")
         .selectExpr(SITE, "written", f"explode(sequence(first_day, last_day)) AS {DATE}")
     )
-    loads = usable_rows(daily).groupBy(SITE, DATE, LOADED_AT).agg(F.count("*").alias("rows"), total("users").alias("users"))
-    late = loads.join(covered, [SITE, DATE]).where(f"{LOADED_AT} > written")
+    loaded_together = usable_rows(daily).groupBy(SITE, DATE, LOADED_AT)
+    loads = loaded_together.agg(F.count("*").alias("rows"), total("users").alias("users"))
+    # Spark would size the covered days by the estimates that they come from, and might broadcast 31 times too much.
+    late = loads.join(covered.hint("merge"), [SITE, DATE]).where(f"{LOADED_AT} > written")
     return late.groupBy(SITE, month_key(DATE).alias(MONTH)).agg(
         F.sum("rows").alias("late_rows"),
         F.count_distinct(DATE).alias("late_days"),

@@ -32,11 +32,11 @@ def compare_with_last_month(daily: DataFrame, partial: DataFrame, lookup: Lookup
     """For each day with daily figures, the month-to-date users beside those of the same day last month."""
     days = pair_users(stack(FEED, {"daily": daily, "partial": partial}))
     looked_up = comparisons.attach_previous_partial(days, lookup).where("users IS NOT NULL")
-    return looked_up.select(SITE, DATE, "users_partial", "previous_partial").withColumns(comparisons.against_last_month())
+    return looked_up.drop(MONTH, "users").withColumns(comparisons.against_last_month())
 
 
 def find_spikes(daily: DataFrame, factor: float = 2.0) -> DataFrame:
-    """Days whose users are more than ``factor`` times their positive seven-row median, or less than that share of it."""
+    """Days whose users lie above or below their positive seven-row median by more than ``factor``."""
     name = "users_median_window_7D"
     users, median = F.col("users"), F.col(name)
     direction = F.when(users > median * factor, "up").when(users < median / factor, "down")

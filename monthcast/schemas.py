@@ -9,6 +9,7 @@ LOADED_AT = "loaded_at"
 WRITTEN_AT = "fechacreacion"
 FEED = "feed"
 
+FEED_NAMES = ("daily", "monthly", "partial")
 METRICS = ("users", "sessions", "pageviews")
 
 BY_SITE = (SITE,)

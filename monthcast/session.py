@@ -1,6 +1,4 @@
-"""A Spark session for the jobs. The library also works on any session that the caller brings."""
-
-from collections.abc import Mapping
+"""Spark sessions for the jobs. The library also works on any session that the caller brings."""
 
 from pyspark.sql import SparkSession
 
@@ -9,14 +7,25 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column triples the time it takes to build a wide plan.
+    # A scoring plan has about as many generated classes as the default cache of 100 holds, so that every run or
+    # micro-batch would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column doubles the time that it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("monthcast").config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+def build_session() -> SparkSession:
+    """Start or reuse a session, on the cluster that was given to spark-submit."""
+    return SparkSession.builder.appName("monthcast").config(map=SETTINGS).getOrCreate()
+
+
+def local_session(cores: int | str = "*", memory: str = "4g", shuffle_partitions: int = 8) -> SparkSession:
+    """Start or reuse a session on this machine, set up for throughput."""
+    settings = {
+        "spark.sql.shuffle.partitions": shuffle_partitions,
+        "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": f"-Xms{memory} -XX:+UseParallelGC",
+    }
+    builder = SparkSession.builder.appName("monthcast").master(f"local[{cores}]")
+    return builder.config(map=SETTINGS | settings).getOrCreate()

@@ -55,8 +55,11 @@ class TableCatalog:
             "coalesce(header = column_names, false) AS writable",
             "greatest(array_size(header), array_size(column_names), 1) AS positions",
         )
-        return (
-            compared.selectExpr("*", "explode(sequence(1, positions)) AS column_no")
-            .selectExpr("*", "get(column_names, column_no - 1) AS expected", "get(header, column_no - 1) AS actual")
-            .selectExpr("file_id", "column_no", "expected", "actual", "coalesce(expected = actual, false) AS ok", "writable")
+        return compared.selectExpr("*", "explode(sequence(1, positions)) AS column_no").selectExpr(
+            "file_id",
+            "column_no",
+            "get(column_names, column_no - 1) AS expected",
+            "get(header, column_no - 1) AS actual",
+            "coalesce(expected = actual, false) AS ok",
+            "writable",
         )

@@ -21,8 +21,6 @@ LINE_SCHEMA = (
 )
 REJECT_SCHEMA = "file_id bigint, line_no int, site_id bigint, reason string, line_text string"
 
-EXPORT_TARGETS = ("daily", "monthly")
-
 
 def read_csv(spark: SparkSession, path: str, *, site_id: int | None = None) -> DataFrame:
     """Measurements from CSV files of any size that share one header. A line that can't be read fails the job."""

@@ -8,15 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthcast.functions.arithmetic import total
+from monthcast.functions.arithmetic import distinct_sketch, total
 from monthcast.functions.calendar import month_key
 from monthcast.operators.windows import month_so_far
 from monthcast.schemas import DATE, MONTH
 from monthcast.sources.feeds import Feeds
 
-# A sketch with 2 ** 14 registers takes at most 16 KB and has a standard error of 0.8%.
-SKETCH_BITS = 14
-
 
 def count_visits(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series and day: exact ``users``, ``sessions``, ``pageviews``, and the ``new_users`` of its month.
@@ -59,7 +56,7 @@ def approximate_users(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
     No user id is shuffled: each task sends one HyperLogLog sketch per day, and the days' sketches are united.
     """
     days = visits.dropna(subset=[*keys, DATE]).groupBy(*keys, DATE)
-    sketches = days.agg(F.count("*").alias("sessions"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
+    sketches = days.agg(F.count("*").alias("sessions"), distinct_sketch("user_id").alias("sketch"))
     so_far = month_so_far(keys)
     return sketches.withColumn(MONTH, month_key(DATE)).select(
         *keys,

@@ -9,18 +9,18 @@ from monthcast.functions.calendar import day_key, month_key, shift_month_key
 from monthcast.models.scoring import Model, require_features
 from monthcast.operators.monthly import latest_anchors
 from monthcast.operators.origins import usable_rows
-from monthcast.operators.rollup import TALLY_SCHEMA, merge_tallies, pair_tallies, tally
+from monthcast.operators.rollup import TALLY_SCHEMA, merge_tallies, pair_tallies, tally_both
 from monthcast.operators.stacking import stack
-from monthcast.operators.summaries import first_week_average
-from monthcast.plans.estimates import add_anchors, score_timeline
+from monthcast.operators.summaries import first_week_average, latest_month_rows
+from monthcast.plans.estimates import score_from_anchors
 from monthcast.plans.features import DEFAULT_OPTIONS, THREE_INPUT_FEATURES, timeline_of_days
-from monthcast.schemas import BY_SITE, DATE, FEED, MONTH, SITE
+from monthcast.schemas import BY_SITE, DATE, FEED, MONTH, PORTAL, SITE
 from monthcast.sinks.parquet_table import BY_MONTH, Batch, ParquetTable
 from monthcast.storage import Location
 from monthcast.streaming.job import StreamJob
 
 _SITE_MONTH = [SITE, MONTH]
-_TALLY_KEYS = [SITE, MONTH, FEED]
+_TALLY_KEYS = [SITE, MONTH, "is_partial"]
 
 
 class LiveEstimates(StreamJob):
@@ -35,15 +35,16 @@ class LiveEstimates(StreamJob):
         require_features(model, THREE_INPUT_FEATURES)
         self.monthly, self.model = monthly, model
         site_month = "site_id bigint, aniomes int"
-        self.tallies = ParquetTable.create(folder / "tallies", f"{site_month}, feed string, {TALLY_SCHEMA}", BY_MONTH)
+        tally_schema = f"{site_month}, is_partial boolean, {TALLY_SCHEMA}"
+        self.tallies = ParquetTable.create(folder / "tallies", tally_schema, BY_MONTH)
         self.current_months = ParquetTable.create(folder / "current_months", site_month)
         self.days = ParquetTable.create(folder / "days", f"{site_month}, fechafiltro date, estimate double", BY_MONTH)
         self.months = ParquetTable.create(folder / "months", f"{site_month}, estimate bigint", f"{MONTH} div 100")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         fresh = usable_rows(rows).withColumn(MONTH, month_key(DATE))
-        add_tallies = partial(merge_tallies, keys=_TALLY_KEYS)
-        self.tallies.upsert(tally(fresh, _TALLY_KEYS), [*_TALLY_KEYS, DATE], combine=add_tallies, batch=batch)
+        tallies, add_up = tally_both(fresh, _SITE_MONTH, [PORTAL]), partial(merge_tallies, keys=_TALLY_KEYS)
+        self.tallies.upsert(tallies, [*_TALLY_KEYS, DATE], combine=add_up, batch=batch)
 
         daily_months = fresh.select(SITE, F.when(F.col(FEED) == "daily", F.col(MONTH)).alias(MONTH))
         self.current_months.upsert(_latest_month(daily_months), BY_SITE, combine=_latest_month, batch=batch)
@@ -64,10 +65,10 @@ class LiveEstimates(StreamJob):
     def _estimate(self, months: DataFrame) -> DataFrame:
         """Score the given site-months. Their features also look at the snapshots of the month before."""
         with_previous = months.union(months.withColumn(MONTH, shift_month_key(F.col(MONTH), -1)))
-        days = pair_tallies(self.tallies.read_matching(with_previous, _SITE_MONTH))
-        timeline = timeline_of_days(days, self.monthly).join(months, _SITE_MONTH, "left_semi")
-        scored = score_timeline(timeline, THREE_INPUT_FEATURES, self.model, DEFAULT_OPTIONS)
-        return add_anchors(scored, latest_anchors(self.monthly), BY_SITE)
+        days = pair_tallies(self.tallies.read_matching(with_previous, _SITE_MONTH), BY_SITE, [PORTAL])
+        timeline = latest_month_rows(timeline_of_days(days, self.monthly))
+        anchors = latest_anchors(self.monthly)
+        return score_from_anchors(timeline, THREE_INPUT_FEATURES, self.model, anchors, DEFAULT_OPTIONS)
 
 
 def _latest_month(site_months: DataFrame) -> DataFrame:

@@ -13,10 +13,12 @@ from monthcast.jobs.changes import clean_changes, newest_changes
 from monthcast.operators.stacking import stack
 from monthcast.sinks.checks import TableCatalog
 from monthcast.sinks.parquet_table import Batch, ParquetTable
-from monthcast.sources.exports import EXPORT_TARGETS, LINE_SCHEMA, REJECT_SCHEMA, good_lines, parse_exports, rejected_lines
+from monthcast.sources.exports import LINE_SCHEMA, REJECT_SCHEMA, good_lines, parse_exports, rejected_lines
 from monthcast.storage import Location
 from monthcast.streaming.job import StreamJob
 
+EXPORT_TARGETS = ("daily", "monthly")
+
 
 class ChangeFeed(StreamJob):
     """Applies changes to ``table`` in the order of their ``sequence`` number, whatever order they arrive in.

@@ -11,7 +11,7 @@ from monthcast.operators.monthly import last_month_totals
 from monthcast.operators.rollup import TALLY_SCHEMA, daily_totals, merge_tallies, pair_users, summarize_tallies, tally
 from monthcast.operators.windows import add_running_totals, add_trailing
 from monthcast.plans.features import window_statistics
-from monthcast.schemas import DATE, LOADED_AT, MEASUREMENTS, METRICS, MONTH, ORIGIN, SECTIONS, SITE, VIEW
+from monthcast.schemas import BY_SITE, DATE, LOADED_AT, MEASUREMENTS, METRICS, MONTH, ORIGIN, SECTIONS, SITE, VIEW
 from monthcast.sinks.parquet_table import BY_MONTH, BY_MONTH_OF_DATE, Batch, ParquetTable
 from monthcast.storage import Location
 from monthcast.streaming.job import StreamJob
@@ -55,9 +55,9 @@ class DailyRollup(StreamJob):
         self.table = ParquetTable.create(folder / "daily_rollup", self.SCHEMA, BY_MONTH_OF_DATE)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        fresh = tally(rows, origins=self.origins)
+        fresh = tally(rows, BY_SITE, self.origins)
         self.tallies.upsert(fresh, _SITE_DAY, combine=merge_tallies, batch=batch)
-        changed_days = summarize_tallies(self.tallies.last_written())
+        changed_days = summarize_tallies(self.tallies.last_written(), BY_SITE, self.origins)
         self.table.upsert(changed_days.drop(MONTH), _SITE_DAY, batch=batch)
 
     def result(self) -> DataFrame:

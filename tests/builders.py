@@ -2,12 +2,9 @@
 
 from datetime import date, datetime, time, timedelta
 
-import pyarrow as pa
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
 from monthcast.models.trees import Node, TreeModel
 from monthcast.schemas import MEASUREMENTS
+from monthcast.sources.small import small_table
 
 DERIVED = object()
 
@@ -16,13 +13,6 @@ def day(text):
     return date.fromisoformat(text) if text else None
 
 
-def frame(spark, schema, rows):
-    """A DataFrame of tuples, built through Arrow so that reading it starts no Python worker."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
-
-
 def measurement(on, users, sessions=DERIVED, pageviews=DERIVED, *, site=1, view=1, origin="Portal", loaded=None):
     """A measurement row. By default it has 2 sessions and 5 pageviews per user, and arrives in the next night."""
     measured = day(on)
@@ -36,7 +26,7 @@ def measurement(on, users, sessions=DERIVED, pageviews=DERIVED, *, site=1, view=
 
 
 def feed(spark, rows):
-    return frame(spark, MEASUREMENTS, rows)
+    return small_table(spark, MEASUREMENTS, rows)
 
 
 def feed_of_users(spark, users_by_date, **fields):

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from monthcast.session import build_session
+from monthcast.session import local_session
 from monthcast.sources.dataset import Dataset
 from monthcast.storage import Location
 from tests.odd_rows import write_with_odd_rows
@@ -11,7 +11,7 @@ from tests.odd_rows import write_with_odd_rows
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = local_session()
     session.sparkContext.setLogLevel("ERROR")
     # A zone that skipped midnight on some days; no result may depend on it.
     session.conf.set("spark.sql.session.timeZone", "America/Santiago")

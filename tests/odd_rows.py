@@ -51,7 +51,11 @@ def _daily():
 
 
 def _partial():
-    return [*_both_daily_feeds(), measurement("2024-04-02", 3, site=ONLY_PARTIAL), measurement("2024-05-02", 3, site=ZEROS)]
+    return [
+        *_both_daily_feeds(),
+        measurement("2024-04-02", 3, site=ONLY_PARTIAL),
+        measurement("2024-05-02", 3, site=ZEROS),
+    ]
 
 
 def _monthly():
@@ -155,4 +159,5 @@ def write_with_odd_rows(source, target):
     for name in (*TABLES, "orders"):
         table = pq.read_table(source / f"{name}.parquet")
         records = [dict(zip(table.column_names, row, strict=True)) for row in ODD_ROWS.get(name, [])]
-        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(records, table.schema)]), target / f"{name}.parquet")
+        odd = pa.Table.from_pylist(records, table.schema)
+        pq.write_table(pa.concat_tables([table, odd]), target / f"{name}.parquet")

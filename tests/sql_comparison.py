@@ -31,7 +31,8 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 
 
 def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     floats = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=floats.__contains__)]

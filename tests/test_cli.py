@@ -1,7 +1,11 @@
 import json
+import pickle
+from operator import itemgetter
+from types import SimpleNamespace
 
 from monthcast.cli import main
 from monthcast.jobs.publish import EstimateTables
+from monthcast.jobs.warehouse import Warehouse
 from monthcast.queries import features_sql, steps_sql
 from monthcast.schemas import ESTIMATE_KEY
 from monthcast.sources.embedded import embedded_database
@@ -22,9 +26,9 @@ def test_daily_run_takes_its_database_from_a_file(spark, data, data_dir, tmp_pat
     targets = {name: data.table(name).where("false") for name in ("estimate_daily", "estimate_monthly")}
     sources = {f"audience_{name}": rows for name, rows in data.feeds().by_name().items()}
     with embedded_database(spark, sources | targets, dict.fromkeys(targets, ESTIMATE_KEY)) as database:
-        (tmp_path / "connection.json").write_text(json.dumps({"url": database.url}))
-        main(["daily-sql", "--connection", str(tmp_path / "connection.json"), *todays_run(data_dir)])
-        assert_matches_sql(EstimateTables.in_database(database).read(), steps_sql.PUBLISH_ROWS, data_dir)
+        (tmp_path / "warehouse.json").write_text(json.dumps({"database": {"url": database.url}}))
+        main(["daily-sql", "--warehouse", str(tmp_path / "warehouse.json"), *todays_run(data_dir)])
+        assert_matches_sql(Warehouse(database).estimate_tables().read(), steps_sql.PUBLISH_ROWS, data_dir)
 
 
 def test_a_trained_model_serves_a_catch_up(data_dir, folder):
@@ -36,6 +40,18 @@ def test_a_trained_model_serves_a_catch_up(data_dir, folder):
     assert tuples(EstimateTables.in_folder(folder).read(), "fechacreacion")[-1] == ("2024-03-11 07:30:00",)
 
 
+def test_csv_files_of_one_series_with_a_pickled_model(spark, tmp_path):
+    header = "FechaFiltro,Origen,Users,Sessions,Pageviews\n"
+    files = {name: tmp_path / name for name in ("daily", "monthly", "pickled", "output")}
+    files["daily"].write_text(header + "2024-02-01,Radio,10,1,1\n2024-02-01,Portal,99,1,1\n")
+    files["monthly"].write_text(header + "2024-01-31,Radio,301.0,1,1\n")
+    model = SimpleNamespace(feature_name_=["Users_d1"], predict=itemgetter("Users_d1"))
+    files["pickled"].write_bytes(pickle.dumps(model))
+    main(["from-csv", "--origin=Radio", "--site-id=0", *(f"--{name}={path}" for name, path in files.items())])
+    result = spark.read.parquet(str(files["output"]))
+    assert tuples(result) == [(0, "day", "20240201", 150.5), (0, "month", "202402", 150.0)]
+
+
 def test_queries_are_listed_and_run_by_name(spark, data_dir, folder, capsys):
     main(["list"])
     assert "monthly_targets: Each site's monthly users" in capsys.readouterr().out

@@ -18,7 +18,8 @@ from monthcast.plans.features import (
     build_training_table,
 )
 from monthcast.sources.feeds import Feeds
-from tests.builders import columns_by_date, day, feed_of_users, frame, tree_model, tuples
+from monthcast.sources.small import small_table
+from tests.builders import columns_by_date, day, feed_of_users, tree_model, tuples
 from tests.sql_comparison import assert_same_rows
 
 _ = None
@@ -131,7 +132,7 @@ def test_features_ignore_row_order_other_sites_and_later_days(data):
 
 @pytest.mark.parametrize(("anchor", "months", "last_day"), [(250, [240, 243, 240], 240.0), (0, [-9, -6, -10], -10.0)])
 def test_predicted_changes_are_added_to_the_anchor(spark, feeds, linear, anchor, months, last_day):
-    estimates = estimate_changes(feeds, linear, frame(spark, "site_id bigint, anchor bigint", [(1, anchor)]))
+    estimates = estimate_changes(feeds, linear, small_table(spark, "site_id bigint, anchor bigint", [(1, anchor)]))
     assert [estimate for *_, estimate in tuples(estimates.monthly)] == months
     assert tuples(estimates.daily) == [(1, day("2023-03-31"), last_day)]
 
@@ -146,7 +147,7 @@ def test_predicted_levels_are_scaled(feeds, linear):
 
 
 def test_series_without_an_anchor_are_named(spark, feeds):
-    assert tuples(series_without_anchor(feeds, frame(spark, "site_id bigint, anchor bigint", [(2, 5)]))) == [(1,)]
+    assert tuples(series_without_anchor(feeds, small_table(spark, "site_id bigint, anchor bigint", [(2, 5)]))) == [(1,)]
 
 
 @pytest.mark.parametrize("feature", ["bounce_rate", "USERS_D2", "users_diff", "Y"])

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from monthcast.functions import calendar, parsing
 from monthcast.functions.arithmetic import quotient
-from tests.builders import frame
+from monthcast.sources.small import small_table
 
 
 def applied(spark, function, data_type, values):
-    rows = frame(spark, f"value {data_type}", [(value,) for value in values])
+    rows = small_table(spark, f"value {data_type}", [(value,) for value in values])
     return [row[0] for row in rows.select(function(F.col("value"))).collect()]
 
 

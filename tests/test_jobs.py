@@ -3,20 +3,25 @@ from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from monthcast.jobs.daily import catch_up, run_daily, run_daily_in_database
+from monthcast.jobs.daily import catch_up, run_daily
 from monthcast.jobs.exports import estimate_from_exports
 from monthcast.jobs.publish import EstimateTables
 from monthcast.jobs.refresh import refresh_features, store_features
+from monthcast.jobs.warehouse import Warehouse
 from monthcast.models.scoring import MissingFeatureError
 from monthcast.operators.comparisons import Lookup
 from monthcast.plans.extract import Run
 from monthcast.plans.features import FeatureOptions, build_features
 from monthcast.schemas import ESTIMATE_KEY, TABLES
 from monthcast.sinks.checks import SchemaMismatchError, TableCatalog
+from monthcast.sinks.parquet_table import ParquetTable
+from monthcast.sinks.sql_table import SqlTable
 from monthcast.sources.embedded import embedded_database
 from monthcast.sources.feeds import Feeds
-from tests.builders import feed, frame, measurement, tree_model, tuples
+from monthcast.sources.small import small_table
+from tests.builders import feed, measurement, tree_model, tuples
 from tests.sql_comparison import assert_same_rows
 
 RUN = Run(datetime(2024, 3, 31, 6))
@@ -76,7 +81,7 @@ def stopping_at_monthly_write(monkeypatch, sink_type, *, after=0):
 
 
 def test_a_run_stopped_between_its_writes_is_repaired_by_a_rerun(feeds, tables, monkeypatch, caplog):
-    with stopping_at_monthly_write(monkeypatch, type(tables.monthly)):
+    with stopping_at_monthly_write(monkeypatch, ParquetTable):
         run_daily(feeds, MODEL, tables, RUN)
     assert tuples(tables.read()) == PUBLISHED[:2]
 
@@ -87,14 +92,31 @@ def test_a_run_stopped_between_its_writes_is_repaired_by_a_rerun(feeds, tables,
 
 
 def test_the_same_holds_in_a_database(spark, feeds, monkeypatch):
-    targets = {name: frame(spark, TABLES[name], []) for name in ("estimate_daily", "estimate_monthly")}
+    targets = {name: small_table(spark, TABLES[name], []) for name in ("estimate_daily", "estimate_monthly")}
     sources = {f"audience_{name}": rows for name, rows in feeds.by_name().items()}
     with embedded_database(spark, sources | targets, dict.fromkeys(targets, ESTIMATE_KEY)) as database:
-        tables = EstimateTables.in_database(database)
-        with stopping_at_monthly_write(monkeypatch, type(tables.monthly)):
-            run_daily_in_database(database, MODEL, RUN)
-        assert run_daily_in_database(database, MODEL, RUN).failures.count() == 2
-        assert tuples(tables.read()) == PUBLISHED
+        warehouse = Warehouse(database)
+        with stopping_at_monthly_write(monkeypatch, SqlTable):
+            warehouse.run_daily(MODEL, RUN)
+        assert warehouse.run_daily(MODEL, RUN).failures.count() == 2
+        assert tuples(warehouse.estimate_tables().read()) == PUBLISHED
+
+
+def test_a_database_of_one_series_keeps_its_own_names(spark, feeds):
+    def own_layout(rows):
+        timed = rows.where(f"site_id = {GOOD}").withColumn("fechafiltro", F.expr("fechafiltro + INTERVAL 12 HOURS"))
+        return timed.selectExpr("FechaFiltro", "Origen", "double(users) AS Users", "Sessions", "Pageviews")
+
+    tables = {name.upper(): own_layout(rows) for name, rows in feeds.by_name().items()}
+    tables["by_day"] = small_table(spark, "Code string, Guess double, Written string", [("20240328", 1.0, "")])
+    tables["by_month"] = small_table(spark, "Code int, Guess bigint, Written string", [])
+    standard = ("audience_daily", "audience_monthly", "audience_partial", "estimate_daily", "estimate_monthly")
+    columns = {"ukey": "Code", "estimate": "Guess", "fechacreacion": "Written"}
+    with embedded_database(spark, tables) as database:
+        warehouse = Warehouse(database, dict(zip(standard, tables, strict=True)), columns, site_id=GOOD)
+        warehouse.run_daily(MODEL, RUN)
+        assert tuples(warehouse.estimate_tables().read()) == PUBLISHED
+        assert tuples(database.table("by_month")) == [(202403, 1001, "2024-03-31 06:00:00")]
 
 
 def test_lag_and_history_start_move_the_windows(feeds, tables):
@@ -115,7 +137,7 @@ def test_a_run_on_the_first_of_a_month_writes_nothing(feeds, tables, tmp_path):
 
 def test_a_wrong_model_or_catalog_stops_the_run_before_any_write(spark, feeds, folder):
     entries = [("estimate_daily", ["site_id", "ukey", "estimate", "fechacreacion"]), ("estimate_monthly", ["UKEY"])]
-    tables = EstimateTables.in_folder(folder, TableCatalog(frame(spark, TABLES["table_catalog"], entries)))
+    tables = EstimateTables.in_folder(folder, TableCatalog(small_table(spark, TABLES["table_catalog"], entries)))
     with pytest.raises(MissingFeatureError):
         run_daily(feeds, tree_model(("bounce_rate", 0, True, 1, 2)), tables, RUN)
     with pytest.raises(SchemaMismatchError):
@@ -128,7 +150,7 @@ def test_catch_up_resumes_and_keeps_what_earlier_runs_wrote(feeds, tables, folde
         first = Run(datetime(2024, 3, 29, 6))
         return catch_up(feeds, MODEL, tables, folder / "journal", first, date(2024, 4, 2), runs_per_pass=3)
 
-    with stopping_at_monthly_write(monkeypatch, type(tables.monthly), after=1):
+    with stopping_at_monthly_write(monkeypatch, ParquetTable, after=1):
         replay()
     failures = replay()
 
@@ -152,7 +174,7 @@ def test_one_bad_line_fails_its_site_and_no_other(spark):
     def files(*deliveries):
         header = "FechaFiltro,Origen,Users,Sessions,Pageviews\n"
         rows = [(file, site, None, datetime(2024, 1, 1), header + line) for file, site, line in deliveries]
-        return frame(spark, TABLES["export_files"], rows)
+        return small_table(spark, TABLES["export_files"], rows)
 
     outcome = estimate_from_exports(
         daily=files((10, 1, "2024-01-02,Portal,20,1,1"), (11, 2, "2024-01-02,Portal,20,1,1")),

@@ -6,8 +6,8 @@ from collections import defaultdict
 from operator import itemgetter
 from types import SimpleNamespace
 
-import pandas as pd
 import pytest
+from numpy.testing import assert_allclose
 
 from monthcast.models import trees
 from monthcast.models.explanation import explain_predictions
@@ -17,7 +17,8 @@ from monthcast.models.scoring import MissingFeatureError, score
 from monthcast.models.trees import TreeModel
 from monthcast.plans.features import build_features
 from monthcast.queries import estimates_sql, features_sql, models
-from tests.builders import day, frame, tree_model, tuples, walk
+from monthcast.sources.small import small_table
+from tests.builders import day, tree_model, tuples, walk
 from tests.sql_comparison import connect
 
 
@@ -41,21 +42,23 @@ def random_model(generator, count):
     def tree(depth):
         if depth == 0 or generator.random() < 0.1:
             return generator.randint(-99, 99) / 8
-        return generator.choice("xy"), generator.randint(0, 9), generator.random() < 0.5, tree(depth - 1), tree(depth - 1)
+        split = generator.choice("xy"), generator.randint(0, 9), generator.random() < 0.5
+        return *split, tree(depth - 1), tree(depth - 1)
 
     return tree_model(*(tree(3) for _ in range(count)))
 
 
 def test_equal_values_go_left_and_missing_ones_where_the_node_says(spark):
     model = tree_model(("x", 5, True, 1, 2), ("x", 5, False, 10, 20), 100, ("x", math.inf, False, 0, 1000))
-    rows = frame(spark, "x bigint", [(None,), (5,), (6,)])
+    rows = small_table(spark, "x bigint", [(None,), (5,), (6,)])
     assert tuples(score(rows, model)) == [(None, 1121.0), (5, 111.0), (6, 122.0)]
 
 
 def test_a_large_model_scores_like_a_walk_through_its_nodes(spark):
     model = random_model(random.Random(3), 400)
     values = [None, *range(11)]
-    for row in score(frame(spark, "x bigint, y double", [(x, y) for x in values for y in values]), model).collect():
+    rows = small_table(spark, "x bigint, y double", [(x, y) for x in values for y in values])
+    for row in score(rows, model).collect():
         assert row.prediction == sum(walk(model, root, row).leaf_value for root in model.roots)
 
 
@@ -73,8 +76,9 @@ def test_unknown_and_oversized_models_are_not_loaded(data, monkeypatch):
 
 
 def test_a_retired_model_fails_before_scoring(data):
+    retired = TreeModel.load(data.table("model_nodes"), "change_retired")
     with pytest.raises(MissingFeatureError):
-        score(build_features(data.feeds(with_partial=False)), TreeModel.load(data.table("model_nodes"), "change_retired"))
+        score(build_features(data.feeds(with_partial=False)), retired)
 
 
 def test_a_python_model_gets_its_own_features_in_order_with_nan_for_null(spark):
@@ -82,7 +86,7 @@ def test_a_python_model_gets_its_own_features_in_order_with_nan_for_null(spark):
         assert list(batch.columns) == ["y", "x"]
         return (batch.iloc[:, 0] * 10 + batch.iloc[:, 1].fillna(-1)).to_numpy()
 
-    rows = frame(spark, "x bigint, other string, y int", [(1, "a", 2), (None, "b", 3), (1, "c", None)])
+    rows = small_table(spark, "x bigint, other string, y int", [(1, "a", 2), (None, "b", 3), (1, "c", None)])
     model = PythonModel(SimpleNamespace(feature_names_in_=["y", "x"], predict=predict))
     assert tuples(score(rows, model), "other", "prediction") == [("a", 21.0), ("b", 29.0), ("c", None)]
     with pytest.raises(MissingFeatureError):
@@ -91,7 +95,7 @@ def test_a_python_model_gets_its_own_features_in_order_with_nan_for_null(spark):
 
 def test_a_python_model_is_loaded_from_a_pickle_and_must_name_features(spark, folder, tmp_path):
     (tmp_path / "model.pkl").write_bytes(pickle.dumps(SimpleNamespace(feature_name_=["x"], predict=itemgetter("x"))))
-    assert tuples(score(frame(spark, "x int", [(4,)]), PythonModel.load(folder / "model.pkl"))) == [(4, 4.0)]
+    assert tuples(score(small_table(spark, "x int", [(4,)]), PythonModel.load(folder / "model.pkl"))) == [(4, 4.0)]
     with pytest.raises(TypeError):
         PythonModel(object())
 
@@ -108,7 +112,7 @@ def test_refit_of_many_trees_keeps_splits_and_unreached_leaves(spark):
     generator = random.Random(5)
     model = random_model(generator, 27)
     values = [(generator.choice([None, 1, 5]), generator.randint(0, 4), generator.randint(-50, 50)) for _ in range(40)]
-    rows = frame(spark, "x int, y int, Y_DIFF bigint", [*values, (1, 1, None)])
+    rows = small_table(spark, "x int, y int, Y_DIFF bigint", [*values, (1, 1, None)])
     refit = refit_leaves(model, rows)
     found = {key: (count, pytest.approx(refit.model.nodes[key].leaf_value)) for key, count in refit.row_counts.items()}
     assert found == refitted_row_by_row(model, rows.dropna(subset="Y_DIFF").collect())
@@ -119,25 +123,20 @@ def test_contributions_worked_out_by_hand(spark):
     model = tree_model(("x", 0, True, 0, ("y", 0, True, 6, 18)))
     values = [(0, 0), (0, 1), (1, 0), (1, 1)]
     rows = [(1, day(f"2024-01-0{place}"), *pair) for place, pair in enumerate(values, start=1)]
-    explained = explain_predictions(model, frame(spark, "site_id bigint, fechafiltro date, x int, y int", rows))
-    assert [(on.day, *rest) for _, on, *rest in tuples(explained)] == [
-        (1, "x", -6.0, None, 6.0, 0.0),
-        (2, "x", -6.0, 0.0, 6.0, 0.0),
-        (3, "x", 6.0, 12.0, 6.0, 6.0),
-        (3, "y", -6.0, -6.0, 6.0, 6.0),
-        (4, "x", 6.0, 0.0, 6.0, 18.0),
-        (4, "y", 6.0, 12.0, 6.0, 18.0),
+    explained = explain_predictions(model, small_table(spark, "site_id bigint, fechafiltro date, x int, y int", rows))
+    assert explained.columns[-3:] == ["baseline", "from_x", "from_y"]
+    assert [row[2:] for row in tuples(explained)] == [
+        (0.0, None, None, None, 6.0, -6.0, 0.0),
+        (0.0, 0.0, None, None, 6.0, -6.0, 0.0),
+        (6.0, 6.0, "x", 12.0, 6.0, 6.0, -6.0),
+        (18.0, 12.0, "y", 12.0, 6.0, 6.0, 6.0),
     ]
 
 
 def test_contributions_add_up_to_predictions_and_their_moves(spark, data_dir):
-    rows = models.explain_estimates(spark, data_dir).toArrow().to_pandas()
-    days = rows.groupby(["site_id", "fechafiltro"]).agg(
-        {"contribution": "sum", "moved_by": "sum", "baseline": "max", "prediction": "max"}
-    )
+    days = models.explain_estimates(spark, data_dir).toArrow().to_pandas().sort_values(["site_id", "fechafiltro"])
     scored = connect(data_dir).sql(f"{estimates_sql.SCORE_MODEL} ORDER BY site_id, fechafiltro").df()
-    expected = pytest.approx(list(scored.prediction), abs=1e-6)
-    assert list(days.prediction) == expected
-    assert list(days.baseline + days.contribution) == expected
-    assert list(days.moved_by) == pytest.approx(list(scored.groupby("site_id").prediction.diff().fillna(0)), abs=1e-6)
-    assert pd.unique(days.baseline) == pytest.approx([scored.prediction.mean()])
+    assert_allclose(days.prediction, scored.prediction, atol=1e-6)
+    assert_allclose(days.baseline + days.filter(regex="^from_").sum(axis=1), scored.prediction, atol=1e-6)
+    assert_allclose(days.moved_by, scored.groupby("site_id").prediction.diff(), atol=1e-6)
+    assert_allclose(days.baseline, scored.prediction.mean())

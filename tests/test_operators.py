@@ -16,7 +16,9 @@ from monthcast.operators.monthly import latest_anchors
 from monthcast.operators.origins import normalize_origins, resembles_origin
 from monthcast.operators.rollup import FIGURES, roll_up
 from monthcast.operators.windows import add_trailing
-from tests.builders import columns_by_date, day, feed, frame, measurement, tuples
+from monthcast.reports.feeds import pair_views, unpairable_keys
+from monthcast.sources.small import small_table
+from tests.builders import columns_by_date, day, feed, measurement, tuples
 
 COUNTS = st.none() | st.integers(-1, 4) | st.integers(0, 2**40)
 ESTIMATES = "site_id bigint, aniomes int, fechafiltro date, estimate double"
@@ -43,7 +45,7 @@ def test_rollup_agrees_with_plain_python(spark, rows):
         median = statistics.median(counted) if counted else None
         expected.append((site, sum(users), sum(counted), median, 5 * sum(users), len(set(origins))))
 
-    raw = [measurement("2024-01-01", users, sessions, site=site, origin=origin) for site, origin, users, sessions in rows]
+    raw = [measurement("2024-01-01", *counts, site=site, origin=origin) for site, origin, *counts in rows]
     assert tuples(roll_up(feed(spark, raw), origins=["A", "B"]), "site_id", *FIGURES) == expected
 
 
@@ -69,7 +71,8 @@ def test_trailing_statistics_agree_with_plain_python(spark, values):
         "short": trailing.variation("x", 7),
         "full": trailing.variation("x", 3, complete=True),
     }
-    found = columns_by_date(add_trailing(frame(spark, "site_id int, aniomes int, fechafiltro date, x bigint", days), wanted))
+    table = small_table(spark, "site_id int, aniomes int, fechafiltro date, x bigint", days)
+    found = columns_by_date(add_trailing(table, wanted))
 
     ends = range(len(values))
     for name, rows in (("odd", 3), ("even", 4)):
@@ -90,7 +93,7 @@ def test_exact_median_of_awkward_groups(spark, sortable):
         "mostly equal": [7.0] * 300 + [generator.uniform(6.99, 7.01) for _ in range(100)],
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None, math.nan, math.inf]]
-    medians = exact_median(frame(spark, "name string, x double", rows), ["name"], "x", sortable=sortable)
+    medians = exact_median(small_table(spark, "name string, x double", rows), ["name"], "x", sortable=sortable)
     assert dict(medians.collect()) == {name: statistics.median(values) for name, values in groups.items()}
 
 
@@ -109,7 +112,7 @@ def test_anchor_sums_the_rows_of_the_newest_date(spark):
 def test_first_week_is_seven_rows_and_its_mean_is_cut_toward_zero(spark):
     january = [(1, 202401, day(f"2024-01-{3 * place + 1:02}"), -1.9 if place < 7 else 1000.0) for place in range(9)]
     february = [(1, 202402, day("2024-02-05"), math.nan), (1, 202402, day("2024-02-06"), 2.9)]
-    estimates = frame(spark, ESTIMATES, [*january, *february, (2, 202312, day("2023-12-31"), None)])
+    estimates = small_table(spark, ESTIMATES, [*january, *february, (2, 202312, day("2023-12-31"), None)])
 
     assert tuples(summaries.first_week_average(estimates)) == [
         (1, 202401, day("2024-01-19"), 7, -1),
@@ -131,28 +134,40 @@ def test_first_week_is_seven_rows_and_its_mean_is_cut_toward_zero(spark):
     ],
 )
 def test_cleaning_changes_text_columns_once(spark, clean, changes):
-    rows = frame(spark, "place int, `odd.name` string", list(enumerate([*changes, None])))
+    rows = small_table(spark, "place int, `odd.name` string", list(enumerate([*changes, None])))
     expected = list(enumerate([*changes.values(), None]))
     assert tuples(clean(rows)) == expected
     assert tuples(clean(clean(rows))) == expected
 
 
 def test_nan_becomes_null_and_infinity_stays(spark):
-    rows = frame(spark, "wide double, narrow float", [(math.nan, math.nan), (math.inf, 1.5)])
+    rows = small_table(spark, "wide double, narrow float", [(math.nan, math.nan), (math.inf, 1.5)])
     assert tuples(cleaning.null_out_missing(rows)) == [(None, None), (math.inf, 1.5)]
 
 
 def test_a_known_code_without_a_value_does_not_get_the_default(spark):
-    rows = frame(spark, "code string", [("a",), ("b",), ("c",), (None,)])
-    codes = frame(spark, "code string, name string", [("a", "x"), ("b", None)])
+    rows = small_table(spark, "code string", [("a",), ("b",), ("c",), (None,)])
+    codes = small_table(spark, "code string, name string", [("a", "x"), ("b", None)])
     decoded = cleaning.look_up(rows, codes, code="code", value="name", default="d")
     assert tuples(decoded) == [(None, "d"), ("a", "x"), ("b", None), ("c", "d")]
 
 
 def test_strict_pairing_refuses_a_repeated_key_on_either_side(spark):
-    unique = frame(spark, "key int, value int", [(1, 10), (2, 20)])
+    unique = small_table(spark, "key int, value int", [(1, 10), (2, 20)])
     assert tuples(pair_strictly(unique, unique.where("key = 1"), ["key"], "_right")) == [(1, 10, 10), (2, 20, None)]
     repeated = unique.withColumn("key", F.lit(3))
     for sides in ((unique, repeated), (repeated, unique)):
         with pytest.raises(RepeatedKeyError):
             pair_strictly(*sides, ["key"], "_right")
+
+
+def test_raw_views_pair_exactly_when_no_key_is_listed_as_unpairable(spark):
+    daily = feed(spark, [measurement("2024-01-01", 1, view=1), measurement("2024-01-01", 2, view=2)])
+    partial = feed(spark, [measurement("2024-01-01", 5, view=2), measurement("2024-01-01", 6, view=2, origin="Radio")])
+    assert unpairable_keys(daily, partial).isEmpty()
+    assert tuples(pair_views(daily, partial), "users", "users_partial") == [(1, None), (2, 5)]
+
+    doubled = partial.union(partial)
+    assert tuples(unpairable_keys(daily, doubled)) == [(1, 2, day("2024-01-01"), 1, 2, "partial")]
+    with pytest.raises(RepeatedKeyError):
+        pair_views(daily, doubled)

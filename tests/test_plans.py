@@ -57,7 +57,7 @@ def test_rankings_are_cut_before_their_shuffle(explain, name):
     assert re.search(r"WindowGroupLimit .*Partial", explain(name))
 
 
-@pytest.mark.parametrize("name", ["window_features", "month_end_estimates_two_input", "feature_profile", "model_backtest"])
+@pytest.mark.parametrize("name", ["window_features", "score_model", "feature_profile", "model_backtest"])
 def test_generated_methods_are_small_enough_to_be_compiled(explain, name):
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", explain(name, "codegen"))]
     assert 0 < min(sizes) <= max(sizes) < 8000

@@ -14,8 +14,9 @@ from monthcast.sinks.parquet_table import Batch, ParquetTable
 from monthcast.sinks.sql_table import SqlTable
 from monthcast.sources.database import Database
 from monthcast.sources.embedded import embedded_database
+from monthcast.sources.small import small_table
 from monthcast.storage import Location
-from tests.builders import frame, tuples
+from tests.builders import tuples
 
 SCHEMA = "name string, amount double, note string"
 STORED = [("a", 1.0, None), ("bb", 2.0, "old")]
@@ -24,12 +25,12 @@ KEY = ["name"]
 
 @pytest.fixture
 def parquet(spark, folder):
-    return ParquetTable.copy_of(frame(spark, SCHEMA, STORED), folder / "amounts", "length(name)")
+    return ParquetTable.copy_of(small_table(spark, SCHEMA, STORED), folder / "amounts", "length(name)")
 
 
 @pytest.fixture
 def sql(spark):
-    with embedded_database(spark, {"amounts": frame(spark, SCHEMA, STORED)}, {"amounts": KEY}) as database:
+    with embedded_database(spark, {"amounts": small_table(spark, SCHEMA, STORED)}, {"amounts": KEY}) as database:
         yield SqlTable(database, "amounts")
 
 
@@ -39,7 +40,7 @@ def table(request):
 
 
 def test_upsert_updates_inserts_and_can_be_repeated(spark, table):
-    rows = frame(spark, SCHEMA, [("bb", None, None), ("c", 3.0, "it's"), ("a ", 4.0, ""), ("A", 5.0, "ñ")])
+    rows = small_table(spark, SCHEMA, [("bb", None, None), ("c", 3.0, "it's"), ("a ", 4.0, ""), ("A", 5.0, "ñ")])
     expected = [("A", 5.0, "ñ"), ("a", 1.0, None), ("a ", 4.0, ""), ("bb", None, None), ("c", 3.0, "it's")]
     for _ in range(2):
         table.upsert(rows, KEY)
@@ -47,12 +48,12 @@ def test_upsert_updates_inserts_and_can_be_repeated(spark, table):
 
 
 def test_keys_that_differ_only_in_trailing_spaces_stay_apart(spark, table):
-    table.upsert(frame(spark, SCHEMA, [("", 3.0, None), (" ", 3.0, None)]), KEY)
+    table.upsert(small_table(spark, SCHEMA, [("", 3.0, None), (" ", 3.0, None)]), KEY)
     assert tuples(table.read(), "name") == [("",), (" ",), ("a",), ("bb",)]
 
 
 def test_mismatched_columns_write_nothing(spark, table):
-    rows = frame(spark, SCHEMA, [("c", 3.0, "")])
+    rows = small_table(spark, SCHEMA, [("c", 3.0, "")])
     reordered, recased = rows.select("amount", "name", "note"), rows.toDF("Name", "amount", "note")
     for wrong in (reordered, recased, rows.drop("note"), rows.withColumn("extra", F.lit(1))):
         for write in (table.append, lambda rows: table.upsert(rows, KEY), lambda rows: reload_table(table, rows)):
@@ -62,7 +63,7 @@ def test_mismatched_columns_write_nothing(spark, table):
 
 
 def test_append_keeps_repeats_and_a_dry_run_writes_nothing(spark, table):
-    rows = frame(spark, SCHEMA, [("a", math.nan, "'nan")] * 2)
+    rows = small_table(spark, SCHEMA, [("a", math.nan, "'nan")] * 2)
     assert tuples(append_rows(table, rows, dry_run=True)) == [("a", None, "nan")] * 2
     assert tuples(table.read()) == STORED
     append_rows(table, rows)
@@ -82,14 +83,15 @@ def test_a_table_can_be_reloaded_from_itself(table):
 
 
 def test_a_write_that_fails_leaves_the_old_table(spark, table):
-    failing = spark.range(0, 4, 1, 4).selectExpr("string(id) AS name", "1D AS amount", "string(assert_true(id < 3)) AS note")
+    four_tasks = spark.range(4, numPartitions=4)
+    failing = four_tasks.selectExpr("string(id) AS name", "1D AS amount", "string(assert_true(id < 3)) AS note")
     with pytest.raises((PySparkException, Py4JJavaError)):
         table.upsert(failing, KEY)
     assert tuples(table.read()) == STORED
 
 
 def test_repeated_keys_need_a_sequence(spark, parquet):
-    changes = frame(spark, f"number int, {SCHEMA}", [(2, "'a'", 9.0, "NaN"), (1, "a", 8.0, "early")])
+    changes = small_table(spark, f"number int, {SCHEMA}", [(2, "'a'", 9.0, "NaN"), (1, "a", 8.0, "early")])
     with pytest.raises(RepeatedKeyError):
         merge_changes(parquet, changes.drop("number"), KEY)
     merge_changes(parquet, changes, KEY, sequence="number")
@@ -97,13 +99,14 @@ def test_repeated_keys_need_a_sequence(spark, parquet):
 
 
 def test_null_keys_are_all_inserted(spark, parquet):
-    refused = merge_changes(parquet, frame(spark, SCHEMA, [(None, 7.0, ""), ("nan", 7.0, "")]), KEY)
+    refused = merge_changes(parquet, small_table(spark, SCHEMA, [(None, 7.0, ""), ("nan", 7.0, "")]), KEY)
     assert refused.isEmpty()
     assert tuples(parquet.read()) == [(None, 7.0, ""), (None, 7.0, ""), *STORED]
 
 
 def test_a_database_refuses_what_it_cannot_hold_and_takes_the_rest(spark, sql):
-    refused = merge_changes(sql, frame(spark, SCHEMA, [("nan", 7.0, ""), ("c", math.inf, ""), ("d", None, "")]), KEY)
+    changes = small_table(spark, SCHEMA, [("nan", 7.0, ""), ("c", math.inf, ""), ("d", None, "")])
+    refused = merge_changes(sql, changes, KEY)
     assert tuples(refused, "name", "refusal") == [(None, "name is null"), ("c", "amount is not finite")]
     assert tuples(sql.read()) == [*STORED, ("d", None, "")]
 
@@ -111,27 +114,27 @@ def test_a_database_refuses_what_it_cannot_hold_and_takes_the_rest(spark, sql):
 def test_rows_that_a_retried_task_stages_again_count_once(spark, sql, monkeypatch):
     insert = Database.insert
     monkeypatch.setattr(Database, "insert", lambda *arguments: (insert(*arguments), insert(*arguments)))
-    sql.upsert(frame(spark, SCHEMA, [("c", 3.0, "")]), KEY)
-    sql.append(frame(spark, SCHEMA, [("d", 4.0, "")] * 2))
+    sql.upsert(small_table(spark, SCHEMA, [("c", 3.0, "")]), KEY)
+    sql.append(small_table(spark, SCHEMA, [("d", 4.0, "")] * 2))
     assert tuples(sql.read(), "name") == [("a",), ("bb",), ("c",), ("d",), ("d",)]
 
 
 def test_a_failed_merge_rolls_back_and_leaves_no_staging_table(spark, sql):
     with pytest.raises(Py4JJavaError, match="NULL"):
-        sql.upsert(frame(spark, SCHEMA, [("a", 9.0, ""), (None, 3.0, "")]), KEY)
+        sql.upsert(small_table(spark, SCHEMA, [("a", 9.0, ""), (None, 3.0, "")]), KEY)
     assert tuples(sql.read()) == STORED
     assert tuples(sql.database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")) == [("amounts",)]
 
 
 def test_a_missing_table_takes_no_rows(spark, sql, folder):
     with pytest.raises(SchemaMismatchError, match="no table"):
-        SqlTable(sql.database, "amount_").append(frame(spark, SCHEMA, STORED))
+        SqlTable(sql.database, "amount_").append(small_table(spark, SCHEMA, STORED))
     with pytest.raises(FileNotFoundError):
         ParquetTable(folder / "absent")
 
 
 def test_the_catalog_has_to_agree_too(spark, parquet):
-    entries = frame(spark, TABLES["table_catalog"], [("amounts", ["name", "note", "amount"])])
+    entries = small_table(spark, TABLES["table_catalog"], [("amounts", ["name", "note", "amount"])])
     with pytest.raises(SchemaMismatchError):
         ParquetTable(parquet.location, TableCatalog(entries)).append(parquet.read())
 
@@ -142,13 +145,13 @@ def test_a_stop_just_before_the_commit_leaves_the_old_table(spark, parquet, monk
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Location, "create_json", stop)
-        parquet.upsert(frame(spark, SCHEMA, [("a", 9.0, "")]), KEY)
+        parquet.upsert(small_table(spark, SCHEMA, [("a", 9.0, "")]), KEY)
     assert tuples(ParquetTable(parquet.location).read()) == STORED
 
 
 def test_upsert_rewrites_only_touched_partitions_and_spares_readers(spark, parquet):
     before = parquet.read()
-    parquet.upsert(frame(spark, SCHEMA, [("a", 9.0, "")]), KEY)
+    parquet.upsert(small_table(spark, SCHEMA, [("a", 9.0, "")]), KEY)
     (shared,) = set(before.inputFiles()) & set(parquet.read().inputFiles())
     assert Path(shared).parent.name.endswith("=2")
     assert [Path(path).name[-2:] for path in parquet.obsolete_folders()] == ["=1"]
@@ -164,7 +167,7 @@ def test_a_replayed_batch_is_folded_in_once(spark, parquet):
     def add_up(rows):
         return rows.groupBy("name").agg(F.sum("amount").alias("amount"), F.max("note").alias("note"))
 
-    rows = frame(spark, SCHEMA, [("a", 10.0, None)])
+    rows = small_table(spark, SCHEMA, [("a", 10.0, None)])
     for batch in (Batch("first", 0), Batch("first", 0), Batch("second", 0), Batch("first", 1), Batch("first", 0)):
         ParquetTable(parquet.location).upsert(rows, KEY, combine=add_up, batch=batch)
     assert tuples(parquet.read()) == [("a", 31.0, None), STORED[1]]

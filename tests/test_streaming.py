@@ -36,8 +36,8 @@ class Case:
 
 
 def change_feed(folder, data):
-    name = "estimate_daily"
-    table = ParquetTable.copy_of(data.table(name), folder / name, PARTITIONS[name], TableCatalog(data.table("table_catalog")))
+    name, catalog = "estimate_daily", TableCatalog(data.table("table_catalog"))
+    table = ParquetTable.copy_of(data.table(name), folder / name, PARTITIONS[name], catalog)
     return ChangeFeed(folder, table, ESTIMATE_KEY, "change_id")
 
 
@@ -50,7 +50,8 @@ def month_progress(folder, data):
 
 
 def live_estimates(folder, data):
-    return LiveEstimates(folder, data.table("audience_monthly"), TreeModel.load(data.table("model_nodes"), "change_full"))
+    model = TreeModel.load(data.table("model_nodes"), "change_full")
+    return LiveEstimates(folder, data.table("audience_monthly"), model)
 
 
 def plain(job_type):
@@ -80,7 +81,7 @@ def deliver(data_dir, inbox, names, parts):
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_shuffled_batches_and_a_restart_give_the_batch_result(spark, data, data_dir, folder, tmp_path, monkeypatch, name):
+def test_shuffled_batches_and_a_restart_change_nothing(spark, data, data_dir, folder, tmp_path, monkeypatch, name):
     case, inbox = CASES[name], tmp_path / "inbox"
 
     def run():
