@@ -30,7 +30,7 @@ def explain_predictions(model: TreeModel, features: DataFrame, keys: Sequence[st
     """
     require_features(model, features.columns)
     names, identifiers = model.feature_names, [*keys, DATE]
-    routes = features.select(*identifiers, model.reached_leaves().alias("leaves"))
+    routes = features.select(*identifiers, F.array(*model.reached_leaves().values()).alias("leaves"))
     previous_day = F.lag("leaves").over(Window.partitionBy(*keys).orderBy(DATE))
     routes = materialize(routes.withColumn("earlier", previous_day), "routes")
 

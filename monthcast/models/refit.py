@@ -34,14 +34,16 @@ def refit_leaves(model: TreeModel, training: DataFrame, label: str = "Y_DIFF", d
     are merged, and each tree then takes one small aggregation over that narrow table.
     """
     require_features(model, training.columns)
-    routes = training.where(F.col(label).isNotNull()).select(model.reached_leaves().alias("leaves"), label)
-    merged = routes.groupBy("leaves").agg(F.count("*").alias("weight"), F.expr(f"sum(double({label})) AS residual"))
+    leaf_columns = model.reached_leaves()
+    routes = training.where(F.col(label).isNotNull()).withColumns(leaf_columns).groupBy(*leaf_columns)
+    merged = routes.agg(F.count("*").alias("weight"), F.expr(f"sum(double({label})) AS residual"))
 
     values, row_counts = {}, {}
-    for tree, root in enumerate(model.roots):
+    for tree, (root, column) in enumerate(zip(model.roots, leaf_columns, strict=True)):
         if tree % _TREES_PER_CHECKPOINT == 0:
             merged = materialize(merged, "refit")
-        sums = merged.groupBy(F.col("leaves")[tree]).agg(F.sum("weight"), F.sum("residual")).collect()
+        # One row for each leaf of the tree.
+        sums = merged.groupBy(column).agg(F.sum("weight"), F.sum("residual")).collect()
         reached = {place: (count, residual / count) for place, count, residual in sums}
         leaves = list(model.leaves(root))
         for place, leaf in enumerate(leaves):
@@ -49,5 +51,5 @@ def refit_leaves(model: TreeModel, training: DataFrame, label: str = "Y_DIFF", d
             row_counts[leaf.node_id] = count
             values[leaf.node_id] = decay * leaf.leaf_value + (1 - decay) * mean_residual if count else leaf.leaf_value
         fitted = ", ".join(double_literal(values[leaf.node_id]) for leaf in leaves)
-        merged = merged.withColumn("residual", F.expr(f"residual - weight * array({fitted})[leaves[{tree}]]"))
+        merged = merged.withColumn("residual", F.expr(f"residual - weight * array({fitted})[{column}]"))
     return Refit(model.with_leaf_values(values), row_counts)

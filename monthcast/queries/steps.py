@@ -22,7 +22,7 @@ from monthcast.plans.extract import extract
 from monthcast.plans.features import DIFFERENCE_ROWS, WINDOW_ROWS, WINDOWED_FIGURES
 from monthcast.queries.common import TODAYS_RUN, stored_model, table, three_feeds, two_feeds
 from monthcast.reports.tracking import compare_with_last_month
-from monthcast.schemas import DATE, METRICS, MONTH, PORTAL, SECTIONS, SITE, WRITTEN_AT
+from monthcast.schemas import DATE, METRICS, MONTH, PORTAL, SECTIONS, SITE, VIEW, WRITTEN_AT
 from monthcast.sources import feeds
 
 
@@ -39,7 +39,8 @@ def filter_run_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's monthly extract, newest first."""
     rows = extract(two_feeds(spark, data_dir), TODAYS_RUN).monthly
-    return rows.orderBy(F.desc(DATE), *(name for name in rows.columns if name != DATE))
+    # The last key lets the sort divide a run of equal rows between tasks.
+    return rows.orderBy(F.desc(DATE), SITE, VIEW, F.spark_partition_id())
 
 
 def cast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

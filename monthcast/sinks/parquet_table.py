@@ -152,6 +152,15 @@ class ParquetTable:
     def truncate(self) -> None:
         self._commit(self._current(), {}, {})
 
+    def compact(self) -> None:
+        """Gather the small files that many appends leave. The rows, and what ``last_written`` gives, stay the same."""
+        base = self._current()
+        older = {
+            partition: [folder for folder in folders if folder not in base.last_written.get(partition, ())]
+            for partition, folders in base.folders.items()
+        }
+        self._commit(base, self._write(self._scan(older)), base.last_written)
+
     def obsolete_folders(self) -> list[str]:
         """Folders of replaced rows and of unfinished writes. They may be deleted once no job uses the table."""
         live = {folder for folders in self._current().folders.values() for folder in folders}

@@ -158,6 +158,16 @@ def test_upsert_rewrites_only_touched_partitions_and_spares_readers(spark, parqu
     assert tuples(before) == STORED
 
 
+def test_compacting_gathers_folders_and_keeps_the_rows(spark, parquet):
+    for amount in (3.0, 4.0, 5.0):
+        parquet.append(small_table(spark, SCHEMA, [("c", amount, "")]))
+    before = tuples(parquet.read())
+    parquet.compact()
+    assert tuples(parquet.read()) == before
+    assert tuples(parquet.last_written()) == [("c", 5.0, "")]
+    assert len({Path(file).parent.parent for file in parquet.read().inputFiles()}) == 2
+
+
 def test_upsert_refuses_keys_that_do_not_fix_the_partition(parquet):
     with pytest.raises(ValueError, match="partition"):
         parquet.upsert(parquet.read(), ["amount"])
