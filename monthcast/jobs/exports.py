@@ -31,6 +31,11 @@ def read_exports(files: DataFrame, quarantine: Sink) -> DataFrame:
     return good_lines(parsed)
 
 
+def vet_exports(files: DataFrame, quarantine: Sink) -> None:
+    """Append the bad lines and files to ``quarantine``, without keeping the good ones."""
+    quarantine.append(rejected_lines(parse_exports(files)))
+
+
 def estimate_from_exports(
     *, daily: DataFrame, monthly: DataFrame, model: Model, scale: float = LEVEL_SCALE
 ) -> ExportEstimates:

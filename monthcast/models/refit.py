@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthcast.functions.sql_text import double_literal
 from monthcast.models.scoring import require_features
-from monthcast.models.trees import TreeModel, double_literal
+from monthcast.models.trees import TreeModel
 from monthcast.sources.small import small_table
 from monthcast.storage import materialize
 

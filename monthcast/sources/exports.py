@@ -8,6 +8,7 @@ built-in string functions. For large, well-formed files there is ``read_csv``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthcast.functions.codegen import evaluated_once
 from monthcast.functions.parsing import first_line, parse_count, parse_date, split_csv_line, split_lines
 from monthcast.schemas import DATE, METRICS, ORIGIN, SITE
 from monthcast.sources.feeds import conform
@@ -32,9 +33,6 @@ def parse_exports(files: DataFrame) -> DataFrame:
 
     The reason is the first of ``fields`` (broken quoting or a wrong count), ``date`` and ``metric``. A file whose
     header lacks a column gives just its first line, with the reason ``header``. Empty fields are null.
-
-    Store or cache the result before taking ``good_lines`` and ``rejected_lines``: Spark would otherwise parse again
-    for each filter.
     """
     fields = _numbered_lines(files).withColumn("fields", split_csv_line(F.col("line_text")))
     texts = fields.selectExpr(
@@ -50,9 +48,10 @@ def parse_exports(files: DataFrame) -> DataFrame:
     reason = f"""CASE WHEN NOT has_header THEN 'header'
                       WHEN NOT array_size(fields) <=> width THEN 'fields'
                       WHEN {_unreadable(DATE)} THEN 'date'
-                      WHEN {_unreadable(*METRICS)} THEN 'metric' END AS reason"""
+                      WHEN {_unreadable(*METRICS)} THEN 'metric' END"""
     values = ("file_id", "line_no", SITE, "target", DATE, ORIGIN, *METRICS, "reason")
-    return typed.selectExpr("*", reason).selectExpr(*values, "if(reason IS NULL, NULL, line_text) AS line_text")
+    sorted_out = typed.withColumn("reason", evaluated_once(F.expr(reason)))
+    return sorted_out.selectExpr(*values, "if(reason IS NULL, NULL, line_text) AS line_text")
 
 
 def good_lines(parsed: DataFrame, target: str | None = None) -> DataFrame:

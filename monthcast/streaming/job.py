@@ -6,6 +6,7 @@ the partitions that it touches. A table commits the batch's number together with
 batch after a stop, the tables that already have it skip it and the others catch up.
 """
 
+import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
@@ -31,11 +32,19 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, *, every: str | None = None) -> StreamingQuery:
         """Follow ``stream`` at an interval such as ``"10 minutes"``; without one, stop when it is caught up."""
+        job_id = self._job_id()
         writer = stream.writeStream.option("checkpointLocation", (self.folder / "checkpoint").path)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.foreachBatch(lambda rows, number: self.apply(rows, Batch(self.folder.path, number))).start()
+        return writer.foreachBatch(lambda rows, number: self.apply(rows, Batch(job_id, number))).start()
 
     def drain(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _job_id(self) -> str:
+        """The name under which tables record this job's batches. It stays the same if the folder is moved."""
+        file = self.folder / "job_id.json"
+        if not file.exists():
+            file.create_json(uuid.uuid4().hex)
+        return file.read_json()

@@ -1,9 +1,12 @@
-"""Every query that has a DuckDB statement returns the same as that statement."""
+"""The queries return what their DuckDB statements do, and report and write what they should."""
 
+import logging
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
+from monthcast.queries import common_sql
 from monthcast.queries.listing import all_queries
 from tests.sql_comparison import assert_matches_sql
 
@@ -27,3 +30,23 @@ def test_query_matches_its_sql(spark, data_dir, data_root, name):
 def test_order_by_date_is_newest_first(spark, data_dir):
     dates = [row.fechafiltro for row in QUERIES["order_by_date"](spark, data_dir).collect()]
     assert dates == sorted(dates, reverse=True)
+
+
+def test_building_features_reports_rows_around_the_origin_filter(spark, data, data_dir, caplog):
+    with caplog.at_level(logging.INFO, "monthcast"):
+        QUERIES["feature_table_two_input"](spark, data_dir)
+    for name, rows in data.feeds(with_partial=False).by_name().items():
+        counts = {"feed": name, "raw_rows": rows.count(), "kept_rows": rows.where("origen = 'Portal'").count()}
+        assert str(counts) in caplog.text
+
+
+def test_estimating_reports_sites_without_an_anchor(spark, data_dir, caplog):
+    QUERIES["month_end_estimates_two_input"](spark, data_dir)
+    (message,) = (message for message in caplog.messages if "sites without an anchor" in message)
+    sites = [f"SELECT site_id FROM audience_{feed} WHERE {common_sql.PORTAL}" for feed in ("daily", "monthly")]
+    assert assert_matches_sql(spark.read.parquet(message.split()[-1]), " EXCEPT ".join(sites), data_dir) > 0
+
+
+def test_feeds_from_visits_are_three_tables(spark, data_dir):
+    files = QUERIES["measurements_from_visits"](spark, data_dir).inputFiles()
+    assert {Path(file).parent.stem for file in files} == {"audience_daily", "audience_monthly", "audience_partial"}

@@ -75,9 +75,11 @@ def deliver(data_dir, inbox, names, parts):
     for name in names:
         table = pq.read_table(Path(data_dir) / f"{name}.parquet")
         order = random.Random(name).sample(range(table.num_rows), table.num_rows)
-        (inbox / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+        arrived = inbox / f"{name}.parquet"
+        arrived.mkdir(parents=True, exist_ok=True)
         for part in parts:
-            pq.write_table(table.take(order[part::3]), inbox / f"{name}.parquet" / f"{part}.parquet")
+            pq.write_table(table.take(order[part::3]), inbox / "in-transit")
+            (inbox / "in-transit").rename(arrived / f"{part}.parquet")
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -131,3 +133,17 @@ def test_only_sites_with_new_rows_are_scored_again(spark, folder):
     job.apply(arrivals(measurement("2024-02-01", 8, site=2), measurement("2024-01-05", 8, site=2)), Batch("test", 1))
     assert tuples(job.days.last_written(), "site_id", "estimate") == [(2, 101.0), (2, 102.0)]
     assert tuples(job.result().where("grain = 'month'"), "site_id", "ukey") == [(1, "202402"), (2, "202402")]
+
+
+def test_a_running_stream_picks_up_new_files(spark, data_dir, folder, tmp_path):
+    inbox = tmp_path / "inbox"
+    deliver(data_dir, inbox, ["audience_daily"], [0])
+    job = measurements.LatestMeasurements(folder / "job")
+    query = job.start(Dataset(spark, str(inbox)).stream("audience_daily"), every="1 second")
+    try:
+        query.processAllAvailable()
+        deliver(data_dir, inbox, ["audience_daily"], [1, 2])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(job.result(), streams_sql.STREAM_LATEST_MEASUREMENTS, data_dir)
