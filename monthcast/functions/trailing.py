@@ -1,47 +1,48 @@
 """Statistics of a column's last few rows, as arithmetic on its lags.
 
-Spark's sliding frames re-aggregate the frame for every row, and an exact percentile builds a hash map each time.
-For windows of a few rows, plain arithmetic on lag columns is several times faster. The formulas are SQL text,
-because building their thousands of terms one ``Column`` call at a time takes seconds.
+Spark's sliding frames aggregate the whole frame again for every row, and an exact percentile builds a hash map each
+time. For windows of a few rows, arithmetic on lags is several times faster. Within the formulas NaN stands for a
+missing value, which spares every term a null check. They are SQL text, because building their thousands of terms one
+``Column`` call at a time takes seconds.
 """
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from monthcast.functions.codegen import compiled_apart
 
+_NAN = "double('NaN')"
+
 
 @dataclass(frozen=True)
 class Trailing:
-    """A formula over ``column`` and its lags 1 to ``depth``. It may use ``helpers``, which are computed before it."""
+    """A formula and, by name, the columns that it reads. Those have ``{window}`` where their window belongs."""
 
-    column: str
-    depth: int
     sql: str
-    helpers: dict[str, str] = field(default_factory=dict)
+    inputs: dict[str, str]
 
 
-def lag_name(column: str, rows: int) -> str:
-    """The name under which formulas find the value of ``rows`` rows earlier."""
-    return f"_{column}_lag{rows}" if rows else column
+def running_total(column: str) -> Trailing:
+    """The sum of this row and all earlier ones."""
+    so_far = f"_{column}_so_far"
+    return Trailing(so_far, {so_far: f"sum({column}) OVER ({{window}} ROWS UNBOUNDED PRECEDING)"})
 
 
 def difference(column: str, rows: int) -> Trailing:
-    """The value minus that of ``rows`` rows earlier."""
-    return Trailing(column, rows, f"{column} - {lag_name(column, rows)}")
+    """The value minus that of ``rows`` rows earlier, in the column's own type."""
+    earlier = f"_{column}_lag{rows}"
+    return Trailing(f"{column} - {earlier}", {earlier: f"lag({column}, {rows}) OVER ({{window}})"})
 
 
 def median(column: str, rows: int) -> Trailing:
     """The exact median of the last ``rows`` rows; null unless all of them have a value."""
-    values = _last(column, rows)
+    values = _last_values(column, rows)
     if rows == 3:
-        middle = "double(greatest(least({0}, {1}), least(greatest({0}, {1}), {2})))".format(*values)
+        middle = "greatest(least({0}, {1}), least(greatest({0}, {1}), {2}))".format(*values)
     else:
-        # An array that cannot hold nulls is sorted as primitives.
-        ordered = f"sort_array(array({', '.join(map(_or_zero, values))}))"
+        ordered = f"sort_array(array({', '.join(values)}))"
         upper, lower = f"{ordered}[{rows // 2}]", f"{ordered}[{(rows - 1) // 2}]"
         middle = upper if rows % 2 else f"({lower} + {upper}) / 2"
-    count, count_sql = _count(column, rows)
-    return Trailing(column, rows - 1, compiled_apart(f"if({count} = {rows}D, {middle}, NULL)"), {count: count_sql})
+    return Trailing(compiled_apart(f"if(isnan({' + '.join(values)}), NULL, {middle})"), values)
 
 
 def variation(column: str, rows: int, *, complete: bool = False, keep_infinity: bool = False) -> Trailing:
@@ -50,26 +51,23 @@ def variation(column: str, rows: int, *, complete: bool = False, keep_infinity:
     It needs two values, or with ``complete`` all of them. A zero mean gives null, or with ``keep_infinity``
     infinity unless the values are all zero.
     """
-    values = _last(column, rows)
-    count, count_sql = _count(column, rows)
-    mean, mean_sql = f"_{column}_mean{rows}", f"try_divide({' + '.join(map(_or_zero, values))}, {count_sql})"
-    squares = " + ".join(f"coalesce(pow({value} - {mean}, 2D), 0D)" for value in values)
-    deviation = f"sqrt(try_divide({squares}, {count} - 1D))"
-    ratio = f"try_divide({deviation}, {mean})"
-    if keep_infinity:
-        ratio = f"if({mean} = 0D AND {deviation} > 0D, double('Infinity'), {ratio})"
-    sql = f"if({count} >= {rows if complete else 2}D, {ratio}, NULL)"
-    return Trailing(column, rows - 1, compiled_apart(sql), {count: count_sql, mean: compiled_apart(mean_sql)})
-
+    values = _last_values(column, rows)
 
-def _last(column: str, rows: int) -> list[str]:
-    return [lag_name(column, back) for back in range(rows)]
+    def summed(term: str) -> str:
+        return " + ".join((term if complete else f"nanvl({term}, 0D)").format(value) for value in values)
 
-
-def _count(column: str, rows: int) -> tuple[str, str]:
-    """The name and formula of the helper that counts the values in the last ``rows`` rows."""
-    return f"_{column}_count{rows}", " + ".join(f"double({value} IS NOT NULL)" for value in _last(column, rows))
+    count = f"{rows}D" if complete else " + ".join(f"double(NOT isnan({value}))" for value in values)
+    mean = f"coalesce(try_divide({summed('{}')}, {count}), 0D)"
+    deviation = f"sqrt(try_divide({summed('pow({} - ' + mean + ', 2D)')}, {count} - 1D))"
+    ratio = f"try_divide({deviation}, {mean})"
+    if keep_infinity:
+        ratio = f"coalesce({ratio}, if({deviation} > 0D, double('Infinity'), NULL))"
+    return Trailing(compiled_apart(f"nanvl({ratio}, NULL)"), values)
 
 
-def _or_zero(value: str) -> str:
-    return f"coalesce(double({value}), 0D)"
+def _last_values(column: str, rows: int) -> dict[str, str]:
+    current = f"coalesce(double({column}), {_NAN})"
+    return {
+        f"_{column}_back{back}": f"lag({current}, {back}, {_NAN}) OVER ({{window}})" if back else current
+        for back in range(rows)
+    }

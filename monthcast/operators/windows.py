@@ -7,9 +7,8 @@ days, so a window partition has at most 31 rows however large the site is.
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
 
-from monthcast.functions.trailing import Trailing, lag_name
+from monthcast.functions.trailing import Trailing, running_total
 from monthcast.schemas import BY_SITE, DATE, MONTH
 
 
@@ -23,25 +22,14 @@ def month_so_far(keys: Sequence[str] = BY_SITE) -> WindowSpec:
     return days_of_month(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def add_running_totals(days: DataFrame, metrics: Sequence[str], keys: Sequence[str] = BY_SITE) -> DataFrame:
-    """Add ``cum_sum_<metric>``, the month's total through each day."""
-    window = month_so_far(keys)
-    return days.withColumns({f"cum_sum_{metric}": F.sum(metric).over(window) for metric in metrics})
+def running_totals(metrics: Sequence[str]) -> dict[str, Trailing]:
+    """The statistics ``cum_sum_<metric>``: the month's total through each day."""
+    return {f"cum_sum_{metric}": running_total(metric) for metric in metrics}
 
 
 def add_trailing(days: DataFrame, statistics: Mapping[str, Trailing], keys: Sequence[str] = BY_SITE) -> DataFrame:
     """Add a column for each named statistic. However many there are, they share one sort and one window."""
     window = f"PARTITION BY {', '.join([*keys, MONTH])} ORDER BY {DATE}"
-    lags = {
-        lag_name(statistic.column, rows): f"lag({statistic.column}, {rows}) OVER ({window})"
-        for statistic in statistics.values()
-        for rows in range(1, statistic.depth + 1)
-    }
-    helpers = {name: sql for statistic in statistics.values() for name, sql in statistic.helpers.items()}
-    results = {name: statistic.sql for name, statistic in statistics.items()}
-    prepared = days.selectExpr("*", *_aliased(lags)).selectExpr("*", *_aliased(helpers))
-    return prepared.selectExpr(*days.columns, *_aliased(results))
-
-
-def _aliased(formulas: Mapping[str, str]) -> list[str]:
-    return [f"{sql} AS {name}" for name, sql in formulas.items()]
+    inputs = {name: sql for statistic in statistics.values() for name, sql in statistic.inputs.items()}
+    lagged = days.selectExpr("*", *(f"{sql.format(window=window)} AS {name}" for name, sql in inputs.items()))
+    return lagged.selectExpr(*days.columns, *(f"{statistic.sql} AS {name}" for name, statistic in statistics.items()))

@@ -17,7 +17,7 @@ from monthcast.operators import comparisons
 from monthcast.operators.comparisons import Lookup
 from monthcast.operators.monthly import LABELS, LAGS, attach_months, monthly_totals
 from monthcast.operators.rollup import FIGURES, PARTIAL_SUFFIX, roll_up, roll_up_both
-from monthcast.operators.windows import add_running_totals, add_trailing
+from monthcast.operators.windows import add_trailing, running_totals
 from monthcast.schemas import BY_SITE, DATE, MONTH, PORTAL
 from monthcast.sources.feeds import Feeds
 
@@ -141,7 +141,7 @@ def derive_features(timeline: DataFrame, names: Sequence[str], options: FeatureO
         columns |= comparisons.against_last_month(keep_infinity=keep_infinity)
         columns |= comparisons.share_of_last_month(keep_infinity=keep_infinity)
     statistics = window_statistics(keep_infinity=keep_infinity) | two_input_statistics(keep_infinity=keep_infinity)
-    days = add_trailing(add_running_totals(days, ("users", "sessions"), keys), _named(statistics, names), keys)
+    days = add_trailing(days, _named(statistics | running_totals(("users", "sessions")), names), keys)
     return days.withColumns(columns).selectExpr(*keys, MONTH, DATE, *names)
 
 

@@ -1,16 +1,18 @@
 """The results of ``cleaning`` in DuckDB SQL."""
 
+from monthcast.queries.common_sql import without_nan
+
 NORMALIZE_ORIGIN = """
     SELECT site_id, view_id, fechafiltro,
            CASE WHEN origen IN ('Portal', 'Noticias', 'Radio', 'Deportes') THEN origen ELSE 'Otros' END AS origen,
            users, sessions, pageviews
     FROM audience_daily"""
 
-CLEAN_MISSING_VALUES = """
+CLEAN_MISSING_VALUES = f"""
     SELECT site_id,
            nullif(nullif(site_name, 'nan'), 'NaN') AS site_name,
            nullif(nullif(market_code, 'nan'), 'NaN') AS market_code,
-           CASE WHEN NOT isnan(sample_rate) THEN sample_rate END AS sample_rate,
+           {without_nan("sample_rate")} AS sample_rate,
            nullif(nullif(notes, 'nan'), 'NaN') AS notes
     FROM sites"""
 

@@ -23,6 +23,15 @@ def ratio(dividend: str, divisor: str) -> str:
     return f"CAST({dividend} AS DOUBLE) / nullif({divisor}, 0)"
 
 
+def without_nan(value: str) -> str:
+    """The number is tested as text, as DuckDB may answer ``isnan`` from Parquet statistics, which leave NaN out."""
+    return f"CASE WHEN CAST({value} AS VARCHAR) NOT LIKE '%nan' THEN {value} END"
+
+
+def finite(value: str) -> str:
+    return f"NOT regexp_matches(CAST({value} AS VARCHAR), 'nan|inf')"
+
+
 def day_of_key(text: str) -> str:
     valid = f"regexp_full_match({text}, '[0-9]{{8}}') AND {text} >= '0001'"
     return f"CASE WHEN {valid} THEN CAST(try_strptime({text}, '%Y%m%d') AS DATE) END"

@@ -2,7 +2,15 @@
 
 from collections.abc import Sequence
 
-from monthcast.queries.common_sql import DATED_ESTIMATES, LOOSELY_PORTAL, all_feeds, newest_users, rollup, run_windows
+from monthcast.queries.common_sql import (
+    DATED_ESTIMATES,
+    LOOSELY_PORTAL,
+    all_feeds,
+    finite,
+    newest_users,
+    rollup,
+    run_windows,
+)
 from monthcast.queries.features_sql import (
     FEATURE_TABLE,
     FEATURE_TABLE_TWO_INPUT,
@@ -122,8 +130,8 @@ SCORE_CALLER_MODEL = f"""
 
 FIRST_WEEK_AVERAGE = f"""
     SELECT site_id, aniomes, max(fechafiltro) AS last_date,
-           CAST(count(*) FILTER (isfinite(estimate)) AS INTEGER) AS days_used,
-           TRY_CAST(trunc(avg(estimate) FILTER (isfinite(estimate))) AS BIGINT) AS estimate
+           CAST(count(*) FILTER ({finite("estimate")}) AS INTEGER) AS days_used,
+           TRY_CAST(trunc(avg(estimate) FILTER ({finite("estimate")})) AS BIGINT) AS estimate
     FROM (SELECT * FROM ({DATED_ESTIMATES}) QUALIFY {FIRST_SEVEN}) GROUP BY site_id, aniomes"""
 
 LATEST_MONTH_ROWS = f"SELECT site_id, fechafiltro, estimate FROM ({DATED_ESTIMATES}) QUALIFY {LATEST_MONTH}"

@@ -1,6 +1,6 @@
 """The results of ``inputs`` in DuckDB SQL."""
 
-from monthcast.queries.common_sql import LOOSELY_PORTAL, all_feeds, day_of_text, run_windows, summed
+from monthcast.queries.common_sql import LOOSELY_PORTAL, all_feeds, day_of_text, finite, run_windows, summed
 
 _MEASUREMENT = "site_id, view_id, fechafiltro, origen, users, sessions, pageviews"
 _FIELD = '("([^"]|"")*"|[^",]*)'
@@ -79,7 +79,7 @@ RUN_VALIDATION = f"""
 MEASUREMENTS_FROM_VISITS = f"""
     WITH visits AS (
         SELECT o_orderstatus AS series, o_orderpriority AS origen, CAST(o_orderdate AS DATE) AS day, o_custkey,
-               CASE WHEN isfinite(o_totalprice) THEN CAST(floor(o_totalprice / 1000) AS BIGINT) END AS pages
+               CASE WHEN {finite("o_totalprice")} THEN CAST(floor(o_totalprice / 1000) AS BIGINT) END AS pages
         FROM orders WHERE series IS NOT NULL AND origen IS NOT NULL AND day IS NOT NULL
     ), periods AS (
         SELECT 'daily' AS feed, series, origen, day AS since, day AS fechafiltro FROM visits

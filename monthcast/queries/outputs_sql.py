@@ -1,5 +1,6 @@
 """The results of ``outputs`` in DuckDB SQL."""
 
+from monthcast.queries.common_sql import without_nan
 from monthcast.queries.inputs_sql import EXPORT_FILE_LINES
 
 SINK_SCHEMA_CHECK = f"""
@@ -14,11 +15,11 @@ SINK_SCHEMA_CHECK = f"""
            coalesce(expected = actual, false) AS ok, bool_and(ok) OVER (PARTITION BY file_id) AS writable
     FROM positions"""
 
-SINK_UPSERT = """
+SINK_UPSERT = f"""
     WITH cleaned AS (
         SELECT change_id, site_id,
                replace(nullif(nullif(ukey, 'nan'), 'NaN'), '''', '') AS ukey,
-               CASE WHEN NOT isnan(estimate) THEN estimate END AS estimate,
+               {without_nan("estimate")} AS estimate,
                replace(nullif(nullif(fechacreacion, 'nan'), 'NaN'), '''', '') AS fechacreacion
         FROM estimate_changes
     )
@@ -28,11 +29,10 @@ SINK_UPSERT = """
 
 SINK_UPSERT_SQL = f"SELECT * FROM ({SINK_UPSERT}) WHERE ukey IS NOT NULL"
 
-SINK_APPEND = """
+SINK_APPEND = f"""
     SELECT * FROM estimate_daily
     UNION ALL
-    SELECT site_id, replace(ukey, '''', ''), CASE WHEN NOT isnan(estimate) THEN estimate END,
-           replace(fechacreacion, '''', '')
+    SELECT site_id, replace(ukey, '''', ''), {without_nan("estimate")}, replace(fechacreacion, '''', '')
     FROM estimate_changes"""
 
 SINK_TRUNCATE_RELOAD = "SELECT DISTINCT * FROM audience_monthly"

@@ -6,6 +6,7 @@ from monthcast.queries.common_sql import (
     PORTAL,
     all_feeds,
     difference,
+    finite,
     month_of,
     month_totals,
     ratio,
@@ -25,7 +26,7 @@ _EXPECTED_CHANGES = f"""
 DAILY_ESTIMATES_WITH_ACTUALS = f"""
     SELECT CAST(day(fechafiltro) AS INTEGER) AS day_of_month, estimate, month_users AS actual
     FROM ({DATED_ESTIMATES}) JOIN ({month_totals()}) USING (site_id, aniomes)
-    WHERE aniomes < 202404 AND isfinite(estimate)"""
+    WHERE aniomes < 202404 AND {finite("estimate")}"""
 
 ORIGIN_FILTER_AUDIT = f"""
     SELECT feed, site_id, count(*) AS raw_rows, count(*) FILTER (origen = 'Portal') AS kept_rows,

@@ -16,7 +16,7 @@ from monthcast.operators.comparisons import Lookup
 from monthcast.operators.keys import add_suffix
 from monthcast.operators.origins import keep_origins, resembles_origin
 from monthcast.operators.rollup import PARTIAL_SUFFIX, daily_totals, roll_up, roll_up_both
-from monthcast.operators.windows import add_running_totals, add_trailing
+from monthcast.operators.windows import add_trailing, running_totals
 from monthcast.plans.estimates import estimate_changes, estimate_levels
 from monthcast.plans.extract import extract
 from monthcast.plans.features import DIFFERENCE_ROWS, WINDOW_ROWS, WINDOWED_FIGURES
@@ -119,7 +119,7 @@ def days_to_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's users and sessions, with their running totals in the month."""
     metrics = ("users", "sessions")
-    return add_running_totals(daily_totals(_daily(spark, data_dir), metrics), metrics)
+    return add_trailing(daily_totals(_daily(spark, data_dir), metrics), running_totals(metrics))
 
 
 def lag_differences(spark: SparkSession, data_dir: str) -> DataFrame:

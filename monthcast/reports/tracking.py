@@ -9,14 +9,14 @@ from monthcast.operators.comparisons import Lookup
 from monthcast.operators.monthly import LABELS, LAGS, attach_months, last_month_totals, monthly_totals
 from monthcast.operators.rollup import daily_totals, pair_users
 from monthcast.operators.stacking import stack
-from monthcast.operators.windows import add_running_totals, add_trailing
+from monthcast.operators.windows import add_trailing, running_totals
 from monthcast.schemas import DATE, FEED, MONTH, SITE
 
 
 def track_month(daily: DataFrame, monthly: DataFrame) -> DataFrame:
     """Each day's figures and running totals, beside the last three months and their trend."""
     metrics = ("users", "sessions")
-    days = add_running_totals(attach_months(daily_totals(daily, metrics), monthly_totals(monthly)), metrics)
+    days = add_trailing(attach_months(daily_totals(daily, metrics), monthly_totals(monthly)), running_totals(metrics))
     own = [name for name in days.columns if name not in (*LAGS, *LABELS)]
     return days.select(*own, *LAGS).withColumns(comparisons.monthly_trend())
 

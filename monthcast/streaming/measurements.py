@@ -9,7 +9,7 @@ from monthcast.operators import comparisons
 from monthcast.operators.keys import greatest_per_key
 from monthcast.operators.monthly import last_month_totals
 from monthcast.operators.rollup import TALLY_SCHEMA, daily_totals, merge_tallies, pair_users, summarize_tallies, tally
-from monthcast.operators.windows import add_running_totals, add_trailing
+from monthcast.operators.windows import add_trailing, running_totals
 from monthcast.plans.features import window_statistics
 from monthcast.schemas import BY_SITE, DATE, LOADED_AT, MEASUREMENTS, METRICS, MONTH, ORIGIN, SECTIONS, SITE, VIEW
 from monthcast.sinks.parquet_table import BY_MONTH, BY_MONTH_OF_DATE, Batch, ParquetTable
@@ -89,7 +89,7 @@ class WindowFeatures(StreamJob):
         return self.table.read()
 
     def _features(self, days: DataFrame) -> DataFrame:
-        return add_trailing(add_running_totals(days, ["users"]), window_statistics(["users"]))
+        return add_trailing(days, running_totals(["users"]) | window_statistics(["users"]))
 
 
 class DailyAgainstPartial(StreamJob):
