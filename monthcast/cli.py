@@ -4,6 +4,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from monthcast.jobs.daily import catch_up, run_daily
 from monthcast.jobs.publish import EstimateTables
-from monthcast.jobs.training import TrainingData, train_and_save
+from monthcast.jobs.training import TrainingData, saved_options, train_and_save
 from monthcast.jobs.warehouse import Warehouse
 from monthcast.models.python_model import PythonModel
 from monthcast.models.scoring import Model
@@ -34,45 +35,47 @@ from monthcast.storage import Location
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A failure raises, so that schedulers see a non-zero exit status."""
-    options = _parser().parse_args(arguments)
+    args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("monthcast").setLevel(logging.INFO)
-    options.command(options)
+    args.command(args)
 
 
-def _daily(options: Namespace) -> None:
-    data = Dataset(build_session(), options.data)
-    run_daily(data.feeds(), _model(data.spark, options), _tables(data, options), _run(options), _features(options))
+def _daily(args: Namespace) -> None:
+    data = Dataset(build_session(), args.data)
+    model, options = _model(data.spark, args)
+    run_daily(data.feeds(), model, _tables(data, args), _run(args), options)
 
 
-def _daily_sql(options: Namespace) -> None:
-    spark, settings = build_session(), json.loads(options.warehouse.read_text())
+def _daily_sql(args: Namespace) -> None:
+    spark, settings = build_session(), json.loads(args.warehouse.read_text())
+    model, options = _model(spark, args)
     database = Database(spark, **settings.pop("database"))
-    Warehouse(database, **settings).run_daily(_model(spark, options), _run(options), _features(options))
+    Warehouse(database, **settings).run_daily(model, _run(args), options)
 
 
-def _from_csv(options: Namespace) -> None:
-    spark = build_session()
-    daily, monthly = (read_csv(spark, path, site_id=options.site_id) for path in (options.daily, options.monthly))
-    model = _model(spark, options)
-    estimates = estimate_levels(Feeds(daily=daily, monthly=monthly), model, options.scale, _features(options))
-    _deliver(estimates.combined, options)
+def _catch_up(args: Namespace) -> None:
+    data = Dataset(build_session(), args.data)
+    model, options = _model(data.spark, args)
+    journal = Location(data.spark, args.journal)
+    catch_up(data.feeds(), model, _tables(data, args), journal, _run(args), args.last_date, options)
 
 
-def _catch_up(options: Namespace) -> None:
-    data = Dataset(build_session(), options.data)
-    model, journal = _model(data.spark, options), Location(data.spark, options.journal)
-    catch_up(data.feeds(), model, _tables(data, options), journal, _run(options), options.last_date, _features(options))
+def _from_csv(args: Namespace) -> None:
+    spark = build_session()
+    model, options = _model(spark, args)
+    daily, monthly = (read_csv(spark, path, site_id=args.site_id) for path in (args.daily, args.monthly))
+    _deliver(estimate_levels(Feeds(daily=daily, monthly=monthly), model, args.scale, options).combined, args)
 
 
-def _train(options: Namespace) -> None:
-    data = Dataset(build_session(), options.data)
-    training = TrainingData.of(data.feeds(), _features(options))
-    train_and_save(training, "Y_DIFF", Location(data.spark, options.output), before_month=options.before_month)
+def _train(args: Namespace) -> None:
+    data = Dataset(build_session(), args.data)
+    training = TrainingData.of(data.feeds(), _feature_options(args))
+    train_and_save(training, "Y_DIFF", Location(data.spark, args.output), before_month=args.before_month)
 
 
-def _query(options: Namespace) -> None:
-    _deliver(all_queries()[options.name](build_session(), options.data), options)
+def _query(args: Namespace) -> None:
+    _deliver(all_queries()[args.name](build_session(), args.data), args)
 
 
 def _list(_: Namespace) -> None:
@@ -80,32 +83,34 @@ def _list(_: Namespace) -> None:
         print(f"{name}: {query.__doc__}")
 
 
-def _deliver(result: DataFrame, options: Namespace) -> None:
-    if options.output:
-        result.write.parquet(options.output)
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
     else:
         result.show()
 
 
-def _run(options: Namespace) -> Run:
-    return Run(options.run_time or datetime.now(), options.lag_days, options.origin, options.history_start)
+def _run(args: Namespace) -> Run:
+    return Run(args.run_time or datetime.now(), args.lag_days, args.origin, args.history_start)
 
 
-def _features(options: Namespace) -> FeatureOptions:
-    return FeatureOptions(origins=(options.origin,), lookup=options.lookup, keep_infinity=options.keep_infinity)
+def _feature_options(args: Namespace) -> FeatureOptions:
+    return FeatureOptions(origins=(args.origin,), lookup=args.lookup, keep_infinity=args.keep_infinity)
 
 
-def _model(spark: SparkSession, options: Namespace) -> Model:
-    if options.trees:
-        path, name = options.trees
-        return TreeModel.load(spark.read.schema(TABLES["model_nodes"]).parquet(path), name)
-    if options.trained:
-        return TrainedModel.load(Location(spark, options.trained))
-    return PythonModel.load(Location(spark, options.pickled))
+def _model(spark: SparkSession, args: Namespace) -> tuple[Model, FeatureOptions]:
+    """The chosen model, and how to build its features. A trained model knows that itself, apart from the origin."""
+    if args.trained:
+        location = Location(spark, args.trained)
+        return TrainedModel.load(location), replace(saved_options(location), origins=(args.origin,))
+    if args.trees:
+        path, name = args.trees
+        return TreeModel.load(spark.read.schema(TABLES["model_nodes"]).parquet(path), name), _feature_options(args)
+    return PythonModel.load(Location(spark, args.pickled)), _feature_options(args)
 
 
-def _tables(data: Dataset, options: Namespace) -> EstimateTables:
-    return EstimateTables.in_folder(Location(data.spark, options.output), TableCatalog(data.table("table_catalog")))
+def _tables(data: Dataset, args: Namespace) -> EstimateTables:
+    return EstimateTables.in_folder(Location(data.spark, args.output), TableCatalog(data.table("table_catalog")))
 
 
 def _parser() -> ArgumentParser:

@@ -5,7 +5,9 @@ from types import SimpleNamespace
 
 from monthcast.cli import main
 from monthcast.jobs.publish import EstimateTables
+from monthcast.jobs.training import saved_options
 from monthcast.jobs.warehouse import Warehouse
+from monthcast.operators.comparisons import Lookup
 from monthcast.queries import features_sql, steps_sql
 from monthcast.schemas import ESTIMATE_KEY
 from monthcast.sources.embedded import embedded_database
@@ -32,11 +34,11 @@ def test_daily_run_takes_its_database_from_a_file(spark, data, data_dir, tmp_pat
 
 
 def test_a_trained_model_serves_a_catch_up(data_dir, folder):
-    shared = ["--data", data_dir, "--lookup", "partial"]
     model, journal = (folder / "model").path, (folder / "journal").path
-    main(["train", *shared, "--before-month", "202403", "--output", model])
+    main(["train", "--data", data_dir, "--lookup", "partial", "--before-month", "202403", "--output", model])
+    assert saved_options(folder / "model").lookup is Lookup.PARTIAL
     runs = ["--run-time", "2024-03-10 07:30", "--last-date", "2024-03-11", "--journal", journal]
-    main(["catch-up", *shared, *runs, "--trained", model, "--output", folder.path])
+    main(["catch-up", "--data", data_dir, *runs, "--trained", model, "--output", folder.path])
     assert tuples(EstimateTables.in_folder(folder).read(), "fechacreacion")[-1] == ("2024-03-11 07:30:00",)
 
 
