@@ -101,6 +101,13 @@ def build_training_table(feeds: Feeds, options: FeatureOptions = DEFAULT_OPTIONS
     return derive_features(build_timeline(feeds, options), [*features_of(feeds), *LABELS], options)
 
 
+def build_window_features(rows: DataFrame, options: FeatureOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """The figures of a single feed with their 28 window features, on every day that the feed has."""
+    # Left to the window, this shuffle would also carry the statistics' working columns.
+    days = roll_up(rows, options.keys, options.origins).repartition(*options.keys, MONTH)
+    return add_trailing(days, window_statistics(keep_infinity=options.keep_infinity), options.keys)
+
+
 def build_timeline(feeds: Feeds, options: FeatureOptions = DEFAULT_OPTIONS) -> DataFrame:
     """One narrow row per series and day, with everything that features need from outside the day's own month.
 

@@ -11,9 +11,8 @@ from monthcast.operators import monthly
 from monthcast.operators.comparisons import Lookup, daily_against_partial
 from monthcast.operators.keys import add_suffix
 from monthcast.operators.rollup import PARTIAL_SUFFIX, roll_up, roll_up_both
-from monthcast.operators.windows import add_trailing
 from monthcast.plans.extract import extract
-from monthcast.plans.features import build_features, build_training_table, window_statistics
+from monthcast.plans.features import FeatureOptions, build_features, build_training_table, build_window_features
 from monthcast.queries.common import OPEN_MONTH, TODAYS_RUN, table, three_feeds, two_feeds
 from monthcast.reporting import report_figures
 from monthcast.reports import tracking
@@ -71,14 +70,13 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 28 window features, with every section of a site as a series of its own."""
-    keys = (SITE, ORIGIN)
-    days = roll_up(table(spark, data_dir, "audience_daily"), keys, SECTIONS).drop("origens")
-    return add_trailing(days, window_statistics(), keys)
+    per_section = FeatureOptions(keys=(SITE, ORIGIN), origins=SECTIONS)
+    return build_window_features(table(spark, data_dir, "audience_daily"), per_section).drop("origens")
 
 
 def window_features_partial(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month-to-date figures and their window features, on every day with a snapshot."""
-    days = add_trailing(roll_up(table(spark, data_dir, "audience_partial")), window_statistics())
+    days = build_window_features(table(spark, data_dir, "audience_partial"))
     return add_suffix(days, PARTIAL_SUFFIX, keep=(SITE, MONTH, DATE))
 
 
