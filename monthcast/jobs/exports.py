@@ -17,10 +17,9 @@ from monthcast.storage import materialize
 
 
 @dataclass(frozen=True)
-class ExportEstimates:
+class ExportEstimates(Estimates):
     """The estimates, and for each failed site its bad files with the reasons."""
 
-    estimates: Estimates
     failures: DataFrame
 
 
@@ -52,4 +51,4 @@ def estimate_from_exports(
     feeds = Feeds(daily=good_lines(parsed, "daily"), monthly=good_lines(parsed, "monthly"))
     estimates = estimate_levels(feeds, model, scale)
     # Failed sites go after the rollup: a join by site on raw lines would give one task all of a large site.
-    return ExportEstimates(Estimates(estimates.days.join(failures, SITE, "left_anti"), estimates.keys), failures)
+    return ExportEstimates(estimates.days.join(failures, SITE, "left_anti"), estimates.keys, failures)

@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from monthcast.jobs.month_end import estimate_month_end
 from monthcast.models.python_model import PythonModel
 from monthcast.models.scoring import MissingFeatureError
 from monthcast.operators.comparisons import Lookup
-from monthcast.plans.estimates import estimate_changes, estimate_levels, series_without_anchor
+from monthcast.plans.estimates import estimate_changes, estimate_levels
 from monthcast.plans.features import (
     THREE_INPUT_FEATURES,
     TWO_INPUT_FEATURES,
@@ -146,8 +147,11 @@ def test_predicted_levels_are_scaled(feeds, linear):
     ]
 
 
-def test_series_without_an_anchor_are_named(spark, feeds):
-    assert tuples(series_without_anchor(feeds, small_table(spark, "site_id bigint, anchor bigint", [(2, 5)]))) == [(1,)]
+@pytest.mark.parametrize("anchor", [(2, 5), (1, None)])
+def test_sites_without_an_anchor_are_named_instead_of_estimated(spark, feeds, linear, anchor):
+    anchors = small_table(spark, "site_id bigint, anchor bigint", [anchor])
+    estimates = estimate_month_end(**feeds.by_name(), model=linear, anchors=anchors)
+    assert (tuples(estimates.without_anchor), tuples(estimates.combined)) == ([(1,)], [])
 
 
 @pytest.mark.parametrize("feature", ["bounce_rate", "USERS_D2", "users_diff", "Y"])

@@ -181,7 +181,7 @@ def test_one_bad_line_fails_its_site_and_no_other(spark):
         monthly=files((12, 2, "2023-12-31,Portal,lots,1,1")),
         model=tree_model(("users", 10, True, 1, 7)),
     )
-    assert tuples(outcome.estimates.combined) == [(1, "day", "20240102", 3.5), (1, "month", "202401", 3.0)]
+    assert tuples(outcome.combined) == [(1, "day", "20240102", 3.5), (1, "month", "202401", 3.0)]
     assert tuples(outcome.failures) == [(2, 12, "metric", 1, 2)]
 
 

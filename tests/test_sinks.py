@@ -11,6 +11,7 @@ from monthcast.operators.keys import RepeatedKeyError
 from monthcast.schemas import TABLES
 from monthcast.sinks.checks import SchemaMismatchError, TableCatalog
 from monthcast.sinks.parquet_table import Batch, ParquetTable
+from monthcast.sinks.renamed import RenamedTable
 from monthcast.sinks.sql_table import SqlTable
 from monthcast.sources.database import Database
 from monthcast.sources.embedded import embedded_database
@@ -133,6 +134,14 @@ def test_a_missing_table_takes_no_rows(spark, sql, folder):
         ParquetTable(folder / "absent")
 
 
+def test_a_table_of_one_site_takes_no_rows_of_another(parquet):
+    table = RenamedTable(parquet, {"ukey": "name"}, site_id=1)
+    assert table.read().columns == ["site_id", "ukey", "amount", "note"]
+    with pytest.raises(PySparkException, match="only site 1"):
+        table.upsert(table.read().withColumn("site_id", F.length("ukey")), ["site_id", "ukey"])
+    assert tuples(parquet.read()) == STORED
+
+
 def test_the_catalog_has_to_agree_too(spark, parquet):
     entries = small_table(spark, TABLES["table_catalog"], [("amounts", ["name", "note", "amount"])])
     with pytest.raises(SchemaMismatchError):
