@@ -20,27 +20,12 @@ def replay_mornings(daily: DataFrame, monthly: DataFrame, run_hour: int = 6) ->
     windows over a site's events give the state on every day.
     """
     rows = usable_rows(Feeds(daily=daily, monthly=monthly.where(F.col(DATE) >= HISTORY_START)).stacked())
-    seen_on = f"greatest({DATE}, date({LOADED_AT} - INTERVAL '{run_hour}:00:00.000001' HOUR TO SECOND)) AS seen_on"
-    arrivals = rows.groupBy(SITE, FEED, DATE, F.expr(seen_on)).agg(total("users").alias("users")).repartition(SITE)
-
-    as_it_arrives = Window.partitionBy(SITE, FEED, DATE).orderBy("seen_on")
-    arrivals = arrivals.withColumns(
-        {"is_first": F.row_number().over(as_it_arrives) == 1, "users_so_far": F.sum("users").over(as_it_arrives)}
-    )
-    # Every arrival is looked at twice: on the day that it measures, and on the day that it is first seen.
-    events = arrivals.selectExpr("*", f"stack(2, false, {DATE}, true, seen_on) AS (is_seen, day)")
-    seen_in_month = f"{FEED} = 'daily' AND is_seen AND day <= last_day({DATE})"
-    days = events.groupBy(SITE, "day").agg(
-        F.expr(f"sum(users) FILTER (WHERE {FEED} = 'daily' AND NOT is_seen) AS users"),
-        F.expr(f"sum(if({seen_in_month}, users, 0)) AS seen_users"),
-        F.expr(f"count_if({seen_in_month} AND is_first) AS seen_days"),
-        F.expr(f"max({DATE}) FILTER (WHERE {FEED} = 'monthly' AND is_seen) AS anchor_date"),
-        F.expr(f"max_by(users_so_far, {DATE}) FILTER (WHERE {FEED} = 'monthly' AND is_seen) AS anchor_users"),
-    )
+    days = _changes_per_day(_arrivals(rows, run_hour))
 
     history = Window.partitionBy(SITE).orderBy(MONTH, DATE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The newest monthly date seen so far, as it stood after its latest arrival.
     newest_anchor = F.max(F.struct("anchor_date", DATE, "anchor_users")).over(history)
-    states = days.withColumns({DATE: F.col("day"), MONTH: month_key("day")}).select(
+    states = days.withColumn(MONTH, month_key(DATE)).select(
         SITE,
         DATE,
         "users",
@@ -80,3 +65,30 @@ def find_stale_estimates(estimate_monthly: DataFrame, daily: DataFrame) -> DataF
         F.sum("users").alias("late_users"),
         F.max(LOADED_AT).alias(f"last_{LOADED_AT}"),
     )
+
+
+def _arrivals(rows: DataFrame, run_hour: int) -> DataFrame:
+    """Users per site, feed, date and ``seen_on``: the first day whose next morning's run has them in its window."""
+    # A row that is loaded at the very time of a run still counts for it, hence the extra microsecond.
+    loaded_for = f"date({LOADED_AT} - INTERVAL '{run_hour}:00:00.000001' HOUR TO SECOND)"
+    seen_on = F.expr(f"greatest({DATE}, {loaded_for}) AS seen_on")
+    arrivals = rows.groupBy(SITE, FEED, DATE, seen_on).agg(total("users").alias("users")).repartition(SITE)
+    in_order = Window.partitionBy(SITE, FEED, DATE).orderBy("seen_on")
+    return arrivals.withColumns(
+        {"is_first": F.row_number().over(in_order) == 1, "users_so_far": F.sum("users").over(in_order)}
+    )
+
+
+def _changes_per_day(arrivals: DataFrame) -> DataFrame:
+    """Per site and day: its final users, and the users, days and anchor that became visible on it."""
+    # Every arrival is looked at twice: on the day that it measures, and on the day that it is first seen.
+    events = arrivals.selectExpr("*", f"stack(2, false, {DATE}, true, seen_on) AS (is_seen, day)")
+    seen_in_month = f"{FEED} = 'daily' AND is_seen AND day <= last_day({DATE})"
+    days = events.groupBy(SITE, "day").agg(
+        F.expr(f"sum(users) FILTER (WHERE {FEED} = 'daily' AND NOT is_seen) AS users"),
+        F.expr(f"sum(if({seen_in_month}, users, 0)) AS seen_users"),
+        F.expr(f"count_if({seen_in_month} AND is_first) AS seen_days"),
+        F.expr(f"max({DATE}) FILTER (WHERE {FEED} = 'monthly' AND is_seen) AS anchor_date"),
+        F.expr(f"max_by(users_so_far, {DATE}) FILTER (WHERE {FEED} = 'monthly' AND is_seen) AS anchor_users"),
+    )
+    return days.withColumnRenamed("day", DATE)
