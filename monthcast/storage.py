@@ -46,12 +46,15 @@ class Location:
         return json.loads(self.read_bytes())
 
     def create_json(self, content: Any) -> None:
+        self.create(json.dumps(content).encode())
+
+    def create(self, content: bytes) -> None:
         """Create the file through a rename, so that readers find all of it or nothing. Never overwrites."""
         system, path = self._resolve()
         draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):
