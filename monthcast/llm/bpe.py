@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthcast.llm.merges import Merger
-from monthcast.llm.tokenizer import BatchTokenizer, TokenizerFile
+from monthcast.llm.tokenizer import BatchTokenizer, EncodeWords, TokenizerFile, WordCache
 from monthcast.llm.transducer import Transducer, compile_transducer
 from monthcast.llm.workers import batch_function, map_batches, shared_file
 
@@ -39,7 +39,7 @@ class LexiconCodec:
             lambda batch: tokenizer.load().spaced_words(batch.column(0))[0].value_counts().flatten(),
             "word string, count long",
         )
-        merge = batch_function(spark, lambda listed: _merger(tokenizer.load()).encode(listed), "array<int>")
+        merge = batch_function(spark, lambda listed: _merger(tokenizer.load())(listed), "array<int>")
         frequent = (
             counts.where(F.octet_length("word") <= _LONGEST_LISTED_BYTES)
             .groupBy("word")
@@ -71,11 +71,11 @@ class LexiconCodec:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         found, listed = Transducer(np.load(SparkFiles.get(self.lexicon_file), mmap_mode="r")).look_up(words)
-        merged = _merger(self.tokenizer.load()).encode(words.filter(~found))
+        merged = _merger(self.tokenizer.load())(words.filter(~found))
         slots = np.where(found, np.cumsum(found), len(listed) + np.cumsum(~found)) - 1
         return pa.concat_arrays([listed, merged]).take(slots)
 
 
 @lru_cache(maxsize=1)
-def _merger(tokenizer: BatchTokenizer) -> Merger:
-    return Merger(tokenizer)
+def _merger(tokenizer: BatchTokenizer) -> EncodeWords:
+    return WordCache(Merger(tokenizer).encode)

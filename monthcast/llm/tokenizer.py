@@ -8,7 +8,6 @@ import json
 import os
 from collections.abc import Callable
 from functools import cached_property, lru_cache
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -17,10 +16,19 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, decoders
 
-from monthcast.llm.ragged import join_lists, list_offsets, pack_bytes, pack_lists, unpack_bytes, unpack_lists
+from monthcast.llm.ragged import (
+    join_lists,
+    list_offsets,
+    offsets_of,
+    pack_bytes,
+    pack_lists,
+    unpack_bytes,
+    unpack_lists,
+)
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 IDS = pa.list_(pa.int32())
+EncodeWords = Callable[[pa.Array], pa.ListArray]
 
 # The bytes that byte-level vocabularies write as themselves. The others become U+0100 and up, in order.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -28,8 +36,7 @@ _STAND_INS = dict(enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)), 0x100))
 # The bytes with which a Unicode white-space character can start in UTF-8.
 _WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _PROBE = "It's  4 o'clock,\n in the café: one of the 12 !? \t words "
-_CACHE_BYTES = 16 << 20
-_WORDS_PER_CALL = 2048
+_WORDS_PER_STRING = 64
 
 
 class TokenizerFile:
@@ -56,11 +63,14 @@ class BatchTokenizer:
         self.library = Tokenizer.from_str(content)
         self.library.no_truncation()
         self.library.no_padding()
+        self.library.post_processor = None
         self.added = {token.content: number for number, token in self.library.get_added_tokens_decoder().items()}
         self._starts_word = np.ones(256, bool)
         self._starts_word[[*_WHITE_SPACE_LEADS, *(token.encode()[0] for token in self.added)]] = False
-        self._forget()
-        if self.encode(pa.array([_PROBE]))[0].as_py() != self.library.encode(_PROBE, add_special_tokens=False).ids:
+        self._encode_cached = WordCache(self._encode_by_library)
+        words, _ = self.spaced_words(pa.array([_PROBE]))
+        apart = [number for word in words.to_pylist() for number in self.library.encode(word).ids]
+        if apart != self.library.encode(_PROBE).ids:
             raise ValueError("This tokenizer does not encode words independently of each other")
 
     def model(self) -> dict:
@@ -70,14 +80,12 @@ class BatchTokenizer:
     def spaced_words(self, texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
         """The spaced words of all texts, which put together give the texts again, and each text's offset in them."""
         data, offsets = unpack_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = self._starts_word[data[spaces + 1]]
+        is_cut = self._is_cut(data, offsets)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return pack_bytes(data, cuts, pa.string()), np.searchsorted(cuts, offsets)
 
-    def encode(self, texts: pa.Array, encode_words: Callable[[pa.Array], pa.ListArray] | None = None) -> pa.ListArray:
+    def encode(self, texts: pa.Array, encode_words: EncodeWords | None = None) -> pa.ListArray:
         """The ids of each text. ``encode_words`` may take the library's place for the distinct spaced words."""
         words, offsets = self.spaced_words(texts)
         words = words.dictionary_encode()
@@ -109,26 +117,50 @@ class BatchTokenizer:
         pieces = [token if token in self.added else token.translate(_STAND_INS).encode("latin-1") for token in tokens]
         return pa.array(pieces, pa.binary()), b""
 
-    def _encode_cached(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            self._forget()
-        slots = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        missing = np.flatnonzero(slots < 0)
-        slots[missing] = len(self._words) + np.arange(len(missing))
-        new = words.take(missing)
-        encoded = (
-            pa.array([each.ids for each in self.library.encode_batch_fast(some, add_special_tokens=False)], IDS)
-            for some in batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-        )
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
-        return self._ids.take(slots)
+    def _encode_by_library(self, words: pa.Array) -> pa.ListArray:
+        """Words are strung together, which halves the library's work, and parted again by their tokens' offsets."""
+        data, offsets = unpack_bytes(words)
+        opens_string = ~self._is_cut(data, offsets)[offsets]
+        opens_string[::_WORDS_PER_STRING] = opens_string[-1] = True
+        ids, positions, before = [], [], 0
+        for string in pack_bytes(data, offsets[opens_string], pa.string()).to_pylist():
+            encoding = self.library.encode(string, add_special_tokens=False)
+            ids += encoding.ids
+            positions += [before + start for start, _ in encoding.offsets]
+            before += len(string)
+        word_starts = offsets_of(pc.utf8_length(words).to_numpy())
+        return pack_lists(pa.array(ids, pa.int32()), np.searchsorted(positions, word_starts))
+
+    def _is_cut(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each byte, whether it is a space before a word of the same text."""
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[spaces] = self._starts_word[data[spaces + 1]]
+        is_cut[offsets - 1] = False
+        return is_cut
+
+
+class WordCache:
+    """Remembers the ids of words across batches. When full it keeps its older half, where the frequent words are."""
 
-    def _forget(self) -> None:
+    def __init__(self, encode_words: EncodeWords, most_bytes: int = 40 << 20):
+        self._encode_words, self._most_bytes = encode_words, most_bytes
         self._words, self._ids = pa.array([], pa.string()), pa.array([], IDS)
 
+    def __call__(self, distinct_words: pa.Array) -> pa.ListArray:
+        if self._words.nbytes + self._ids.nbytes > self._most_bytes:
+            self._words, self._ids = (each[: len(each) // 2] for each in (self._words, self._ids))
+        # Hashing the batch, and not the larger cache, keeps the hash table small.
+        asked_as = pc.index_in(self._words, distinct_words).fill_null(-1).to_numpy()
+        known, slots = np.flatnonzero(asked_as >= 0), np.full(len(distinct_words), -1)
+        slots[asked_as[known]] = known
+        new = distinct_words.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(new))
+        ids = self._encode_words(new)
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, ids])
+        return self._ids.take(slots)
+
 
 @lru_cache(maxsize=1)
 def _load(content: str) -> BatchTokenizer:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return BatchTokenizer(content)

@@ -11,7 +11,7 @@ from pyspark import SparkFiles
 from monthcast.llm.bpe import LexiconCodec
 from monthcast.llm.merges import Merger
 from monthcast.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
-from monthcast.llm.tokenizer import IDS, BatchTokenizer
+from monthcast.llm.tokenizer import IDS, BatchTokenizer, WordCache
 from monthcast.llm.transducer import Transducer, compile_transducer
 from tests.llm.corpora import documents, prose, with_odd_rows
 
@@ -56,6 +56,13 @@ def test_any_ids_decode_as_in_the_library(files, libraries, name):
     assert files[name].load().decode(pa.array([*ids, None, [None]], IDS)).to_pylist() == [*expected, "", ""]
 
 
+@given(st.lists(st.lists(st.text("ab", max_size=4), unique=True)))
+def test_a_cache_that_overflows_still_gives_every_word_its_ids(batches):
+    cache = WordCache(lambda words: pa.array([list(word.encode()) for word in words.to_pylist()], IDS), most_bytes=60)
+    for words in batches:
+        assert cache(pa.array(words, pa.string())).to_pylist() == [list(word.encode()) for word in words]
+
+
 def test_a_tokenizer_that_looks_across_words_is_refused(libraries):
     content = libraries[BYTE_TOKENIZER].to_str()
     stripping = '"normalizer":{"type":"Strip","strip_left":true,"strip_right":true}'
