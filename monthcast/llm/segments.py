@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from monthcast.llm.keys import SALT, text_hash, with_salt
+from monthcast.llm.keys import text_hash
 from monthcast.llm.ragged import offsets_of, owners, places
 from monthcast.llm.words import utf8_texts
 from monthcast.llm.workers import map_batches
 from monthcast.sources.small import small_table
 from monthcast.storage import materialize
 
-_SCHEMA = "doc_id long, text_hash long, start int, length int, anchor long, digest long"
+_SCHEMA = "doc_id long, text_hash long, start int, length int, anchor long, digest long, stands_for long"
 # Any odd number can be the base of a polynomial hash modulo 2**64. This is 2**64 over the golden ratio.
 _BASE = 0x9E3779B97F4A7C15
 # Bounds a broadcast to 8 MB. Less crowded anchors than these stay whole, with the same result.
@@ -50,10 +50,12 @@ def shared_segments(documents: DataFrame, window: int, crowd: int) -> DataFrame:
 
 
 def _shared(segments: DataFrame) -> DataFrame:
-    salted = with_salt(materialize(segments, "segments"), "doc_id", "text_hash", "start")
-    cells = salted.groupBy("anchor", SALT).count()
-    repeated = cells.withColumn("count", F.sum("count").over(Window.partitionBy("anchor"))).where(F.col("count") > 1)
-    return materialize(salted.join(repeated, ["anchor", SALT], "left_semi").drop(SALT), "shared-segments")
+    """Only a batch's first segment of an anchor is shuffled, so a frequent anchor costs one row per batch."""
+    stored = materialize(segments, "segments")
+    firsts, followers = stored.where(F.col("stands_for") > 0), stored.where(F.col("stands_for") == 0)
+    counted = firsts.withColumn("stands_for", F.sum("stands_for").over(Window.partitionBy("anchor")))
+    shared = counted.where(F.col("stands_for") > 1).unionByName(followers)
+    return materialize(shared.drop("stands_for"), "shared-segments")
 
 
 class _RunHashes:
@@ -117,4 +119,7 @@ class _Windows:
     def _rows(self, starts: np.ndarray, lengths: np.ndarray, anchors: np.ndarray) -> list:
         text = np.searchsorted(self.first_words, starts, side="right") - 1
         keys = (self.batch[name].take(text) for name in ("doc_id", "text_hash"))
-        return [*keys, starts - self.first_words[text], lengths, anchors, self.hashes.at(starts, lengths)]
+        _, firsts, counts = np.unique(anchors, return_index=True, return_counts=True)
+        stands_for = np.zeros(len(anchors), np.int64)
+        stands_for[firsts] = counts
+        return [*keys, starts - self.first_words[text], lengths, anchors, self.hashes.at(starts, lengths), stands_for]
