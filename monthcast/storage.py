@@ -25,6 +25,11 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    def qualified(self) -> "Location":
+        """The same place with its file system spelled out, for readers that would take a bare path as local."""
+        system, path = self._resolve()
+        return Location(self.spark, system.makeQualified(path).toString())
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
