@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from monthcast.llm.merges import Merger
 from monthcast.llm.tokenizer import BatchTokenizer, EncodeWords, TokenizerFile, WordCache
 from monthcast.llm.transducer import Transducer, compile_transducer
-from monthcast.llm.workers import batch_function, map_batches, shared_file
+from monthcast.llm.workers import batch_function, map_batches
+from monthcast.shipping import shared_file
 
 _LONGEST_LISTED_BYTES = 64
 

@@ -1,27 +1,18 @@
 """Running functions of Arrow batches on the executors."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from importlib import resources
-from importlib.resources.abc import Traversable
-from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from monthcast.storage import Location, work_folder
+from monthcast.shipping import ship_library
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 
-_PACKAGE = "monthcast"
-_equipped: WeakSet[SparkContext] = WeakSet()
-
 
 def prepare(spark: SparkSession) -> None:
     """Send the library to the executors once, and limit Arrow batches by bytes unless the session does so itself.
@@ -30,20 +21,7 @@ def prepare(spark: SparkSession) -> None:
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-    if spark.sparkContext not in _equipped:
-        archive = io.BytesIO()
-        with zipfile.ZipFile(archive, "w") as files:
-            for name, source in _sources(resources.files(_PACKAGE), _PACKAGE):
-                files.writestr(name, source)
-        spark.sparkContext.addPyFile(shared_file(spark, "library", "zip", archive.getvalue()).path)
-        _equipped.add(spark.sparkContext)
-
-
-def shared_file(spark: SparkSession, purpose: str, extension: str, content: bytes) -> Location:
-    """A new file in the shared folder. Its name is unique, as Spark asks of the files that it hands to executors."""
-    file = Location(spark, f"{work_folder(spark, purpose).path}.{extension}")
-    file.create(content)
-    return file
+    ship_library(spark)
 
 
 def batch_function(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
@@ -64,11 +42,3 @@ def map_partitions(
 def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:
     """Turn each batch into columns of any length, in the order of ``schema``."""
     return map_partitions(rows, lambda batches: map(function, batches), schema)
-
-
-def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry.read_bytes()
