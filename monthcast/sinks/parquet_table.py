@@ -3,11 +3,17 @@
 Spark cannot merge into plain Parquet, and overwriting a folder that the same plan reads destroys it. So every write
 goes to new folders, and then a small commit file names the folders that now make up the table. A job that stops
 before that leaves the old table; readers never see a mix. A table has one writer at a time.
+
+An upsert commits only its own rows, as a *patch* that hides older rows with the same keys. Patches are folded into
+their partitions at once after a single upsert, but only now and then for a stream, whose batches so cost what they
+change.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -23,6 +29,7 @@ BY_MONTH = "aniomes"
 BY_MONTH_OF_DATE = "year(fechafiltro) * 100 + month(fechafiltro)"
 
 _PARTITION = "table_partition"
+_PATCHES_PER_FOLD = 16
 
 # For each partition, the folders that hold its rows.
 Folders = dict[str, list[str]]
@@ -43,6 +50,8 @@ class _Commit:
     folders: Folders = field(default_factory=dict)
     last_written: Folders = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    patches: list[Folders] = field(default_factory=list)
+    patch_keys: list[str] = field(default_factory=list)
 
 
 class ParquetTable:
@@ -88,12 +97,13 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the returned rows."""
-        return self._scan(self._current().folders)
+        commit = self._current()
+        return self._patched(commit, commit.folders)
 
     def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows whose keys occur in ``wanted``, read only from the partitions that can hold them."""
         partitions = [str(partition) for (partition,) in self._partitions_of(wanted, keys).collect()]
-        stored = self._scan(_chosen(self._current().folders, partitions))
+        stored = self._patched(self._current(), partitions)
         return stored.join(wanted.select(*keys), list(keys), "left_semi").select(*stored.columns)
 
     def last_written(self) -> DataFrame:
@@ -115,8 +125,10 @@ class ParquetTable:
     def append(self, rows: DataFrame, *, batch: Batch | None = None) -> None:
         self.check(rows)
         if not self.has(batch):
-            base = self._current()
-            self._commit(base, base.folders, self._write(rows), batch)
+            self._fold()
+            base, written = self._current(), self._write(rows)
+            grown = {partition: base.folders.get(partition, []) + new for partition, new in written.items()}
+            self._commit(base, batch, folders=base.folders | grown, last_written=written)
 
     def upsert(
         self,
@@ -135,35 +147,32 @@ class ParquetTable:
         self._partitions_of(rows, keys)
         if self.has(batch):
             return
+        if self._current().patch_keys != list(keys):
+            self._fold()
         base = self._current()
         # Writing the rows first computes them just once, and shows which partitions they touch.
         written = self._write(rows)
-        touched = _chosen(base.folders, written)
-        kept = _chosen(base.folders, base.folders.keys() - touched.keys())
-        if touched:
-            stored, incoming = self._scan(touched), self._scan(written)
-            incoming_keys = incoming.select(*keys)
-            if combine:
-                matched = stored.join(incoming_keys, list(keys), "left_semi")
-                written = self._write(combine(incoming.unionByName(matched)))
-            kept |= self._write(stored.join(incoming_keys, list(keys), "left_anti"))
-        self._commit(base, kept, written, batch)
+        if combine and _chosen(base.folders, written):
+            incoming = self._scan(written)
+            matched = self._patched(base, written).join(incoming.select(*keys), list(keys), "left_semi")
+            written = self._write(combine(incoming.unionByName(matched)))
+        patches = [patch for patch in (*base.patches, _chosen(written, base.folders)) if patch]
+        folders = written | base.folders
+        self._commit(base, batch, folders=folders, last_written=written, patches=patches, patch_keys=list(keys))
+        if batch is None or len(patches) >= _PATCHES_PER_FOLD:
+            self._fold()
 
     def truncate(self) -> None:
-        self._commit(self._current(), {}, {})
+        self._commit(self._current(), folders={}, last_written={}, patches=[])
 
     def compact(self) -> None:
-        """Gather the small files that many appends leave. The rows, and what ``last_written`` gives, stay the same."""
-        base = self._current()
-        older = {
-            partition: [folder for folder in folders if folder not in base.last_written.get(partition, ())]
-            for partition, folders in base.folders.items()
-        }
-        self._commit(base, self._write(self._scan(older)), base.last_written)
+        """Gather the small files of appends and patches. The rows, and what ``last_written`` gives, stay the same."""
+        self._fold(partition for partition, folders in self._current().folders.items() if len(folders) > 1)
 
     def obsolete_folders(self) -> list[str]:
         """Folders of replaced rows and of unfinished writes. They may be deleted once no job uses the table."""
-        live = {folder for folders in self._current().folders.values() for folder in folders}
+        commit = self._current()
+        live = set(chain.from_iterable(map(_paths, [commit.folders, commit.last_written, *commit.patches])))
         data = self.location / "data"
         found = (folder for write in data.children() for (folder,) in self._list(write).values())
         return sorted((self.location / folder).path for folder in found if folder not in live)
@@ -173,10 +182,28 @@ class ParquetTable:
             self._known = _Commit(**newer.read_json())
         return self._known
 
-    def _commit(self, base: _Commit, kept: Folders, written: Folders, batch: Batch | None = None) -> None:
+    def _fold(self, others: Iterable[str] = ()) -> None:
+        """Rewrite the partitions that have patches, and ``others``, as one folder each."""
+        base = self._current()
+        if partitions := set(chain(others, *base.patches)):
+            untouched = _chosen(base.folders, base.folders.keys() - partitions)
+            self._commit(base, folders=untouched | self._write(self._patched(base, partitions)), patches=[])
+
+    def _patched(self, commit: _Commit, partitions: Collection[str]) -> DataFrame:
+        """The rows of some partitions: for each key, those of the newest layer that has it."""
+        stored = self._scan(_chosen(commit.folders, partitions))
+        patches = filter(None, (_chosen(patch, partitions) for patch in commit.patches))
+        layers = [self._scan(patch).withColumn("_layer", F.lit(number)) for number, patch in enumerate(patches)]
+        if not layers:
+            return stored
+        changes, keys = reduce(DataFrame.union, layers), commit.patch_keys
+        newest = changes.groupBy(*keys).agg(F.max("_layer").alias("_newest"))
+        current = changes.join(newest, keys, "left").where("_newest IS NULL OR _layer = _newest")
+        return stored.join(newest, keys, "left_anti").select(*stored.columns).union(current.select(*stored.columns))
+
+    def _commit(self, base: _Commit, batch: Batch | None = None, **changes) -> None:
         batches = base.batches | ({batch.writer: batch.number} if batch else {})
-        folders = {partition: kept.get(partition, []) + written.get(partition, []) for partition in kept | written}
-        commit = replace(base, version=base.version + 1, folders=folders, last_written=written, batches=batches)
+        commit = replace(base, version=base.version + 1, batches=batches, **changes)
         _commit_file(self.location, commit.version).create_json(asdict(commit))
         self._known = commit
 
@@ -194,7 +221,7 @@ class ParquetTable:
     def _write(self, rows: DataFrame) -> Folders:
         write = uuid.uuid4().hex
         typed = rows.to(self.schema).selectExpr("*", self._partition_sql())
-        typed.write.partitionBy(_PARTITION).parquet((self.location / "data" / write).path)
+        typed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet((self.location / "data" / write).path)
         return self._list(write)
 
     def _list(self, write: str) -> Folders:
@@ -204,7 +231,7 @@ class ParquetTable:
 
     def _scan(self, folders: Folders) -> DataFrame:
         spark = self.location.spark
-        paths = [(self.location / folder).path for group in folders.values() for folder in group]
+        paths = [(self.location / folder).path for folder in _paths(folders)]
         if not paths:
             return spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in self.schema))
         return spark.read.schema(self.schema).parquet(*paths)
@@ -214,5 +241,9 @@ def _commit_file(table: Location, version: int) -> Location:
     return table / "commits" / f"{version:010d}.json"
 
 
+def _paths(folders: Folders) -> Iterable[str]:
+    return chain.from_iterable(folders.values())
+
+
 def _chosen(folders: Folders, partitions: Iterable[str]) -> Folders:
     return {partition: folders[partition] for partition in partitions if partition in folders}

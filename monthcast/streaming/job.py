@@ -1,8 +1,8 @@
 """What the streaming jobs have in common.
 
 Measurements arrive up to months late and must still count, so no watermark could ever drop state. Instead of holding
-all history in the executors' state store, these jobs keep their state in stored tables and fold each micro-batch into
-the partitions that it touches. A table commits the batch's number together with its rows. So when Spark replays a
+all history in the executors' state store, these jobs keep their state in stored tables and write only the keys that a
+micro-batch touches. A table commits the batch's number together with its rows. So when Spark replays a
 batch after a stop, the tables that already have it skip it and the others catch up.
 """
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from monthcast.jobs.changes import append_rows, merge_changes, reload_table
 from monthcast.operators.keys import RepeatedKeyError
 from monthcast.schemas import TABLES
+from monthcast.sinks import parquet_table
 from monthcast.sinks.checks import SchemaMismatchError, TableCatalog
 from monthcast.sinks.parquet_table import Batch, ParquetTable
 from monthcast.sinks.renamed import RenamedTable
@@ -191,3 +192,44 @@ def test_a_replayed_batch_is_folded_in_once(spark, parquet):
         ParquetTable(parquet.location).upsert(rows, KEY, combine=add_up, batch=batch)
     assert tuples(parquet.read()) == [("a", 31.0, None), STORED[1]]
     assert tuples(parquet.last_written()) == [("a", 31.0, None)]
+
+
+def test_patches_hide_older_rows_until_they_are_folded(spark, parquet, monkeypatch):
+    monkeypatch.setattr(parquet_table, "_PATCHES_PER_FOLD", 3)
+    first_files = set(parquet.read().inputFiles())
+    for number in range(3):
+        assert first_files <= set(parquet.read().inputFiles())
+        rows = small_table(spark, SCHEMA, [("a", float(number), ""), (None, float(number), "")])
+        parquet.upsert(rows, KEY, batch=Batch("stream", number))
+        unkeyed = [(None, float(each), "") for each in range(number + 1)]
+        assert tuples(ParquetTable(parquet.location).read()) == [*unkeyed, ("a", float(number), ""), STORED[1]]
+    assert len(parquet.read().inputFiles()) == 3
+
+
+def test_a_patch_does_not_hide_rows_that_are_appended_later(spark, parquet):
+    parquet.upsert(small_table(spark, SCHEMA, [("a", 5.0, "")]), KEY, batch=Batch("stream", 0))
+    assert parquet.obsolete_folders() == []
+    parquet.append(small_table(spark, SCHEMA, [("a", 6.0, "")]))
+    assert tuples(parquet.read(), "amount") == [(2.0,), (5.0,), (6.0,)]
+
+
+def test_a_long_text_is_stored_whole_or_refused(spark, sql):
+    fitting, too_long = ("c", 1.0, "x" * 32_672), [("d", 1.0, "x" * 40_000), ("e", 1.0, "😀" * 16_337)]
+    refused = merge_changes(sql, small_table(spark, SCHEMA, [fitting, *too_long, ("k" * 40_000, 1.0, "")]), KEY)
+    assert tuples(refused, "refusal") == [("name is too long",), ("note is too long",), ("note is too long",)]
+    with pytest.raises(PySparkException, match="note is too long"):
+        sql.append(small_table(spark, SCHEMA, too_long))
+    assert tuples(sql.read()) == [*STORED, fitting]
+
+
+def test_trailing_spaces_are_not_cut_to_fit_a_narrow_column(spark, sql):
+    sql.database.execute('CREATE TABLE "codes" ("code" VARCHAR(3))')
+    codes = SqlTable(sql.database, "codes")
+    refused = merge_changes(codes, small_table(spark, "code string", [("abc",), ("abc ",)]), ["code"])
+    assert (tuples(codes.read()), tuples(refused)) == ([("abc",)], [("abc ", "code is too long")])
+
+
+def test_a_superseded_change_is_not_written_in_place_of_a_refused_one(spark, sql):
+    changes = small_table(spark, f"{SCHEMA}, number int", [("a", 2.0, "", 1), ("a", math.inf, "", 2)])
+    assert tuples(merge_changes(sql, changes, KEY, sequence="number"), "number") == [(2,)]
+    assert tuples(sql.read()) == STORED

@@ -135,6 +135,20 @@ def test_only_sites_with_new_rows_are_scored_again(spark, folder):
     assert tuples(job.result().where("grain = 'month'"), "site_id", "ukey") == [(1, "202402"), (2, "202402")]
 
 
+def test_one_late_row_writes_a_few_rows_however_large_the_table(spark, data_root, folder, tmp_path):
+    def stored_rows():
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*.parquet"))
+
+    job = measurements.DailyRollup(folder)
+    early = feed(spark, [measurement("2024-02-02", 8, site=-1)])
+    job.apply(Dataset(spark, f"{data_root}/sf0.01").table("audience_daily").union(early), Batch("test", 0))
+    before = stored_rows()
+    job.apply(feed(spark, [measurement("2024-02-02", 5, site=-1)]), Batch("test", 1))
+    assert before > 20_000
+    assert stored_rows() - before <= 4
+    assert tuples(job.result().where("site_id = -1"), "users") == [(13,)]
+
+
 def test_a_running_stream_picks_up_new_files(spark, data_dir, folder, tmp_path):
     inbox = tmp_path / "inbox"
     deliver(data_dir, inbox, ["audience_daily"], [0])
