@@ -15,11 +15,11 @@ from monthcast.jobs.publish import EstimateTables
 from monthcast.jobs.training import TrainingData, saved_options, train_and_save
 from monthcast.jobs.warehouse import Warehouse
 from monthcast.models.python_model import PythonModel
-from monthcast.models.scoring import Model
-from monthcast.models.trained import TrainedModel
+from monthcast.models.scoring import CHANGE, LEVEL, Model
+from monthcast.models.trained import DEFAULT_LEARNER, Learner, TrainedModel
 from monthcast.models.trees import TreeModel
 from monthcast.operators.comparisons import Lookup
-from monthcast.plans.estimates import LEVEL_SCALE, estimate_levels
+from monthcast.plans.estimates import estimate_levels
 from monthcast.plans.extract import HISTORY_START, Run
 from monthcast.plans.features import FeatureOptions
 from monthcast.queries.listing import all_queries
@@ -70,8 +70,10 @@ def _from_csv(args: Namespace) -> None:
 
 def _train(args: Namespace) -> None:
     data = Dataset(build_session(), args.data)
-    training = TrainingData.of(data.feeds(), _feature_options(args))
-    train_and_save(training, "Y_DIFF", Location(data.spark, args.output), before_month=args.before_month)
+    label = LEVEL if args.level else CHANGE
+    training = TrainingData.of(data.feeds(with_partial=not (args.level or args.two_input)), _feature_options(args))
+    location, learner = Location(data.spark, args.output), Learner(partitions=args.partitions)
+    train_and_save(training, label, location, before_month=args.before_month, learner=learner)
 
 
 def _query(args: Namespace) -> None:
@@ -141,10 +143,13 @@ def _parser() -> ArgumentParser:
     files.add_argument("--daily", required=True, help="CSV file or folder of daily figures")
     files.add_argument("--monthly", required=True, help="CSV file or folder of monthly figures")
     files.add_argument("--site-id", type=int, help="the site, if the files have no site_id column")
-    files.add_argument("--scale", type=float, default=LEVEL_SCALE, help="factor on the level model's prediction")
+    files.add_argument("--scale", type=float, help="factor on the prediction; default: 1 if --trained, else 0.5")
 
-    train = command("train", _train, "train and save a change model", _add_data, _add_features)
+    train = command("train", _train, "train and save a model", _add_data, _add_features)
     train.add_argument("--before-month", type=int, required=True, metavar="YYYYMM", help="first month not learned")
+    train.add_argument("--level", action="store_true", help="a level model for from-csv instead of a change model")
+    train.add_argument("--two-input", action="store_true", help="leave out the month-to-date feed, as --level does")
+    train.add_argument("--partitions", type=int, default=DEFAULT_LEARNER.partitions, help="about one per 250,000 rows")
     train.add_argument("--output", required=True, help="new folder for the model")
 
     query = command("query", _query, "run a ready-made query", _add_data, _add_result)

@@ -1,26 +1,34 @@
-"""Jobs on CSV exports: loading them with a quarantine, and estimating straight from them."""
+"""Jobs on CSV exports: loading them line by line or file by file, and training and estimating straight from them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthcast.models.scoring import Model, require_features
-from monthcast.plans.estimates import LEVEL_SCALE, Estimates, estimate_levels
+from monthcast.jobs.training import TrainingData, train_and_save
+from monthcast.models.scoring import LEVEL, Model, level_scale, require_features
+from monthcast.models.trained import DEFAULT_LEARNER, Learner
+from monthcast.operators.monthly import monthly_totals
+from monthcast.plans.estimates import Estimates, estimate_levels
 from monthcast.plans.features import TWO_INPUT_FEATURES
 from monthcast.reporting import report_problems
-from monthcast.schemas import SITE
+from monthcast.schemas import DATE, METRICS, SITE
 from monthcast.sinks.base import Sink
 from monthcast.sources.exports import good_lines, parse_exports, rejected_lines
 from monthcast.sources.feeds import Feeds
-from monthcast.storage import materialize
+from monthcast.storage import Location, materialize
+
+
+class FaultyExportError(ValueError):
+    """A load that was to take every file or none met a fault."""
 
 
 @dataclass(frozen=True)
 class ExportEstimates(Estimates):
-    """The estimates, and for each failed site its bad files with the reasons."""
+    """The estimates, each failed site's bad files with the reasons, and the ``monthly_totals`` of the exports."""
 
     failures: DataFrame
+    totals: DataFrame
 
 
 def read_exports(files: DataFrame, quarantine: Sink) -> DataFrame:
@@ -35,11 +43,58 @@ def vet_exports(files: DataFrame, quarantine: Sink) -> None:
     quarantine.append(rejected_lines(parse_exports(files)))
 
 
+def load_whole_files(files: DataFrame, table: Sink, *, fail_on_fault: bool = False) -> DataFrame:
+    """Append the lines of every file that has no fault to ``table``, and return one row per file on what happened.
+
+    Faults are a bad header, an unreadable line and an empty metric; all are reported with their file, line and reason.
+    With ``fail_on_fault``, a single one stops the load before anything is written. A file's ``status`` is ``loaded`` or
+    its first fault's reason. Its figures are read back from the table, and a sum beyond 64 bits is null.
+    """
+    parsed = materialize(parse_exports(files, allow_null=False), "export-lines")
+    faults = report_problems(rejected_lines(parsed), "faults in exports")
+    if fail_on_fault and (example := faults.first()):
+        raise FaultyExportError(f"Line {example.line_no} of file {example.file_id} has the fault {example.reason}")
+    faulty = faults.groupBy("file_id").agg(
+        F.min_by("reason", "line_no").alias("status"),
+        F.count("*").alias("faults"),
+        F.min("line_no").alias("first_fault_line"),
+    )
+    table.append(good_lines(parsed).join(faulty, "file_id", "left_anti"))
+
+    loaded = table.read().groupBy("file_id").agg(
+        F.count("*").alias("loaded_rows"),
+        F.min(DATE).alias("first_date"),
+        F.max(DATE).alias("last_date"),
+        *(F.sum(F.col(name).cast("decimal(28)")).try_cast("bigint").alias(name) for name in METRICS),
+    )
+    outcomes = files.select("file_id", SITE).join(faulty, "file_id", "left").join(loaded, "file_id", "left")
+    return outcomes.fillna({"status": "loaded", "faults": 0, "loaded_rows": 0})
+
+
 def estimate_from_exports(
-    *, daily: DataFrame, monthly: DataFrame, model: Model, scale: float = LEVEL_SCALE
+    *, daily: DataFrame, monthly: DataFrame, model: Model, scale: float | None = None
 ) -> ExportEstimates:
     """Estimate with a level model from daily and monthly exports. A site with any bad header or line fails."""
     require_features(model, TWO_INPUT_FEATURES)
+    scale = level_scale(model, scale)
+    return _estimate(*_read_feeds(daily, monthly), model, scale)
+
+
+def train_from_exports(
+    *, daily: DataFrame, monthly: DataFrame, last_month: int, location: Location, learner: Learner = DEFAULT_LEARNER
+) -> ExportEstimates:
+    """Train a level model on the months through ``last_month``, save it, and estimate with it as loaded again.
+
+    Sites that fail are neither learnt from nor estimated.
+    """
+    feeds, failures = _read_feeds(daily, monthly)
+    data = TrainingData.of(feeds)
+    sound = replace(data, timeline=data.timeline.join(failures, SITE, "left_anti"))
+    model = train_and_save(sound, LEVEL, location, before_month=last_month + 1, learner=learner)
+    return _estimate(feeds, failures, model)
+
+
+def _read_feeds(daily: DataFrame, monthly: DataFrame) -> tuple[Feeds, DataFrame]:
     files = daily.withColumn("target_table", F.lit("daily")).unionByName(
         monthly.withColumn("target_table", F.lit("monthly"))
     )
@@ -48,7 +103,11 @@ def estimate_from_exports(
     failures = report_problems(
         faults.agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line_no")), "faults of failed sites"
     )
-    feeds = Feeds(daily=good_lines(parsed, "daily"), monthly=good_lines(parsed, "monthly"))
+    return Feeds(daily=good_lines(parsed, "daily"), monthly=good_lines(parsed, "monthly")), failures
+
+
+def _estimate(feeds: Feeds, failures: DataFrame, model: Model, scale: float | None = None) -> ExportEstimates:
     estimates = estimate_levels(feeds, model, scale)
     # Failed sites go after the rollup: a join by site on raw lines would give one task all of a large site.
-    return ExportEstimates(estimates.days.join(failures, SITE, "left_anti"), estimates.keys, failures)
+    days = estimates.days.join(failures, SITE, "left_anti")
+    return ExportEstimates(days, estimates.keys, failures, monthly_totals(feeds.monthly))

@@ -10,6 +10,7 @@ from monthcast.plans.estimates import Estimates, estimate_changes, series_withou
 from monthcast.plans.features import DEFAULT_OPTIONS, FeatureOptions
 from monthcast.reporting import report_problems
 from monthcast.sources.feeds import Feeds
+from monthcast.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ def estimate_month_end(
     feeds = Feeds(daily=daily, monthly=monthly, partial=partial)
     if anchors is None:
         anchors = latest_anchors(monthly, options.keys, options.origins)
-    anchors = anchors.where("anchor IS NOT NULL")
+    anchors = materialize(anchors.where("anchor IS NOT NULL"), "anchors")
     estimates = estimate_changes(feeds, model, anchors, options)
     left_out = report_problems(series_without_anchor(feeds, anchors, options), "sites without an anchor")
     return MonthEndEstimates(estimates.days, estimates.keys, left_out)

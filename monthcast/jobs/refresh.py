@@ -1,12 +1,14 @@
 """Keeping a stored two-input feature table current without rebuilding it."""
 
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthcast.functions.calendar import local_time, month_key
-from monthcast.operators.monthly import LAGS
+from monthcast.operators.monthly import LAGS, monthly_totals
 from monthcast.operators.origins import usable_rows
 from monthcast.operators.rollup import summarize_tallies, tally
 from monthcast.plans.features import TWO_INPUT_FEATURES, build_features, derive_features, timeline_of_days
@@ -32,12 +34,13 @@ def refresh_features(table: ParquetTable, feeds: Feeds, *, loaded_since: datetim
     Returns their rows, with ``is_new`` for the days that the table didn't have.
     """
     affected = materialize(affected_months(feeds, loaded_since), "affected-months")
-    earliest = affected.agg(F.min("month_start")).first()[0]
-    recent = feeds.daily.where(F.col(DATE) >= F.lit(earliest))
+    months = affected.select("month_start", F.last_day("month_start")).distinct().collect()
+    recent = feeds.daily.where(reduce(or_, (F.col(DATE).between(*month) for month in months), F.lit(False)))
     # Joining tallies, not raw rows, keeps a large site spread out. A small list is applied at the scan anyway.
     tallies = tally(recent, BY_SITE, [PORTAL]).withColumn(MONTH, month_key(DATE))
     days = summarize_tallies(tallies.join(affected, _SITE_MONTH, "left_semi"), BY_SITE, [PORTAL])
-    features = derive_features(timeline_of_days(days, feeds.monthly), TWO_INPUT_FEATURES)
+    totals = monthly_totals(feeds.monthly).join(affected.select(SITE).distinct(), SITE, "left_semi")
+    features = derive_features(timeline_of_days(days, totals), TWO_INPUT_FEATURES)
 
     old_days = table.read_matching(affected, _SITE_MONTH).select(SITE, DATE, F.lit(True).alias("was_stored"))
     table.upsert(features, _SITE_MONTH)

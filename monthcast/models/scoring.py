@@ -1,4 +1,4 @@
-"""What a model is, and the check that it fits a feature table."""
+"""What a model is, and the checks that it fits a feature table and a job."""
 
 from collections.abc import Collection, Sequence
 from typing import Protocol
@@ -7,11 +7,20 @@ from pyspark.sql import DataFrame
 
 PREDICTION = "prediction"
 
+# The labels of a change model and of a level model.
+CHANGE, LEVEL = "Y_DIFF", "Y"
+# Level models from outside predict twice the month's users, unless the caller says otherwise.
+LEVEL_SCALE = 0.5
+
 
 class MissingFeatureError(ValueError):
     """A model names a feature that the table doesn't have."""
 
 
+class ModelKindError(ValueError):
+    """A model would be read as something that it doesn't predict."""
+
+
 class Model(Protocol):
     """Anything that scores rows on Spark: ``TreeModel``, ``TrainedModel`` and ``PythonModel`` all do."""
 
@@ -30,6 +39,22 @@ def require_features(model: Model, available: Collection[str]) -> None:
         raise MissingFeatureError(f"The model needs features that the table lacks: {', '.join(missing)}")
 
 
+def require_label(model: Model, label: str) -> None:
+    """Raise if the model knows what it was trained on, and that is not ``label``."""
+    if getattr(model, "label", label) != label:
+        raise ModelKindError(f"This job needs a model of {label}, but the model predicts {model.label}")
+
+
+def level_scale(model: Model, scale: float | None = None) -> float:
+    """The factor from a level model's prediction to users. A model that was trained on them takes none but 1."""
+    require_label(model, LEVEL)
+    if not hasattr(model, "label"):
+        return LEVEL_SCALE if scale is None else scale
+    if scale not in (None, 1):
+        raise ModelKindError(f"The model predicts the users themselves, so a scale of {scale} would misread it")
+    return 1.0
+
+
 def score(features: DataFrame, model: Model) -> DataFrame:
     """Add the model's ``PREDICTION`` to every row."""
     require_features(model, features.columns)

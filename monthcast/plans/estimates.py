@@ -7,10 +7,10 @@ possibly scaled.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthcast.models.scoring import PREDICTION, Model, require_features, score
+from monthcast.models.scoring import CHANGE, PREDICTION, Model, level_scale, require_features, require_label, score
 from monthcast.operators.origins import usable_rows
 from monthcast.operators.summaries import FIRST_WEEK_ROWS, both_summaries, first_week_average, latest_month_rows
 from monthcast.operators.windows import month_so_far
@@ -18,13 +18,10 @@ from monthcast.plans.features import DEFAULT_OPTIONS, FeatureOptions, build_time
 from monthcast.schemas import DATE, MONTH
 from monthcast.sources.feeds import Feeds
 
-# The stored level model predicts twice the month's users.
-LEVEL_SCALE = 0.5
-
 
 @dataclass(frozen=True)
 class Estimates:
-    """The two results, as views of ``days``: keys, month, date and ``estimate``."""
+    """The two results, as views of ``days``: keys, month, date and ``estimate`` of every day that has features."""
 
     days: DataFrame
     keys: Sequence[str]
@@ -49,21 +46,23 @@ def estimate_changes(
     feeds: Feeds, model: Model, anchors: DataFrame, options: FeatureOptions = DEFAULT_OPTIONS
 ) -> Estimates:
     """Estimate with a change model. ``anchors`` has one ``anchor`` per series; series without one give nothing."""
-    timeline = reported_days(build_timeline(feeds, options), options.keys)
+    timeline = build_timeline(feeds, options)
     return Estimates(score_from_anchors(timeline, features_of(feeds), model, anchors, options), options.keys)
 
 
 def estimate_levels(
-    feeds: Feeds, model: Model, scale: float = LEVEL_SCALE, options: FeatureOptions = DEFAULT_OPTIONS
+    feeds: Feeds, model: Model, scale: float | None = None, options: FeatureOptions = DEFAULT_OPTIONS
 ) -> Estimates:
-    """Estimate with a level model, which needs no anchor."""
-    timeline = reported_days(build_timeline(feeds, options), options.keys)
+    """Estimate with a level model, which needs no anchor. See ``level_scale`` for how its predictions are read."""
+    scale = level_scale(model, scale)
+    timeline = build_timeline(feeds, options)
     days = score_timeline(timeline, features_of(feeds), model, options)
     return Estimates(days.withColumn("estimate", F.col(PREDICTION) * scale).drop(PREDICTION), options.keys)
 
 
 def score_history(feeds: Feeds, model: Model, options: FeatureOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Score every day with a change model, anchoring each month on the calendar month before it."""
+    require_label(model, CHANGE)
     days = score_timeline(build_timeline(feeds, options), features_of(feeds), model, options, keep=["Users_d1"])
     return days.withColumn("estimate", F.col("Users_d1") + F.col(PREDICTION))
 
@@ -81,6 +80,7 @@ def score_from_anchors(
     timeline: DataFrame, available: Sequence[str], model: Model, anchors: DataFrame, options: FeatureOptions
 ) -> DataFrame:
     """Keys, month, date and ``estimate``, the anchor plus the prediction. Series without an anchor aren't scored."""
+    require_label(model, CHANGE)
     anchored = timeline.join(anchors.select(*options.keys, "anchor"), list(options.keys))
     days = score_timeline(anchored, available, model, options, keep=["anchor"])
     return days.selectExpr(*options.keys, MONTH, DATE, f"anchor + {PREDICTION} AS estimate")
@@ -92,13 +92,7 @@ def series_without_anchor(feeds: Feeds, anchors: DataFrame, options: FeatureOpti
     return measured.join(anchors, list(options.keys), "left_anti")
 
 
-def reported_days(timeline: DataFrame, keys: Sequence[str], *, latest_month: bool = True) -> DataFrame:
-    """Cut a timeline down to what ``Estimates`` reports: each month's first week, and all of the latest month.
-
-    Three quarters of a long history then never get their features built or scored.
-    """
+def first_weeks(timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A timeline through each month's seventh day with daily figures: all that a test of monthly estimates needs."""
     needed = F.count("users").over(month_so_far(keys)) <= FIRST_WEEK_ROWS
-    if latest_month:
-        measured_month = F.when(F.col("users").isNotNull(), F.col(MONTH))
-        needed |= F.col(MONTH) == F.max(measured_month).over(Window.partitionBy(*keys))
     return timeline.withColumn("needed", needed).where("needed").drop("needed")

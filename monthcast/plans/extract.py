@@ -12,7 +12,7 @@ from monthcast.functions.calendar import local_time
 from monthcast.operators.comparisons import Lookup
 from monthcast.operators.monthly import LAGS
 from monthcast.operators.origins import resembles_origin
-from monthcast.schemas import BY_SITE, DATE, FEED, FEED_NAMES, LOADED_AT, ORIGIN, PORTAL
+from monthcast.schemas import BY_SITE, DATE, FEED, FEED_NAMES, LOADED_AT, ORIGIN, PORTAL, SITE
 from monthcast.sources.feeds import Feeds, lacks_metric
 
 RUN_TIME = "run_time"
@@ -119,6 +119,14 @@ def validate_extracts(extracts: Feeds, origin: str, keys: Sequence[str] = BY_SIT
     return _validate(extracts.stacked().withColumn("extracted", F.lit(True)), origin, keys)
 
 
+def sites_of_runs(feeds: Feeds, runs: Sequence[Run], *, as_known: bool) -> DataFrame:
+    """Each ``RUN_TIME`` with every site that has any row at all or, with ``as_known``, any row loaded by then."""
+    arrival = F.min(LOADED_AT) if as_known else F.min(local_time(runs[0].time))
+    sites = feeds.stacked().groupBy(SITE).agg(arrival.alias("known_since"))
+    times = F.explode(F.array(*(local_time(run.time) for run in runs)))
+    return sites.withColumn(RUN_TIME, times).where(f"known_since <= {RUN_TIME}").drop("known_since")
+
+
 def validate_all_sites(feeds: Feeds, run: Run) -> DataFrame:
     """``validate_extracts`` for every site in ``feeds``, also those of which the run extracts nothing."""
     flagged = feeds.map(lambda feed, rows: rows.withColumn("extracted", run.extracts(feed)))

@@ -16,9 +16,18 @@ from monthcast.functions.trailing import Trailing
 from monthcast.operators import comparisons
 from monthcast.operators.comparisons import Lookup
 from monthcast.operators.monthly import LABELS, LAGS, attach_months, monthly_totals
-from monthcast.operators.rollup import FIGURES, PARTIAL_SUFFIX, roll_up, roll_up_both
+from monthcast.operators.rollup import (
+    FIGURES,
+    PARTIAL_SUFFIX,
+    pair_tallies,
+    roll_up,
+    summarize_tallies,
+    tally,
+    tally_both,
+)
+from monthcast.operators.stacking import stack
 from monthcast.operators.windows import add_trailing, running_totals
-from monthcast.schemas import BY_SITE, DATE, MONTH, PORTAL
+from monthcast.schemas import BY_SITE, DATE, FEED, MONTH, PORTAL
 from monthcast.sources.feeds import Feeds
 
 WINDOWED_FIGURES = ("users", "sessions", "sessions_median", "pageviews")
@@ -108,22 +117,30 @@ def build_window_features(rows: DataFrame, options: FeatureOptions = DEFAULT_OPT
     return add_trailing(days, window_statistics(keep_infinity=options.keep_infinity), options.keys)
 
 
-def build_timeline(feeds: Feeds, options: FeatureOptions = DEFAULT_OPTIONS) -> DataFrame:
+def build_timeline(
+    feeds: Feeds, options: FeatureOptions = DEFAULT_OPTIONS, *, series: DataFrame | None = None
+) -> DataFrame:
     """One narrow row per series and day, with everything that features need from outside the day's own month.
 
-    With a month-to-date feed, it also has the days that only that feed knows; their ``users`` are null.
+    With a month-to-date feed, it also has the days that only that feed knows; their ``users`` are null. ``series`` may
+    list the keys that are wanted. It is joined to tallies, not raw rows, so that a large site stays spread out.
     """
     keys, origins = options.keys, options.origins
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if series is None else rows.join(series.select(*keys), list(keys), "left_semi")
+
     if feeds.partial is None:
-        days = roll_up(feeds.daily, keys, origins)
+        days = summarize_tallies(wanted(tally(feeds.daily, keys, origins)), keys, origins)
     else:
-        days = roll_up_both(feeds.daily, feeds.partial, keys, origins)
-    return timeline_of_days(days, feeds.monthly, options)
+        both = stack(FEED, {"daily": feeds.daily, "partial": feeds.partial})
+        days = pair_tallies(wanted(tally_both(both, keys, origins)), keys, origins)
+    return timeline_of_days(days, wanted(monthly_totals(feeds.monthly, keys, origins)), options)
 
 
-def timeline_of_days(days: DataFrame, monthly: DataFrame, options: FeatureOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """``build_timeline`` for days that are already rolled up."""
-    timeline = attach_months(days, monthly_totals(monthly, options.keys, options.origins), options.keys)
+def timeline_of_days(days: DataFrame, totals: DataFrame, options: FeatureOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """``build_timeline`` for days that are already rolled up, and their ``monthly_totals``."""
+    timeline = attach_months(days, totals, options.keys)
     if _has_snapshots(days):
         timeline = comparisons.attach_previous_partial(timeline, options.lookup, options.keys)
     return timeline

@@ -135,3 +135,14 @@ FIRST_WEEK_AVERAGE = f"""
     FROM (SELECT * FROM ({DATED_ESTIMATES}) QUALIFY {FIRST_SEVEN}) GROUP BY site_id, aniomes"""
 
 LATEST_MONTH_ROWS = f"SELECT site_id, fechafiltro, estimate FROM ({DATED_ESTIMATES}) QUALIFY {LATEST_MONTH}"
+
+_SIGNED_LOG_DAYS = f"""
+    SELECT site_id, aniomes, fechafiltro,
+           anchor + list_sum(apply(readings, lambda x, n: n * coalesce(sign(x) * ln(1 + abs(x)), -1))) AS estimate
+    FROM (
+        SELECT site_id, aniomes, fechafiltro,
+               list_reverse(list_value(*COLUMNS(* EXCLUDE (site_id, aniomes, fechafiltro)))) AS readings
+        FROM ({FEATURE_TABLE})
+    ) JOIN ({ANCHORS}) USING (site_id)"""
+
+CALLER_MODEL_ESTIMATES = summaries(_SIGNED_LOG_DAYS)

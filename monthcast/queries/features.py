@@ -18,18 +18,20 @@ from monthcast.reporting import report_figures
 from monthcast.reports import tracking
 from monthcast.reports.feeds import audit_origin_filter
 from monthcast.schemas import DATE, FEED, MONTH, ORIGIN, SECTIONS, SITE
-from monthcast.sources.feeds import Feeds
 from monthcast.storage import work_folder
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 92 features of every site and day, from daily, monthly and month-to-date figures."""
-    return _counted_features(three_feeds(spark, data_dir))
+    return build_features(three_feeds(spark, data_dir))
 
 
 def feature_table_two_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 38 features of every site and day that need no month-to-date feed."""
-    return _counted_features(two_feeds(spark, data_dir))
+    feeds = two_feeds(spark, data_dir)
+    counts = audit_origin_filter(feeds, keys=()).select(FEED, "raw_rows", "kept_rows")
+    report_figures(counts, "Rows before and after the origin filter")
+    return build_features(feeds)
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +117,3 @@ def latest_month_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anchor that today's run uses for each site, and how many months old it is."""
     anchors = monthly.newest_measurement(extract(two_feeds(spark, data_dir), TODAYS_RUN).monthly)
     return anchors.withColumn("months_old", month_number(F.lit(OPEN_MONTH)) - month_number(month_key(DATE)))
-
-
-def _counted_features(feeds: Feeds) -> DataFrame:
-    counts = audit_origin_filter(feeds, keys=()).select(FEED, "raw_rows", "kept_rows")
-    report_figures(counts, "Rows before and after the origin filter")
-    return build_features(feeds)

@@ -40,11 +40,12 @@ EXPORT_LINES = f"""
         FROM (SELECT *, {_fields("line_text")} AS fields FROM numbered WHERE line_no > 1 AND line_text <> '')
     )
     SELECT * EXCLUDE (header, fields) REPLACE (CAST(line_no AS INTEGER) AS line_no),
+           users IS NULL AND {_text("Users")} IS NOT NULL
+               OR sessions IS NULL AND {_text("Sessions")} IS NOT NULL
+               OR pageviews IS NULL AND {_text("Pageviews")} IS NOT NULL AS bad_metric,
            CASE WHEN fields IS NULL OR len(fields) <> len(header) THEN 'fields'
                 WHEN fechafiltro IS NULL AND {_text("FechaFiltro")} IS NOT NULL THEN 'date'
-                WHEN users IS NULL AND {_text("Users")} IS NOT NULL
-                  OR sessions IS NULL AND {_text("Sessions")} IS NOT NULL
-                  OR pageviews IS NULL AND {_text("Pageviews")} IS NOT NULL THEN 'metric' END AS reason
+                WHEN bad_metric THEN 'metric' END AS reason
     FROM typed
     UNION ALL BY NAME
     SELECT file_id, site_id, target, lines[1] AS line_text, 1 AS line_no, 'header' AS reason FROM headed WHERE NOT ok"""
@@ -55,6 +56,24 @@ SOURCE_CSV = f"""
 
 CSV_REJECTS = f"SELECT file_id, line_no, site_id, reason, line_text FROM ({EXPORT_LINES}) WHERE reason IS NOT NULL"
 
+NULL_METRIC = "(users IS NULL OR sessions IS NULL OR pageviews IS NULL)"
+
+STRICT_TYPED_LOAD = f"""
+    WITH lines AS (
+        SELECT *, coalesce(reason, CASE WHEN {NULL_METRIC} THEN 'null_metric' END) AS fault FROM ({EXPORT_LINES})
+    ), faulty AS (
+        SELECT file_id, arg_min(fault, line_no) AS status, count(*) AS faults, min(line_no) AS first_fault_line
+        FROM lines WHERE fault IS NOT NULL GROUP BY file_id
+    ), loaded AS (
+        SELECT file_id, count(*) AS loaded_rows, min(fechafiltro) AS first_date, max(fechafiltro) AS last_date,
+               TRY_CAST(sum(users) AS BIGINT) AS users, TRY_CAST(sum(sessions) AS BIGINT) AS sessions,
+               TRY_CAST(sum(pageviews) AS BIGINT) AS pageviews
+        FROM lines GROUP BY file_id HAVING count(fault) = 0
+    )
+    SELECT file_id, site_id, coalesce(status, 'loaded') AS status, coalesce(faults, 0) AS faults, first_fault_line,
+           coalesce(loaded_rows, 0) AS loaded_rows, first_date, last_date, users, sessions, pageviews
+    FROM export_files LEFT JOIN faulty USING (file_id) LEFT JOIN loaded USING (file_id)"""
+
 SOURCE_SQL = f"""
     SELECT {_MEASUREMENT} FROM audience_monthly WHERE {LOOSELY_PORTAL} AND {run_windows("2024-04-21")["monthly"]}"""
 

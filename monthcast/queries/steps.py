@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.functions import calendar, trailing
-from monthcast.functions.parsing import parse_day_key, parse_time
 from monthcast.functions.trailing import Trailing
 from monthcast.jobs.daily import estimate_run
 from monthcast.jobs.publish import published_rows
@@ -22,8 +21,9 @@ from monthcast.plans.extract import extract
 from monthcast.plans.features import DIFFERENCE_ROWS, WINDOW_ROWS, WINDOWED_FIGURES
 from monthcast.queries.common import TODAYS_RUN, stored_model, table, three_feeds, two_feeds
 from monthcast.reports.tracking import compare_with_last_month
-from monthcast.schemas import DATE, METRICS, MONTH, PORTAL, SECTIONS, SITE, VIEW, WRITTEN_AT
+from monthcast.schemas import DATE, LOADED_AT, METRICS, MONTH, PORTAL, SECTIONS, SITE, VIEW
 from monthcast.sources import feeds
+from monthcast.sources.exports import export_fields
 
 
 def filter_origin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,19 +39,17 @@ def filter_run_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's monthly extract, newest first."""
     rows = extract(two_feeds(spark, data_dir), TODAYS_RUN).monthly
-    # The last key lets the sort divide a run of equal rows between tasks.
-    return rows.orderBy(F.desc(DATE), SITE, VIEW, F.spark_partition_id())
+    return rows.orderBy(F.desc(DATE), SITE, VIEW, LOADED_AT, *METRICS)
 
 
 def cast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily rows that pass the strict cast of their metrics: those that have all three."""
-    return feeds.cast_metrics(_daily(spark, data_dir).where(~feeds.lacks_metric()), allow_null=False)
+    """The metrics of every exported line as whole numbers, with the fault of each line that the strict cast fails."""
+    return _converted_lines(spark, data_dir, feeds.try_cast_metrics, METRICS)
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day and the write time that each waiting change gives as text; null where the text is neither."""
-    parsed = parse_day_key(F.col("ukey")).alias(DATE), parse_time(F.col(WRITTEN_AT)).alias("written_at")
-    return table(spark, data_dir, "estimate_changes").select("change_id", *parsed)
+    """The date of every exported line, with the fault of each line whose date cannot be read."""
+    return _converted_lines(spark, data_dir, feeds.try_cast_dates, [DATE])
 
 
 def filter_allowed_origin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,14 +184,14 @@ def target_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_anchored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's latest month day by day, as its anchor plus the two-input change model's prediction."""
+    """Every day's estimate as its site's anchor plus the two-input change model's prediction."""
     inputs, model = two_feeds(spark, data_dir), stored_model(spark, data_dir, "change_basic")
-    return estimate_changes(inputs, model, monthly.latest_anchors(inputs.monthly)).daily
+    return estimate_changes(inputs, model, monthly.latest_anchors(inputs.monthly)).days.drop(MONTH)
 
 
 def score_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's latest month day by day, as the level model's scaled prediction."""
-    return estimate_levels(two_feeds(spark, data_dir), stored_model(spark, data_dir, "level_basic")).daily
+    """Every day's estimate as the level model's scaled prediction."""
+    return estimate_levels(two_feeds(spark, data_dir), stored_model(spark, data_dir, "level_basic")).days.drop(MONTH)
 
 
 def first_rows_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,6 +209,13 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "audience_daily")
 
 
+def _converted_lines(
+    spark: SparkSession, data_dir: str, convert: Callable[[DataFrame], DataFrame], columns: Sequence[str]
+) -> DataFrame:
+    lines = convert(export_fields(table(spark, data_dir, "export_files")))
+    return lines.select("file_id", "line_no", SITE, *columns, F.coalesce("layout_fault", "fault").alias("fault"))
+
+
 def _dates(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select(SITE, DATE).dropna().distinct().withColumns(dict(columns))
 

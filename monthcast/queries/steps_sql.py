@@ -6,14 +6,12 @@ from monthcast.queries.common_sql import (
     LOOSELY_PORTAL,
     WINDOWED,
     all_feeds,
-    day_of_key,
     month_of,
     month_totals,
     rollup,
     run_windows,
-    time_of_text,
 )
-from monthcast.queries.estimates_sql import FIRST_SEVEN, LATEST_MONTH, anchored, run_rows, scaled
+from monthcast.queries.estimates_sql import FIRST_SEVEN, anchored, run_rows, scaled
 from monthcast.queries.features_sql import (
     CALENDAR_FEATURES,
     DAILY_ROLLUP,
@@ -24,6 +22,15 @@ from monthcast.queries.features_sql import (
     labelled,
     with_lags,
 )
+from monthcast.queries.inputs_sql import EXPORT_LINES, NULL_METRIC
+
+
+def _converted_lines(names: Sequence[str], faults: str) -> str:
+    broken = "reason IN ('header', 'fields')"
+    values = ", ".join(f"CASE WHEN {broken} THEN NULL ELSE {name} END AS {name}" for name in names)
+    return f"""
+        SELECT file_id, line_no, site_id, {values}, CASE WHEN {broken} THEN reason {faults} END AS fault
+        FROM ({EXPORT_LINES})"""
 
 
 def _per_day(columns: str, source: str = FEATURE_TABLE) -> str:
@@ -34,7 +41,6 @@ def _window_names(name: str, sizes: Sequence[int] = (7, 3)) -> str:
     return ", ".join(name.format(figure, rows) for figure in WINDOWED for rows in sizes)
 
 
-_LATEST_FEATURES = f"SELECT * FROM ({FEATURE_TABLE_TWO_INPUT}) QUALIFY {LATEST_MONTH}"
 _MONTH_START = "make_date(aniomes // 100, aniomes % 100, 1)"
 
 FILTER_ORIGIN = f"SELECT * FROM audience_daily WHERE {LOOSELY_PORTAL}"
@@ -42,10 +48,10 @@ FILTER_RUN_WINDOWS = all_feeds(**run_windows("2024-04-21"))
 ORDER_BY_DATE = f"""
     SELECT * FROM audience_monthly WHERE {LOOSELY_PORTAL} AND {run_windows("2024-04-21")["monthly"]}
     ORDER BY fechafiltro DESC"""
-CAST_METRICS = "SELECT * FROM audience_daily WHERE users IS NOT NULL AND sessions IS NOT NULL AND pageviews IS NOT NULL"
-PARSE_DATES = f"""
-    SELECT change_id, {day_of_key("ukey")} AS fechafiltro, {time_of_text("fechacreacion")} AS written_at
-    FROM estimate_changes"""
+CAST_METRICS = _converted_lines(
+    ("users", "sessions", "pageviews"), f"WHEN bad_metric THEN 'metric' WHEN {NULL_METRIC} THEN 'null_metric'"
+)
+PARSE_DATES = _converted_lines(("fechafiltro",), "WHEN reason = 'date' THEN 'date'")
 FILTER_ALLOWED_ORIGIN = "SELECT * FROM audience_daily WHERE origen = 'Portal'"
 
 MONTH_KEY = f"""
@@ -83,7 +89,7 @@ LAST_MONTH_GAP = _per_day("partial_today_vs_lastmonth")
 LAST_MONTH_GAP_RATIO = _per_day("partial_today_vs_lastmonth_ratio")
 TARGET_DIFFERENCE = labelled(DAILY_MONTH_KEY)
 
-SCORE_ANCHORED = _per_day("estimate", anchored(_LATEST_FEATURES, "change_basic"))
-SCORE_SCALED = _per_day("estimate", scaled(_LATEST_FEATURES))
+SCORE_ANCHORED = _per_day("estimate", anchored(FEATURE_TABLE_TWO_INPUT, "change_basic"))
+SCORE_SCALED = _per_day("estimate", scaled(FEATURE_TABLE_TWO_INPUT))
 FIRST_ROWS_PER_MONTH = f"SELECT * FROM ({DAILY_SUMS}) QUALIFY {FIRST_SEVEN}"
 PUBLISH_ROWS = run_rows("2024-04-21")

@@ -19,8 +19,10 @@ def report_problems(rows: DataFrame, subject: str) -> DataFrame:
 
 
 def report_figures(summary: DataFrame, subject: str) -> list[dict]:
-    """Log and return a summary whose length doesn't grow with the data, such as one row per feed or month."""
+    """Save, log and return a summary whose length doesn't grow with the data, such as one row per feed or month."""
     rows = [row.asDict() for row in summary.collect()]
-    for row in rows:
-        logger.info("%s: %s", subject, row)
+    file = work_folder(summary.sparkSession, subject.lower().replace(" ", "-")) / "figures.json"
+    file.create_json(rows)
+    # Python shows nothing below a warning until logging is set up, and a job's report has to reach its operator.
+    logger.warning("%s: %s, saved in %s", subject, rows, file.path)
     return rows

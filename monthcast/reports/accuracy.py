@@ -9,10 +9,10 @@ from monthcast.functions.arithmetic import approximate_quantiles, is_finite, tru
 from monthcast.functions.calendar import month_key
 from monthcast.functions.codegen import evaluated_once
 from monthcast.functions.parsing import parse_day_key
-from monthcast.models.scoring import PREDICTION, Model, require_features, score
+from monthcast.models.scoring import LEVEL_SCALE, PREDICTION, Model, require_features, score
 from monthcast.operators.median import exact_median
 from monthcast.operators.monthly import MONTH_USERS, monthly_totals
-from monthcast.plans.estimates import LEVEL_SCALE, reported_days
+from monthcast.plans.estimates import first_weeks
 from monthcast.plans.features import TWO_INPUT_FEATURES, build_timeline, derive_features, features_of
 from monthcast.schemas import BY_SITE, DATE, MONTH, SITE
 from monthcast.sources.feeds import Feeds
@@ -70,7 +70,7 @@ def backtest_models(
         require_features(model, {*features_of(feeds), *TWO_INPUT_FEATURES})
     known = build_timeline(feeds).where(f"{MONTH} < {open_month:d} AND Y IS NOT NULL AND Users_d1 IS NOT NULL")
     names = {"Users_d1", "Y"}.union(*(model.feature_names for model in models.values()))
-    days = derive_features(reported_days(known, BY_SITE, latest_month=False), sorted(names))
+    days = derive_features(first_weeks(known, BY_SITE), sorted(names))
 
     means = []
     for place, (name, model) in enumerate(models.items()):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from monthcast.functions.codegen import evaluated_once
 from monthcast.functions.parsing import first_line, parse_count, parse_date, split_csv_line, split_lines
 from monthcast.schemas import DATE, METRICS, ORIGIN, SITE
-from monthcast.sources.feeds import conform
+from monthcast.sources.feeds import conform, lacks_metric
 
 # The columns that a header must name, exactly but in any order.
 HEADER = ("FechaFiltro", "Origen", "Users", "Sessions", "Pageviews")
@@ -22,38 +22,45 @@ LINE_SCHEMA = (
 )
 REJECT_SCHEMA = "file_id bigint, line_no int, site_id bigint, reason string, line_text string"
 
+_LAYOUT_FAULTS = "WHEN NOT has_header THEN 'header' WHEN NOT array_size(fields) <=> width THEN 'fields'"
+
 
 def read_csv(spark: SparkSession, path: str, *, site_id: int | None = None) -> DataFrame:
     """Measurements from CSV files of any size that share one header. A line that can't be read fails the job."""
     return conform(spark.read.csv(path, header=True, escape='"', mode="FAILFAST", enforceSchema=False), site_id=site_id)
 
 
-def parse_exports(files: DataFrame) -> DataFrame:
+def parse_exports(files: DataFrame, *, allow_null: bool = True) -> DataFrame:
     """One row per non-empty line after the header, with its typed values and the ``reason`` if it can't be read.
 
     The reason is the first of ``fields`` (broken quoting or a wrong count), ``date`` and ``metric``. A file whose
-    header lacks a column gives just its first line, with the reason ``header``. Empty fields are null.
+    header lacks a column gives just its first line, with the reason ``header``. Empty fields are null; without
+    ``allow_null``, an otherwise good line with an empty metric has the reason ``null_metric``.
     """
-    fields = _numbered_lines(files).withColumn("fields", split_csv_line(F.col("line_text")))
-    texts = fields.selectExpr(
-        "*", *(f"nullif(get(fields, places[{at}] - 1), '') AS {name.lower()}_text" for at, name in enumerate(HEADER))
-    )
-    typed = texts.withColumns(
+    typed = _field_texts(files).withColumns(
         {
             DATE: parse_date(F.col(f"{DATE}_text")),
             ORIGIN: F.col(f"{ORIGIN}_text"),
             **{name: parse_count(F.col(f"{name}_text")) for name in METRICS},
         }
     )
-    reason = f"""CASE WHEN NOT has_header THEN 'header'
-                      WHEN NOT array_size(fields) <=> width THEN 'fields'
-                      WHEN {_unreadable(DATE)} THEN 'date'
-                      WHEN {_unreadable(*METRICS)} THEN 'metric' END"""
+    reason = F.expr(f"""CASE {_LAYOUT_FAULTS}
+                             WHEN {_unreadable(DATE)} THEN 'date'
+                             WHEN {_unreadable(*METRICS)} THEN 'metric' END""")
+    if not allow_null:
+        reason = F.coalesce(reason, F.when(lacks_metric(), "null_metric"))
     values = ("file_id", "line_no", SITE, "target", DATE, ORIGIN, *METRICS, "reason")
-    sorted_out = typed.withColumn("reason", evaluated_once(F.expr(reason)))
+    sorted_out = typed.withColumn("reason", evaluated_once(reason))
     return sorted_out.selectExpr(*values, "if(reason IS NULL, NULL, line_text) AS line_text")
 
 
+def export_fields(files: DataFrame) -> DataFrame:
+    """The rows of ``parse_exports`` with their values still as text, null if they have a ``layout_fault``."""
+    lines = _field_texts(files).withColumn("layout_fault", F.expr(f"CASE {_LAYOUT_FAULTS} END"))
+    texts = (f"if(layout_fault IS NULL, {name}_text, NULL) AS {name}" for name in (DATE, ORIGIN, *METRICS))
+    return lines.selectExpr("file_id", "line_no", SITE, *texts, "layout_fault")
+
+
 def good_lines(parsed: DataFrame, target: str | None = None) -> DataFrame:
     """The measurements among ``parse_exports`` rows, as ``LINE_SCHEMA``; with ``target``, only those meant for it."""
     chosen = parsed.where(F.col("target") == target) if target else parsed
@@ -65,6 +72,13 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select("file_id", "line_no", SITE, "reason", "line_text")
 
 
+def _field_texts(files: DataFrame) -> DataFrame:
+    fields = _numbered_lines(files).withColumn("fields", split_csv_line(F.col("line_text")))
+    return fields.selectExpr(
+        "*", *(f"nullif(get(fields, places[{at}] - 1), '') AS {name.lower()}_text" for at, name in enumerate(HEADER))
+    )
+
+
 def _numbered_lines(files: DataFrame) -> DataFrame:
     """Split the files into lines that carry their header's width and the places of the wanted columns."""
     text = F.col("csv_text")

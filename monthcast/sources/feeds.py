@@ -64,13 +64,31 @@ def cast_metrics(rows: DataFrame, *, allow_null: bool = True) -> DataFrame:
     return counts.where(F.assert_true(~lacks_metric(), F.lit("A metric is null")).isNull())
 
 
+def try_cast_dates(rows: DataFrame, column: str = DATE) -> DataFrame:
+    """``cast_dates``, but where that would fail, the date is null and the row's ``fault`` is ``date``."""
+    value = _read(rows, column, parse_date, "date")
+    return rows.withColumns({column: value, "fault": F.when(F.isnotnull(column) & value.isNull(), "date")})
+
+
+def try_cast_metrics(rows: DataFrame) -> DataFrame:
+    """``cast_metrics`` without nulls, but where that would fail, the ``fault`` is ``metric`` or ``null_metric``."""
+    rows = null_out_nan(rows)
+    values = {name: _read(rows, name, parse_count, "bigint") for name in METRICS}
+    unreadable = (F.when(F.isnotnull(name) & value.isNull(), "metric") for name, value in values.items())
+    return rows.withColumns(values | {"fault": F.coalesce(*unreadable, F.when(lacks_metric(), "null_metric"))})
+
+
 def lacks_metric() -> Column:
     """Whether any of a row's metrics is null."""
     return F.expr(" OR ".join(f"{name} IS NULL" for name in METRICS))
 
 
-def _converted(rows: DataFrame, name: str, parse: Callable[[Column], Column], data_type: str) -> Column:
+def _read(rows: DataFrame, name: str, parse: Callable[[Column], Column], data_type: str) -> Column:
     raw = F.col(name)
-    value = parse(raw) if isinstance(rows.schema[name].dataType, StringType) else raw.try_cast(data_type)
+    return parse(raw) if isinstance(rows.schema[name].dataType, StringType) else raw.try_cast(data_type)
+
+
+def _converted(rows: DataFrame, name: str, parse: Callable[[Column], Column], data_type: str) -> Column:
+    raw, value = F.col(name), _read(rows, name, parse, data_type)
     failure = F.raise_error(F.concat(F.lit(f"Cannot read {name} as {data_type}: "), raw.cast("string")))
     return F.when(raw.isNotNull(), F.coalesce(value, failure))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from monthcast.functions.calendar import day_key, month_key, shift_month_key
 from monthcast.models.scoring import Model, require_features
-from monthcast.operators.monthly import latest_anchors
+from monthcast.operators.monthly import latest_anchors, monthly_totals
 from monthcast.operators.origins import usable_rows
 from monthcast.operators.rollup import TALLY_SCHEMA, merge_tallies, pair_tallies, tally_both
 from monthcast.operators.stacking import stack
@@ -16,7 +16,7 @@ from monthcast.plans.estimates import score_from_anchors
 from monthcast.plans.features import DEFAULT_OPTIONS, THREE_INPUT_FEATURES, timeline_of_days
 from monthcast.schemas import BY_SITE, DATE, FEED, MONTH, PORTAL, SITE
 from monthcast.sinks.parquet_table import BY_MONTH, Batch, ParquetTable
-from monthcast.storage import Location
+from monthcast.storage import Location, materialize
 from monthcast.streaming.job import StreamJob
 
 _SITE_MONTH = [SITE, MONTH]
@@ -26,14 +26,16 @@ _TALLY_KEYS = [SITE, MONTH, "is_partial"]
 class LiveEstimates(StreamJob):
     """Estimates each site's current month again whenever the site gets new rows.
 
-    It takes the daily and the month-to-date feed as one stacked stream; the monthly feed and the change model are at
-    rest. A site's current month is the latest in which it has daily rows.
+    It takes the daily and the month-to-date feed as one stacked stream; the monthly feed is summed up once, when
+    the job is made. A site's current month is the latest in which it has daily rows.
     """
 
     def __init__(self, folder: Location, monthly: DataFrame, model: Model):
         super().__init__(folder)
         require_features(model, THREE_INPUT_FEATURES)
-        self.monthly, self.model = monthly, model
+        self.model = model
+        self.totals = materialize(monthly_totals(monthly), "monthly-totals")
+        self.anchors = materialize(latest_anchors(monthly), "anchors")
         site_month = "site_id bigint, aniomes int"
         tally_schema = f"{site_month}, is_partial boolean, {TALLY_SCHEMA}"
         self.tallies = ParquetTable.create(folder / "tallies", tally_schema, BY_MONTH)
@@ -66,8 +68,8 @@ class LiveEstimates(StreamJob):
         """Score the given site-months. Their features also look at the snapshots of the month before."""
         with_previous = months.union(months.withColumn(MONTH, shift_month_key(F.col(MONTH), -1)))
         days = pair_tallies(self.tallies.read_matching(with_previous, _SITE_MONTH), BY_SITE, [PORTAL])
-        timeline = latest_month_rows(timeline_of_days(days, self.monthly))
-        anchors = latest_anchors(self.monthly)
+        totals, anchors = (rows.join(months.select(SITE), SITE, "left_semi") for rows in (self.totals, self.anchors))
+        timeline = latest_month_rows(timeline_of_days(days, totals))
         return score_from_anchors(timeline, THREE_INPUT_FEATURES, self.model, anchors, DEFAULT_OPTIONS)
 
 

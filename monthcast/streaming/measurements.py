@@ -13,7 +13,7 @@ from monthcast.operators.windows import add_trailing, running_totals
 from monthcast.plans.features import window_statistics
 from monthcast.schemas import BY_SITE, DATE, LOADED_AT, MEASUREMENTS, METRICS, MONTH, ORIGIN, SECTIONS, SITE, VIEW
 from monthcast.sinks.parquet_table import BY_MONTH, BY_MONTH_OF_DATE, Batch, ParquetTable
-from monthcast.storage import Location
+from monthcast.storage import Location, materialize
 from monthcast.streaming.job import StreamJob
 
 _SITE_DAY = [SITE, DATE]
@@ -119,13 +119,13 @@ class MonthProgress(StreamJob):
 
     def __init__(self, folder: Location, monthly: DataFrame):
         super().__init__(folder)
-        self.monthly = monthly
+        self.last_months = materialize(last_month_totals(monthly), "monthly-totals")
         self.snapshots = ParquetTable.create(folder / "snapshots", _DAY_USERS, BY_MONTH)
         self.table = ParquetTable.create(folder / "month_progress", self.SCHEMA, f"{MONTH} div 100")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self.snapshots.upsert(daily_totals(rows), _SITE_MONTH, combine=_add_up, batch=batch)
-        days = self.snapshots.last_written().join(last_month_totals(self.monthly), _SITE_MONTH, "left")
+        days = self.snapshots.last_written().join(self.last_months, _SITE_MONTH, "left")
         months = days.groupBy(*_SITE_MONTH, "Users_d1").agg(
             F.max(DATE).alias(DATE),
             F.max_by("users", DATE).alias("users_partial"),

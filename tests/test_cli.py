@@ -3,14 +3,22 @@ import pickle
 from operator import itemgetter
 from types import SimpleNamespace
 
+import pytest
+
 from monthcast.cli import main
 from monthcast.jobs.publish import EstimateTables
 from monthcast.jobs.training import saved_options
 from monthcast.jobs.warehouse import Warehouse
+from monthcast.models.scoring import ModelKindError
+from monthcast.models.trained import TrainedModel
 from monthcast.operators.comparisons import Lookup
+from monthcast.plans.features import build_features
 from monthcast.queries import features_sql, steps_sql
 from monthcast.schemas import ESTIMATE_KEY
 from monthcast.sources.embedded import embedded_database
+from monthcast.sources.exports import read_csv
+from monthcast.sources.feeds import Feeds
+from monthcast.storage import Location
 from tests.builders import tuples
 from tests.sql_comparison import assert_matches_sql
 
@@ -54,6 +62,26 @@ def test_csv_files_of_one_series_with_a_pickled_model(spark, tmp_path):
     assert tuples(result) == [(0, "day", "20240201", 150.5), (0, "month", "202402", 150.0)]
 
 
+def test_a_trained_level_model_is_not_halved_and_serves_no_daily_run(spark, data_dir, tmp_path):
+    model, header = f"{tmp_path}/model", "FechaFiltro,Origen,Users,Sessions,Pageviews\n"
+    main(["train", "--data", data_dir, "--level", "--partitions=3", "--before-month=202403", "--output", model])
+    assert TrainedModel.load(Location(spark, model)).learner.partitions == 3
+
+    (tmp_path / "daily").write_text(header + "2024-02-01,Portal,600,800,2000\n")
+    (tmp_path / "monthly").write_text(header + "2024-01-31,Portal,10000,1,1\n")
+    files = [f"--{name}={tmp_path / name}" for name in ("daily", "monthly", "output")]
+    main(["from-csv", "--site-id=0", "--trained", model, *files])
+    feeds = Feeds(**{name: read_csv(spark, f"{tmp_path}/{name}", site_id=0) for name in ("daily", "monthly")})
+    predicted = TrainedModel.load(Location(spark, model)).transform(build_features(feeds))
+    days = spark.read.parquet(f"{tmp_path}/output").where("grain = 'day'")
+    assert tuples(days, "estimate") == tuples(predicted, "prediction")
+
+    with pytest.raises(ModelKindError):
+        main(["from-csv", "--site-id=0", "--scale=0.5", "--trained", model, *files])
+    with pytest.raises(ModelKindError):
+        main(["daily", "--data", data_dir, "--trained", model, "--output", f"{tmp_path}/tables"])
+
+
 def test_queries_are_listed_and_run_by_name(spark, data_dir, folder, capsys):
     main(["list"])
     assert "monthly_targets: Each site's monthly users" in capsys.readouterr().out

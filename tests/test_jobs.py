@@ -5,27 +5,30 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from monthcast.jobs.daily import catch_up, run_daily
-from monthcast.jobs.exports import estimate_from_exports
+from monthcast.jobs.daily import catch_up, estimate_run, run_daily
+from monthcast.jobs.exports import FaultyExportError, estimate_from_exports, load_whole_files
 from monthcast.jobs.publish import EstimateTables
 from monthcast.jobs.refresh import refresh_features, store_features
 from monthcast.jobs.warehouse import Warehouse
 from monthcast.models.scoring import MissingFeatureError
 from monthcast.operators.comparisons import Lookup
-from monthcast.plans.extract import Run
+from monthcast.plans.estimates import estimate_levels
+from monthcast.plans.extract import FAILURES, Run, validate_all_sites
 from monthcast.plans.features import FeatureOptions, build_features
 from monthcast.schemas import ESTIMATE_KEY, TABLES
 from monthcast.sinks.checks import SchemaMismatchError, TableCatalog
 from monthcast.sinks.parquet_table import ParquetTable
 from monthcast.sinks.sql_table import SqlTable
 from monthcast.sources.embedded import embedded_database
+from monthcast.sources.exports import LINE_SCHEMA
 from monthcast.sources.feeds import Feeds
 from monthcast.sources.small import small_table
 from tests.builders import feed, measurement, tree_model, tuples
 from tests.sql_comparison import assert_same_rows
 
 RUN = Run(datetime(2024, 3, 31, 6))
-GOOD, NO_ANCHOR, FAILS_LATER = 1, 2, 3
+GOOD, NO_ANCHOR, FAILS_LATER, MISSPELLED = 1, 2, 3, 4
+FAILED = [(NO_ANCHOR, "no_anchor"), (FAILS_LATER, "null_metric"), (MISSPELLED, "no_anchor")]
 
 # Predicts 0.5 up to 10 users and 3 above, and 100 more if last month's snapshot was found.
 MODEL = tree_model(("users", 10, True, 0.5, 3), ("partial_today_vs_lastmonth", -1e9, True, 0, 100))
@@ -53,6 +56,7 @@ def feeds(spark):
         measurement("2024-02-29", 1000, site=GOOD),
         measurement("2024-03-31", 2000, site=GOOD),
         measurement("2022-01-31", 500, site=FAILS_LATER),
+        measurement("2024-02-29", 700, site=MISSPELLED, origin="Protal", loaded="2024-03-30 06:00:00"),
     ]
     partial = [measurement("2024-02-29", 900, site=GOOD), measurement("2024-03-30", 950, site=GOOD)]
     return Feeds(daily=feed(spark, daily), monthly=feed(spark, monthly), partial=feed(spark, partial))
@@ -87,8 +91,8 @@ def test_a_run_stopped_between_its_writes_is_repaired_by_a_rerun(feeds, tables,
 
     outcome = run_daily(feeds, MODEL, tables, RUN)
     assert tuples(tables.read()) == PUBLISHED
-    assert tuples(outcome.failures, "site_id", "reason") == [(NO_ANCHOR, "no_anchor"), (FAILS_LATER, "null_metric")]
-    assert "2 failed sites" in caplog.text
+    assert tuples(outcome.failures, "site_id", "reason") == FAILED
+    assert "3 failed sites" in caplog.text
 
 
 def test_the_same_holds_in_a_database(spark, feeds, monkeypatch):
@@ -98,7 +102,7 @@ def test_the_same_holds_in_a_database(spark, feeds, monkeypatch):
         warehouse = Warehouse(database)
         with stopping_at_monthly_write(monkeypatch, SqlTable):
             warehouse.run_daily(MODEL, RUN)
-        assert warehouse.run_daily(MODEL, RUN).failures.count() == 2
+        assert tuples(warehouse.run_daily(MODEL, RUN).failures, "site_id", "reason") == FAILED
         assert tuples(warehouse.estimate_tables().read()) == PUBLISHED
 
 
@@ -122,7 +126,7 @@ def test_a_database_of_one_series_keeps_its_own_names(spark, feeds):
 def test_lag_and_history_start_move_the_windows(feeds, tables):
     outcome = run_daily(feeds, MODEL, tables, replace(RUN, lag_days=2, history_start=date(2023, 1, 1)))
     assert tuples(tables.daily.read(), "site_id", "ukey") == [(GOOD, "20240328")]
-    assert tuples(outcome.failures, "site_id", "reason") == [(NO_ANCHOR, "no_anchor"), (FAILS_LATER, "no_anchor")]
+    assert tuples(outcome.failures, "site_id", "reason") == [(site, "no_anchor") for site, _ in FAILED]
 
 
 def test_last_months_snapshot_is_found_in_the_partial_feed(feeds, tables):
@@ -164,8 +168,9 @@ def test_catch_up_resumes_and_keeps_what_earlier_runs_wrote(feeds, tables, folde
         ]
     )
     assert [(site, time.day, reason) for site, time, reason in tuples(failures)] == [
-        *((NO_ANCHOR, run_day, "no_anchor") for run_day in (29, 30, 31)),
+        *((NO_ANCHOR, run_day, "no_anchor") for run_day in (29, 30, 31, 1, 2)),
         (FAILS_LATER, 31, "null_metric"),
+        *((MISSPELLED, run_day, "no_anchor") for run_day in (30, 31, 1, 2)),
     ]
 
 
@@ -195,3 +200,20 @@ def test_a_refreshed_feature_table_equals_a_rebuilt_one(data, folder):
     assert refresh_features(table, feeds, loaded_since=datetime(2100, 1, 1)).isEmpty()
     assert_same_rows(table.read(), build_features(feeds))
     assert old_files & set(table.read().inputFiles())
+
+
+def test_a_run_reports_exactly_the_sites_that_validation_fails(data):
+    failed = validate_all_sites(data.feeds(), RUN).where(F.col("status").isin(*FAILURES))
+    reported = estimate_run(data.feeds(), MODEL, RUN).failures
+    assert tuples(reported, "site_id", "reason") == tuples(failed, "site_id", "status") != []
+
+
+def test_every_feature_row_is_scored(data):
+    assert estimate_levels(data.feeds(), MODEL).days.count() == build_features(data.feeds()).count()
+
+
+def test_a_load_that_must_not_fail_writes_nothing_on_a_fault(data, folder):
+    table = ParquetTable.create(folder, LINE_SCHEMA)
+    with pytest.raises(FaultyExportError, match="of file"):
+        load_whole_files(data.table("export_files"), table, fail_on_fault=True)
+    assert table.read().isEmpty()

@@ -1,6 +1,5 @@
 """The queries return what their DuckDB statements do, and report and write what they should."""
 
-import logging
 from importlib import import_module
 from pathlib import Path
 
@@ -8,6 +7,7 @@ import pytest
 
 from monthcast.queries import common_sql
 from monthcast.queries.listing import all_queries
+from monthcast.storage import Location
 from tests.sql_comparison import assert_matches_sql
 
 QUERIES = all_queries()
@@ -33,11 +33,12 @@ def test_order_by_date_is_newest_first(spark, data_dir):
 
 
 def test_building_features_reports_rows_around_the_origin_filter(spark, data, data_dir, caplog):
-    with caplog.at_level(logging.INFO, "monthcast"):
-        QUERIES["feature_table_two_input"](spark, data_dir)
+    QUERIES["feature_table_two_input"](spark, data_dir)
+    saved = Location(spark, caplog.messages[-1].split()[-1]).read_json()
     for name, rows in data.feeds(with_partial=False).by_name().items():
         counts = {"feed": name, "raw_rows": rows.count(), "kept_rows": rows.where("origen = 'Portal'").count()}
         assert str(counts) in caplog.text
+        assert counts in saved
 
 
 def test_estimating_reports_sites_without_an_anchor(spark, data_dir, caplog):
