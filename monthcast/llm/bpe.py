@@ -40,7 +40,6 @@ class LexiconCodec:
             lambda batch: tokenizer.load().spaced_words(batch.column(0))[0].value_counts().flatten(),
             "word string, count long",
         )
-        merge = batch_function(spark, lambda listed: _merger(tokenizer.load())(listed), "array<int>")
         frequent = (
             counts.where(F.octet_length("word") <= _LONGEST_LISTED_BYTES)
             .groupBy("word")
@@ -48,12 +47,12 @@ class LexiconCodec:
             .where(F.col("count") > 1)
             .orderBy(F.desc("count"), "word")
             .limit(words)
-            .select("word", merge("word").alias("ids"))
-            .toArrow()
-            .to_pydict()
+            .toArrow()["word"]
+            .combine_chunks()
         )
+        ids = Merger(tokenizer.load()).encode(frequent)
         content = io.BytesIO()
-        np.save(content, compile_transducer(dict(zip(frequent["word"], frequent["ids"], strict=True))))
+        np.save(content, compile_transducer(dict(zip(frequent.to_pylist(), ids.to_pylist(), strict=True))))
         file = shared_file(spark, "lexicon", "npy", content.getvalue())
         spark.sparkContext.addFile(file.path)
         return cls(tokenizer, file.name)

@@ -75,7 +75,9 @@ def test_codec_agrees_with_the_library_on_listed_and_unseen_words(spark, files,
     rows = with_odd_rows([prose(1, 30_000), prose(2, 3000).replace(" ", ""), "a" * 5001 + " " + "=" * 300])
     codec = LexiconCodec.compile(documents(spark, rows), files[name], words=500)
     lexicon = Transducer(np.load(SparkFiles.get(codec.lexicon_file), mmap_mode="r"))
-    assert lexicon.look_up(pa.array({f" {word}" for word in rows[0][1].split()}))[0].sum() == 500
+    counts = Counter(f" {word}" for _, text in rows for word in (text or "").split(" ")[1:] if word.isalpha())
+    by_frequency = sorted(counts, key=lambda word: (-counts[word], word))
+    assert np.flatnonzero(lexicon.look_up(pa.array(by_frequency))[0]).tolist() == list(range(500))
 
     result = codec.decode(codec.encode(documents(spark, rows))).collect()
     assert Counter((row.doc_id, row.text) for row in result) == Counter(rows)
