@@ -24,5 +24,6 @@ def report_figures(summary: DataFrame, subject: str) -> list[dict]:
     file = work_folder(summary.sparkSession, subject.lower().replace(" ", "-")) / "figures.json"
     file.create_json(rows)
     # Python shows nothing below a warning until logging is set up, and a job's report has to reach its operator.
-    logger.warning("%s: %s, saved in %s", subject, rows, file.path)
+    for row in rows:
+        logger.warning("%s: %s, saved in %s", subject, row, file.path)
     return rows
