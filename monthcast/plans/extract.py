@@ -12,6 +12,7 @@ from monthcast.functions.calendar import local_time
 from monthcast.operators.comparisons import Lookup
 from monthcast.operators.monthly import LAGS
 from monthcast.operators.origins import resembles_origin
+from monthcast.operators.skew import join_skewed
 from monthcast.schemas import BY_SITE, DATE, FEED, FEED_NAMES, LOADED_AT, ORIGIN, PORTAL, SITE
 from monthcast.sources.feeds import Feeds, lacks_metric
 
@@ -106,8 +107,8 @@ def with_recency(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     The dates are ranked and joined back, since a window over the raw rows would give one task a whole site.
     """
     newest_first = Window.partitionBy(*keys).orderBy(F.desc(DATE))
-    dates = rows.select(*keys, DATE).distinct().withColumn("recency", F.row_number().over(newest_first))
-    return rows.join(dates, [*keys, DATE]).select(*rows.columns, "recency")
+    dates = rows.groupBy(*keys, DATE).count().withColumn("recency", F.row_number().over(newest_first))
+    return join_skewed(rows, dates, [*keys, DATE], "count").select(*rows.columns, "recency")
 
 
 def validate_extracts(extracts: Feeds, origin: str, keys: Sequence[str] = BY_SITE) -> DataFrame:
