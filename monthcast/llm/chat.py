@@ -19,7 +19,7 @@ from monthcast.llm.ragged import list_offsets, offsets_of, pack_lists, unpack_li
 from monthcast.llm.tokenizer import TokenizerFile
 from monthcast.llm.workers import map_batches
 
-_KEYS = "conv_id long, part struct<block: long, slice: int>"
+_KEYS = "conv_id long, part struct<block: long, slice: int>, whole boolean"
 
 
 class Escaper:
@@ -56,22 +56,29 @@ class ChatTemplate:
     train_on_end: bool = False
 
     def format(self, turns: DataFrame, *, part_turns: int = 512) -> DataFrame:
-        """A row per conversation: ``conv_id``, ``part``, ``ids``, ``loss_mask`` and the ``formatted`` string.
+        """A row per conversation: ``conv_id``, ``part``, ``whole``, ``ids``, ``loss_mask`` and the ``formatted`` text.
 
         ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. So that no task has to
         gather a huge conversation, every ``part_turns`` turn numbers start a new row, and no row has more turns than
-        that. In order of ``part``, the rows make up the whole. Null roles and texts are empty, null turns come last,
-        equal ones go by role and text, repeated rows stay, and rows without ``conv_id`` are one conversation.
+        that. In order of ``part``, the rows make up the conversation, and ``whole`` says that it has just this one.
+        Null roles and texts are empty, null turns come last, equal ones go by role and text, repeated rows stay, and
+        rows without ``conv_id`` are one conversation.
         """
         role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
         block = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(2**63 - 1)).alias("block")
-        place = F.row_number().over(Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")) - 1
+        # Within a struct, a null id joins like any other.
+        keyed = turns.select(F.struct("conv_id").alias("key"), "turn", block, role, text)
+        is_split = (F.count("*").over(Window.partitionBy("key")) > 1) | (F.col("count") > part_turns)
+        split = keyed.groupBy("key", "block").count().select("key", "block", is_split.alias("split")).where("split")
+
+        place = F.row_number().over(Window.partitionBy("key", "block").orderBy("turn", "role", "text")) - 1
+        part, whole = F.struct("block", "slice").alias("part"), F.isnull("split").alias("whole")
         parts = (
-            turns.select("conv_id", "turn", block, role, text)
-            .withColumn("place", place)
-            .groupBy("conv_id", "block", F.floor(F.col("place") / part_turns).cast("int").alias("slice"))
+            keyed.withColumn("place", place)
+            .groupBy("key", "block", F.floor(F.col("place") / part_turns).cast("int").alias("slice"))
             .agg(F.sort_array(F.collect_list(F.struct("place", F.array("role", "text").alias("pair")))).alias("turns"))
-            .select("conv_id", F.struct("block", "slice").alias("part"), F.flatten("turns.pair").alias("segments"))
+            .join(split, ["key", "block"], "left")
+            .select("key.conv_id", part, whole, F.flatten("turns.pair").alias("segments"))
         )
         outputs = "ids array<int>, loss_mask array<boolean>, formatted string"
         return map_batches(parts, self._assemble, f"{_KEYS}, {outputs}")
@@ -79,7 +86,8 @@ class ChatTemplate:
     def read_back(self, formatted: DataFrame) -> DataFrame:
         """What each row's ids and mask say: unescaped ``roles``, ``texts`` and ``loss_texts``, and ``formatted``."""
         texts = "roles array<string>, texts array<string>, loss_texts array<string>, formatted string"
-        return map_batches(formatted.select("conv_id", "part", "ids", "loss_mask"), self._parse, f"{_KEYS}, {texts}")
+        tokens = formatted.select("conv_id", "part", "whole", "ids", "loss_mask")
+        return map_batches(tokens, self._parse, f"{_KEYS}, {texts}")
 
     def _escaper(self) -> Escaper:
         return Escaper([*self.markers, *self.other_controls, *self.tokenizer.load().added])
@@ -104,7 +112,7 @@ class ChatTemplate:
 
         offsets = np.append(opening, len(ids))[first_turns]
         strings = self._render(escaped, first_turns)
-        return [batch["conv_id"], batch["part"], pack_lists(ids, offsets), pack_lists(mask, offsets), strings]
+        return [*_keys(batch), pack_lists(ids, offsets), pack_lists(mask, offsets), strings]
 
     def _parse(self, batch: pa.RecordBatch) -> list:
         (ids, offsets), (mask, _) = unpack_lists(batch["ids"]), unpack_lists(batch["loss_mask"])
@@ -119,9 +127,13 @@ class ChatTemplate:
         escaped, under_loss = decode(ids < opening, segment_starts), decode((ids < opening) & mask, turn_starts)
         per_turn = (pa.array(map(unescape, each), pa.string()) for each in (escaped[::2], escaped[1::2], under_loss))
         per_row = (pack_lists(each, first_turns) for each in per_turn)
-        return [batch["conv_id"], batch["part"], *per_row, self._render(escaped, first_turns)]
+        return [*_keys(batch), *per_row, self._render(escaped, first_turns)]
 
     def _render(self, escaped: list[str], first_turns: np.ndarray) -> list[str]:
         opening, middle, closing = self.markers
         turns = [opening + role + middle + text + closing for role, text in batched(escaped, 2)]
         return ["".join(turns[start:end]) for start, end in pairwise(first_turns)]
+
+
+def _keys(batch: pa.RecordBatch) -> list[pa.Array]:
+    return [batch["conv_id"], batch["part"], batch["whole"]]

@@ -35,9 +35,29 @@ def ids_crc32(spark: SparkSession, ids: str) -> Column:
 
 
 def conversation_digests(parts: DataFrame) -> DataFrame:
-    """A row per conversation, from ``ChatTemplate.read_back``. Parts stream by in order and are never held together."""
-    ordered = parts.withColumn("formatted", F.length("formatted")).repartition("conv_id")
-    return map_partitions(ordered.sortWithinPartitions("conv_id", "part"), _digest_partition, _CONVERSATION_DIGESTS)
+    """A row per conversation, from ``ChatTemplate.read_back``.
+
+    A conversation of one part is digested where it lies. Only the texts of longer ones are shuffled; their parts stream
+    by in order and are never held together.
+    """
+
+    def digest_if_whole(text: Column) -> Column:
+        return F.when(F.col("whole"), F.unhex(F.sha2(text, 256))).otherwise(text.cast("binary"))
+
+    lines = F.zip_with("roles", "texts", lambda role, text: F.concat(role, F.lit("\n"), text, F.lit("\n")))
+    loss = F.array_join("loss_texts", "")
+    reduced = parts.select(
+        "conv_id",
+        "part",
+        "whole",
+        F.size("roles").alias("n_turns"),
+        digest_if_whole(F.array_join(lines, "")).alias("turns"),
+        F.length(loss).alias("loss_chars"),
+        digest_if_whole(loss).alias("loss"),
+        F.length("formatted").alias("formatted_chars"),
+    )
+    ordered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_partitions(ordered, _digest_partition, _CONVERSATION_DIGESTS)
 
 
 def _digest_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -51,9 +71,11 @@ def _digest(parts: Iterator[dict]) -> tuple[int, str, int, str, int]:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     turn_count = loss_chars = formatted_chars = 0
     for part in parts:
-        turns.update("".join(f"{role}\n{text}\n" for role, text in zip(part["roles"], part["texts"])).encode())
-        loss.update("".join(part["loss_texts"]).encode())
-        turn_count += len(part["roles"])
-        loss_chars += sum(map(len, part["loss_texts"]))
-        formatted_chars += part["formatted"]
+        turn_count += part["n_turns"]
+        loss_chars += part["loss_chars"]
+        formatted_chars += part["formatted_chars"]
+        if part["whole"]:
+            return turn_count, part["turns"].hex(), loss_chars, part["loss"].hex(), formatted_chars
+        turns.update(part["turns"])
+        loss.update(part["loss"])
     return turn_count, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
