@@ -29,8 +29,10 @@ _LOOK_ALIKES = {
     "z": "ζ",
 }
 _HOMOGLYPHS = {ord(other): latin for latin, others in _LOOK_ALIKES.items() for other in others}
+# What a 1 within a word folds to: it may stand for an i or an l.
+STROKE = "|"
 # Digits and signs that are written for letters.
-_SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s"}
+_SUBSTITUTES = {"0": "o", "1": STROKE, "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s"}
 _AS_LETTERS = str.maketrans(_SUBSTITUTES)
 _SUBSTITUTE_RUN = re.compile("[0-9@$][0-9@$]*")
 _LOOSE_ACCENTS = range(0x300, 0x370)
@@ -55,7 +57,8 @@ def fold(text: str | None) -> str:
     """The words of ``text`` in their plainest spelling, joined by one space.
 
     Case, width and font variants, look-alike letters, invisible characters and stacked accents are undone. Digits and
-    signs become letters within words, while numbers stay. Accented letters stay too, since they tell words apart.
+    signs within words become letters or the ``STROKE``, while numbers stay. Accented letters stay too, since they tell
+    words apart.
     """
     letters = unicodedata.normalize("NFKC", text or "").lower().translate(_CHARACTERS)
     return " ".join(_SUBSTITUTE_RUN.sub(_undo_substitutes, f" {letters} ").split())

@@ -4,6 +4,7 @@ Scoring is a map over the documents. A lexicon can be written by hand or learnt
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from monthcast.llm.folding import fold
+from monthcast.llm.folding import STROKE, fold
 from monthcast.llm.workers import batch_function
 
 THRESHOLD = 0.5
@@ -30,20 +31,32 @@ class Hit(NamedTuple):
 
 
 class Matcher:
-    """Finds terms, words or phrases, as whole words and outside of exception phrases."""
+    """Finds terms, words or phrases, as whole words and outside of exception phrases.
+
+    The automaton reads i, l and the stroke as one letter. Each match is then compared with the term's own spelling, so
+    that "fa1l" is found for "fail" and "fall" is not.
+    """
 
     _EXCEPTION = -1
 
     def __init__(self, terms: Iterable[str], exceptions: Iterable[str]):
-        self._automaton = ahocorasick.Automaton()
+        spellings = defaultdict(dict)
         for number, phrase in [*enumerate(terms), *((self._EXCEPTION, phrase) for phrase in exceptions)]:
             if folded := fold(phrase):
-                self._automaton.add_word(self._searchable(folded), (len(folded), number))
+                spellings[self._searchable(folded)][folded] = number
+        self._automaton = ahocorasick.Automaton()
+        for searchable, numbers in spellings.items():
+            self._automaton.add_word(searchable, numbers)
         self._automaton.make_automaton()
 
     def find(self, folded: str) -> list[Hit]:
         matches = self._automaton.iter(self._searchable(folded)) if len(self._automaton) else ()
-        found = [Hit(last - 1 - length, last - 1, number) for last, (length, number) in matches]
+        found = []
+        for last, numbers in matches:
+            for spelling, number in numbers.items():
+                start, end = last - 1 - len(spelling), last - 1
+                if all(seen in (letter, STROKE) for seen, letter in zip(folded[start:end], spelling, strict=True)):
+                    found.append(Hit(start, end, number))
         hits, excepted_until = [], 0
         for hit in sorted(found, key=lambda each: (each.start, each.term)):
             if hit.term == self._EXCEPTION:
@@ -54,8 +67,7 @@ class Matcher:
 
     @staticmethod
     def _searchable(folded: str) -> str:
-        # A 1 may stand for an i or an l, so the two have to match each other.
-        return f" {folded} ".replace("l", "i")
+        return f" {folded} ".replace("l", "i").replace(STROKE, "i")
 
 
 @dataclass(frozen=True)
