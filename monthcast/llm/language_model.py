@@ -4,8 +4,8 @@ Tokens are words, with A to Z in lower case, and one end per text. The states em
 and all others through one *rare* symbol, whose probability those share by their smoothed counts. The model is thus a
 distribution over the same tokens as the unigram *base*, and the two scores can be compared.
 
-The counts of all tokens stay in a table. Only a bounded head of it is broadcast, and the tail is joined, which then has
-no frequent keys.
+The counts of all tokens stay in a table. Only a bounded head of it is broadcast, and the tail is joined. A token that
+was rare in training may still fill the scored texts, so those that crowd a batch are joined under a salt.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthcast.llm.hmm import HiddenMarkovModel
+from monthcast.llm.keys import join_salted, with_salt
 from monthcast.llm.ragged import list_offsets, offsets_of, owners, pack_bytes, pack_lists, places, unpack_bytes
 from monthcast.llm.workers import batch_function, map_batches, map_partitions
 from monthcast.storage import materialize
@@ -31,6 +32,8 @@ SMOOTHING = 0.5
 _SYMBOL = np.dtype("<u2")
 _RUNS_AT_ONCE = 1024
 _INITIAL_STAY = 0.9
+# The most rows of one token that a batch may send to one task of the plain join.
+_CROWD = 8
 
 
 @dataclass(frozen=True)
@@ -111,14 +114,16 @@ class LanguageModel:
         score = batch_function(
             documents.sparkSession,
             lambda texts: _score_listed(texts, vocabulary.value, hmm.value),
-            "struct<n_tokens: long, n_known: long, base_score: double, score: double, unlisted: array<string>>",
+            "struct<n_tokens: long, n_known: long, base_score: double, score: double,"
+            " sparse: array<string>, crowded: array<string>>",
         )
         scored = documents.select("doc_id", score("text").alias("scores")).select("doc_id", "scores.*")
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "listed-scores")
 
+        sparse, crowded = (scored.select("row", F.explode(name).alias("token")) for name in ("sparse", "crowded"))
         gains = (
-            scored.select("row", F.explode("unlisted").alias("token"))
-            .join(self.token_counts, "token")
+            sparse.join(self.token_counts, "token")
+            .unionByName(join_salted(with_salt(crowded, "row"), self.token_counts, ["token"]))
             .groupBy("row")
             .agg(F.count("*").alias("found"), F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("gain"))
         )
@@ -188,17 +193,20 @@ def _initial_counts(symbols: np.ndarray, offsets: np.ndarray, states: int, symbo
 
 
 def _score_listed(texts: pa.Array, vocabulary: Vocabulary, hmm: HiddenMarkovModel) -> pa.StructArray:
-    """Each text's figures as if its unlisted tokens had never been seen, and those tokens."""
+    """Each text's figures as if its unlisted tokens had never been seen, and those tokens, sparse or crowded."""
     tokens, offsets = _tokenize(texts)
     ranks = vocabulary.ranks(tokens)
     unlisted = ranks == len(vocabulary.tokens)
-    unlisted_offsets = offsets_of(unlisted)[offsets]
+    unlisted_tokens, unlisted_offsets = tokens.filter(unlisted), offsets_of(unlisted)[offsets]
+    numbered = unlisted_tokens.dictionary_encode().indices.to_numpy()
+    crowded = np.bincount(numbered)[numbered] > _CROWD
     base, given_symbol = (np.add.reduceat(each[ranks], offsets[:-1]) for each in vocabulary.log_probabilities())
     columns = {
         "n_tokens": np.diff(offsets),
         "n_known": np.diff(offsets - unlisted_offsets),
         "base_score": base,
         "score": hmm.log10_likelihoods(np.minimum(ranks, vocabulary.emitted), offsets) + given_symbol,
-        "unlisted": pack_lists(tokens.filter(unlisted), unlisted_offsets),
+        "sparse": pack_lists(unlisted_tokens.filter(~crowded), offsets_of(~crowded)[unlisted_offsets]),
+        "crowded": pack_lists(unlisted_tokens.filter(crowded), offsets_of(crowded)[unlisted_offsets]),
     }
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
