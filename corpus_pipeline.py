@@ -2,18 +2,21 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the tables. All but the last
 return the columns that they were given. Odd rows fare as the operators say: a null text is an empty one, and a null or
-repeated id is no reason to drop a row.
+repeated id is no reason to drop a row. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.llm.packing import pack
+from monthcast.llm.packing import assemble, pack
 from monthcast.llm.queries import SEQUENCE_TOKENS, document_pieces, toxicity_lexicon
 from monthcast.llm.simhash import drop_near_duplicates
 from monthcast.llm.substrings import remove_repeats
+from monthcast.session import build_session
 from monthcast.sources.dataset import Dataset
-from monthcast.storage import materialize
+from monthcast.storage import Location, materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,3 +53,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Turn a folder's documents into training sequences, written as Parquet with one row per sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    options, spark = parser.parse_args(arguments), build_session()
+    if Location(spark, options.output).exists():
+        parser.error(f"{options.output} already exists")
+    assemble(run(spark, options.data)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

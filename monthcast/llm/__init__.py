@@ -1,5 +1,6 @@
 """Operators that turn a text corpus into training data for language models.
 
 A table of *documents* has ``doc_id`` and ``text``, and any other columns. Throughout, a null text is an empty one, and
-every row is a document of its own, even if its id is null or repeats. Nothing else in the library imports this package.
+every row is a document of its own, even if its id is null or repeats. An empty table gives an empty result with the
+usual columns. Nothing else in the library imports this package.
 """

@@ -1,9 +1,11 @@
 from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from monthcast.llm.queries import BYTE_TOKENIZER
+from monthcast.llm.queries import BYTE_TOKENIZER, END_ID, SEQUENCE_TOKENS
 from monthcast.sources.small import small_table
 from monthcast.storage import materialize
 from tests.llm.corpora import documents, prose
@@ -39,6 +41,22 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert dict(tokens.collect()) == {doc_id: len(encode(text or "")) + 1 for doc_id, text in final}
 
 
+def test_the_command_writes_sequences_that_hold_every_document_and_never_overwrites(spark, tmp_path, libraries):
+    rows = [(number, prose(number, 20 + 5 * number)) for number in range(30)]
+    write_tables(spark, tmp_path, rows, [])
+    arguments = ["--data", str(tmp_path), "--output", f"{tmp_path}/sequences"]
+    corpus_pipeline.main(arguments)
+
+    found = []
+    for sequence in spark.read.parquet(f"{tmp_path}/sequences").collect():
+        ids = np.frombuffer(sequence.ids, "<u4")
+        assert len(ids) <= SEQUENCE_TOKENS
+        found += zip(sequence.doc_ids, map(list, np.split(ids, sequence.offsets[1:])), strict=True)
+    assert sorted(found) == [(doc_id, [*libraries[BYTE_TOKENIZER].encode(text).ids, END_ID]) for doc_id, text in rows]
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+
+
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
