@@ -91,7 +91,7 @@ class LanguageModel:
         counts = map_batches(texts, _count_tokens, "token string, count long")
         counts = materialize(counts.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
         total, distinct = counts.agg(F.sum("count"), F.count("*")).first()
-        head = counts.orderBy(F.desc("count"), "token").limit(listed_tokens).toArrow()
+        head = _most_frequent(counts, listed_tokens)
         emitted = min(emitted_tokens, len(head))
         vocabulary = context.broadcast(
             Vocabulary(head["token"].combine_chunks(), head["count"].to_numpy(), emitted, total or 0, distinct)
@@ -146,6 +146,18 @@ def _count_tokens(batch: pa.RecordBatch) -> list:
     return _tokenize(batch["text"])[0].value_counts().flatten()
 
 
+def _most_frequent(counts: DataFrame, most: int) -> pa.Table:
+    """The first ``most`` tokens by falling count, then by spelling.
+
+    A plain top-k would send that many rows of every partition to one task. So a histogram of the counts first gives
+    the least count that can be among them.
+    """
+    histogram = counts.groupBy("count").agg(F.count("*").alias("tokens")).orderBy(F.desc("count")).limit(most).toArrow()
+    last = int(np.searchsorted(np.cumsum(histogram["tokens"].to_numpy()), most))
+    least = histogram["count"][last].as_py() if last < len(histogram) else 0
+    return counts.where(F.col("count") >= least).orderBy(F.desc("count"), "token").limit(most).toArrow()
+
+
 def _runs(texts: pa.Array, vocabulary: Vocabulary, run_tokens: int) -> pa.Array:
     tokens, offsets = _tokenize(texts)
     symbols = pc.index_in(tokens, vocabulary.tokens[: vocabulary.emitted]).fill_null(vocabulary.emitted)
