@@ -16,7 +16,7 @@ from monthcast.jobs.training import TrainingData, saved_options, train_and_save
 from monthcast.jobs.warehouse import Warehouse
 from monthcast.models.python_model import PythonModel
 from monthcast.models.scoring import CHANGE, LEVEL, Model
-from monthcast.models.trained import DEFAULT_LEARNER, Learner, TrainedModel
+from monthcast.models.trained import Learner, TrainedModel
 from monthcast.models.trees import TreeModel
 from monthcast.operators.comparisons import Lookup
 from monthcast.plans.estimates import estimate_levels
@@ -149,7 +149,7 @@ def _parser() -> ArgumentParser:
     train.add_argument("--before-month", type=int, required=True, metavar="YYYYMM", help="first month not learned")
     train.add_argument("--level", action="store_true", help="a level model for from-csv instead of a change model")
     train.add_argument("--two-input", action="store_true", help="leave out the month-to-date feed, as --level does")
-    train.add_argument("--partitions", type=int, default=DEFAULT_LEARNER.partitions, help="about one per 250,000 rows")
+    train.add_argument("--partitions", type=int, help="by default at least one per 250,000 training rows")
     train.add_argument("--output", required=True, help="new folder for the model")
 
     query = command("query", _query, "run a ready-made query", _add_data, _add_result)
