@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from monthcast.functions.arithmetic import total
 from monthcast.functions.calendar import month_key, month_number, shift_month_key
 from monthcast.operators.origins import usable_rows
+from monthcast.partitioning import deal
 from monthcast.schemas import BY_SITE, DATE, MONTH, PORTAL
 
 MONTH_USERS = "month_users"
@@ -27,7 +28,7 @@ def last_month_totals(monthly: DataFrame, keys: Sequence[str] = BY_SITE) -> Data
     return monthly_totals(monthly, keys).select(*keys, following, F.col(MONTH_USERS).alias("Users_d1"))
 
 
-def attach_months(days: DataFrame, totals: DataFrame, keys: Sequence[str] = BY_SITE) -> DataFrame:
+def attach_months(days: DataFrame, totals: DataFrame, keys: Sequence[str] = BY_SITE, partitions: int = 1) -> DataFrame:
     """Give each day the ``LAGS`` and ``LABELS`` of its month, from ``monthly_totals``.
 
     A lag is the total of exactly so many calendar months earlier, null if that month is missing. ``Y`` is the
@@ -36,7 +37,8 @@ def attach_months(days: DataFrame, totals: DataFrame, keys: Sequence[str] = BY_S
     Days and totals are laid on one time line instead of being joined. That leaves the result partitioned by series
     alone, so no later window or per-series join shuffles again. A series has one row per day, however large it is.
     """
-    line = days.unionByName(totals, allowMissingColumns=True).withColumn("month_no", month_number(F.col(MONTH)))
+    line = deal(days.unionByName(totals, allowMissingColumns=True), keys, partitions)
+    line = line.withColumn("month_no", month_number(F.col(MONTH)))
     months = Window.partitionBy(*keys).orderBy("month_no")
     latest_total = F.last(MONTH_USERS, ignorenulls=True)
     columns = {name: latest_total.over(months.rangeBetween(-back, -back)) for name, back in {**LAGS, "Y": 0}.items()}

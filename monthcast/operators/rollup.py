@@ -16,6 +16,7 @@ from monthcast.functions.arithmetic import total
 from monthcast.functions.calendar import month_key
 from monthcast.operators.origins import usable_rows
 from monthcast.operators.stacking import stack
+from monthcast.partitioning import deal
 from monthcast.schemas import BY_SITE, DATE, FEED, MONTH, ORIGIN, PORTAL
 
 FIGURES = ("users", "sessions", "sessions_median", "pageviews", "origens")
@@ -56,9 +57,12 @@ def merge_tallies(tallies: DataFrame, keys: Sequence[str] = BY_SITE) -> DataFram
     return alike.agg(*(total(name).alias(name) for name in ("copies", "users", "pageviews")))
 
 
-def summarize_tallies(tallies: DataFrame, keys: Sequence[str], origins: Sequence[str]) -> DataFrame:
+def summarize_tallies(
+    tallies: DataFrame, keys: Sequence[str], origins: Sequence[str], partitions: int = 1
+) -> DataFrame:
     """The figures of each series and day, from tallies that were made with the same ``keys`` and ``origins``."""
-    return _with_month(_mark_middle(tallies, keys).groupBy(*keys, DATE).agg(*_figures(origins)), keys)
+    marked = _mark_middle(deal(tallies, [*keys, DATE], partitions), keys)
+    return _with_month(marked.groupBy(*keys, DATE).agg(*_figures(origins)), keys)
 
 
 def roll_up_both(
@@ -77,9 +81,9 @@ def tally_both(rows: DataFrame, keys: Sequence[str], origins: Sequence[str]) ->
     return tally(rows.selectExpr("*", f"{FEED} = 'partial' AS is_partial"), [*keys, "is_partial"], origins)
 
 
-def pair_tallies(tallies: DataFrame, keys: Sequence[str], origins: Sequence[str]) -> DataFrame:
+def pair_tallies(tallies: DataFrame, keys: Sequence[str], origins: Sequence[str], partitions: int = 1) -> DataFrame:
     """``roll_up_both``, from the result of ``tally_both``."""
-    marked = _mark_middle(tallies.repartition(*keys, DATE), [*keys, "is_partial"])
+    marked = _mark_middle(deal(tallies, [*keys, DATE], partitions), [*keys, "is_partial"])
     figures = [*_figures(origins, "NOT is_partial"), *_figures(origins, "is_partial", PARTIAL_SUFFIX)]
     return _with_month(marked.groupBy(*keys, DATE).agg(*figures), keys)
 

@@ -16,6 +16,7 @@ from monthcast.functions.trailing import Trailing
 from monthcast.operators import comparisons
 from monthcast.operators.comparisons import Lookup
 from monthcast.operators.monthly import LABELS, LAGS, attach_months, monthly_totals
+from monthcast.operators.origins import usable_rows
 from monthcast.operators.rollup import (
     FIGURES,
     PARTIAL_SUFFIX,
@@ -27,6 +28,7 @@ from monthcast.operators.rollup import (
 )
 from monthcast.operators.stacking import stack
 from monthcast.operators.windows import add_trailing, running_totals
+from monthcast.partitioning import partitions_for
 from monthcast.schemas import BY_SITE, DATE, FEED, MONTH, PORTAL
 from monthcast.sources.feeds import Feeds
 
@@ -124,6 +126,8 @@ def build_timeline(
 
     With a month-to-date feed, it also has the days that only that feed knows; their ``users`` are null. ``series`` may
     list the keys that are wanted. It is joined to tallies, not raw rows, so that a large site stays spread out.
+
+    The usable rows are counted at once, to give each task no more days than it can widen in memory.
     """
     keys, origins = options.keys, options.origins
 
@@ -131,16 +135,20 @@ def build_timeline(
         return rows if series is None else rows.join(series.select(*keys), list(keys), "left_semi")
 
     if feeds.partial is None:
-        days = summarize_tallies(wanted(tally(feeds.daily, keys, origins)), keys, origins)
+        partitions = partitions_for(usable_rows(feeds.daily, origins))
+        days = summarize_tallies(wanted(tally(feeds.daily, keys, origins)), keys, origins, partitions)
     else:
         both = stack(FEED, {"daily": feeds.daily, "partial": feeds.partial})
-        days = pair_tallies(wanted(tally_both(both, keys, origins)), keys, origins)
-    return timeline_of_days(days, wanted(monthly_totals(feeds.monthly, keys, origins)), options)
+        partitions = partitions_for(usable_rows(both, origins))
+        days = pair_tallies(wanted(tally_both(both, keys, origins)), keys, origins, partitions)
+    return timeline_of_days(days, wanted(monthly_totals(feeds.monthly, keys, origins)), options, partitions)
 
 
-def timeline_of_days(days: DataFrame, totals: DataFrame, options: FeatureOptions = DEFAULT_OPTIONS) -> DataFrame:
+def timeline_of_days(
+    days: DataFrame, totals: DataFrame, options: FeatureOptions = DEFAULT_OPTIONS, partitions: int = 1
+) -> DataFrame:
     """``build_timeline`` for days that are already rolled up, and their ``monthly_totals``."""
-    timeline = attach_months(days, totals, options.keys)
+    timeline = attach_months(days, totals, options.keys, partitions)
     if _has_snapshots(days):
         timeline = comparisons.attach_previous_partial(timeline, options.lookup, options.keys)
     return timeline
