@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from monthcast.plans.features import build_features
+from monthcast.jobs.training import TrainingData
+from monthcast.plans.features import TWO_INPUT_FEATURES, build_features, build_timeline
 from monthcast.sources.dataset import Dataset
 from tests.builders import tree_model
 
@@ -46,3 +47,8 @@ def assert_days_are_spread(days):
 @pytest.mark.parametrize("with_partial", [True, False])
 def test_no_task_widens_too_many_days(cramped, many_sites, with_partial):
     assert_days_are_spread(build_features(Dataset(cramped, many_sites).feeds(with_partial=with_partial)))
+
+
+def test_no_task_widens_too_many_days_of_the_test_months(cramped, many_sites):
+    timeline = build_timeline(Dataset(cramped, many_sites).feeds(with_partial=False))
+    assert_days_are_spread(TrainingData(timeline, TWO_INPUT_FEATURES).during([202401, 202402]))
