@@ -1,10 +1,13 @@
 """Tasks keep their size as the feeds grow, however few shuffle partitions the session has."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from monthcast.jobs.training import TrainingData
 from monthcast.plans.features import TWO_INPUT_FEATURES, build_features, build_timeline
+from monthcast.queries.listing import all_queries
 from monthcast.sources.dataset import Dataset
 from tests.builders import tree_model
 
@@ -52,3 +55,16 @@ def test_no_task_widens_too_many_days(cramped, many_sites, with_partial):
 def test_no_task_widens_too_many_days_of_the_test_months(cramped, many_sites):
     timeline = build_timeline(Dataset(cramped, many_sites).feeds(with_partial=False))
     assert_days_are_spread(TrainingData(timeline, TWO_INPUT_FEATURES).during([202401, 202402]))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "caller_model_estimates",
+    ],
+)
+def test_the_shuffle_before_the_feature_windows_follows_the_rows(cramped, many_sites, capsys, name):
+    all_queries()[name](cramped, many_sites).explain()
+    plan = capsys.readouterr().out
+    shuffle = re.search(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan[plan.index("lag(") :])
+    assert int(shuffle[1]) * MOST_ROWS >= SITES * DAYS
