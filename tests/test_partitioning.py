@@ -64,6 +64,7 @@ def test_no_task_widens_too_many_days_of_the_test_months(cramped, many_sites):
         "month_end_estimates",
         "feature_table",
         "score_model",
+        "feature_correlations",
     ],
 )
 def test_the_shuffle_before_the_feature_windows_follows_the_rows(cramped, many_sites, capsys, name):
