@@ -65,6 +65,7 @@ def test_no_task_widens_too_many_days_of_the_test_months(cramped, many_sites):
         "feature_table",
         "score_model",
         "feature_correlations",
+        "training_table",
     ],
 )
 def test_the_shuffle_before_the_feature_windows_follows_the_rows(cramped, many_sites, capsys, name):
