@@ -66,6 +66,7 @@ def test_no_task_widens_too_many_days_of_the_test_months(cramped, many_sites):
         "score_model",
         "feature_correlations",
         "training_table",
+        "feature_profile",
     ],
 )
 def test_the_shuffle_before_the_feature_windows_follows_the_rows(cramped, many_sites, capsys, name):
