@@ -16,7 +16,7 @@ from monthcast.functions.arithmetic import total
 from monthcast.functions.calendar import month_key
 from monthcast.operators.origins import usable_rows
 from monthcast.operators.stacking import stack
-from monthcast.partitioning import deal
+from monthcast.partitioning import deal, partitions_for
 from monthcast.schemas import BY_SITE, DATE, FEED, MONTH, ORIGIN, PORTAL
 
 FIGURES = ("users", "sessions", "sessions_median", "pageviews", "origens")
@@ -37,9 +37,15 @@ def daily_totals(
     return _with_month(sums, keys)
 
 
-def roll_up(rows: DataFrame, keys: Sequence[str] = BY_SITE, origins: Sequence[str] = (PORTAL,)) -> DataFrame:
-    """The five ``FIGURES`` per series and day: three sums, the median of sessions and the number of origins."""
-    return summarize_tallies(tally(rows, keys, origins), keys, origins)
+def roll_up(
+    rows: DataFrame, keys: Sequence[str] = BY_SITE, origins: Sequence[str] = (PORTAL,), partitions: int | None = None
+) -> DataFrame:
+    """The five ``FIGURES`` per series and day: three sums, the median of sessions and the number of origins.
+
+    Without ``partitions``, the usable rows are counted at once to find how many they need.
+    """
+    partitions = partitions or partitions_for(usable_rows(rows, origins))
+    return summarize_tallies(tally(rows, keys, origins), keys, origins, partitions)
 
 
 def tally(rows: DataFrame, keys: Sequence[str], origins: Sequence[str]) -> DataFrame:
@@ -73,7 +79,8 @@ def roll_up_both(
     This is a full outer join that costs no shuffle of its own and is one to one by construction. The month-to-date
     figures carry ``PARTIAL_SUFFIX``. A feed's users are null exactly on the days that it lacks.
     """
-    return pair_tallies(tally_both(stack(FEED, {"daily": daily, "partial": partial}), keys, origins), keys, origins)
+    both = stack(FEED, {"daily": daily, "partial": partial})
+    return pair_tallies(tally_both(both, keys, origins), keys, origins, partitions_for(usable_rows(both, origins)))
 
 
 def tally_both(rows: DataFrame, keys: Sequence[str], origins: Sequence[str]) -> DataFrame:

@@ -28,7 +28,7 @@ from monthcast.operators.rollup import (
 )
 from monthcast.operators.stacking import stack
 from monthcast.operators.windows import add_trailing, running_totals
-from monthcast.partitioning import partitions_for
+from monthcast.partitioning import deal, partitions_for
 from monthcast.schemas import BY_SITE, DATE, FEED, MONTH, PORTAL
 from monthcast.sources.feeds import Feeds
 
@@ -114,8 +114,9 @@ def build_training_table(feeds: Feeds, options: FeatureOptions = DEFAULT_OPTIONS
 
 def build_window_features(rows: DataFrame, options: FeatureOptions = DEFAULT_OPTIONS) -> DataFrame:
     """The figures of a single feed with their 28 window features, on every day that the feed has."""
+    partitions = partitions_for(usable_rows(rows, options.origins))
     # Left to the window, this shuffle would also carry the statistics' working columns.
-    days = roll_up(rows, options.keys, options.origins).repartition(*options.keys, MONTH)
+    days = deal(roll_up(rows, options.keys, options.origins, partitions), [*options.keys, MONTH], partitions)
     return add_trailing(days, window_statistics(keep_infinity=options.keep_infinity), options.keys)
 
 

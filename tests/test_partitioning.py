@@ -67,6 +67,7 @@ def test_no_task_widens_too_many_days_of_the_test_months(cramped, many_sites):
         "feature_correlations",
         "training_table",
         "feature_profile",
+        "window_features",
     ],
 )
 def test_the_shuffle_before_the_feature_windows_follows_the_rows(cramped, many_sites, capsys, name):
@@ -74,3 +75,8 @@ def test_the_shuffle_before_the_feature_windows_follows_the_rows(cramped, many_s
     plan = capsys.readouterr().out
     shuffle = re.search(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan[plan.index("lag(") :])
     assert int(shuffle[1]) * MOST_ROWS >= SITES * DAYS
+
+
+@pytest.mark.parametrize("name", ["daily_rollup", "daily_vs_partial"])
+def test_no_task_rolls_up_too_many_days(cramped, many_sites, name):
+    assert_days_are_spread(all_queries()[name](cramped, many_sites))
