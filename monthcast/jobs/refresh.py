@@ -11,6 +11,7 @@ from monthcast.functions.calendar import local_time, month_key
 from monthcast.operators.monthly import LAGS, monthly_totals
 from monthcast.operators.origins import usable_rows
 from monthcast.operators.rollup import summarize_tallies, tally
+from monthcast.partitioning import partitions_for
 from monthcast.plans.features import TWO_INPUT_FEATURES, build_features, derive_features, timeline_of_days
 from monthcast.schemas import BY_SITE, DATE, LOADED_AT, MONTH, PORTAL, SITE
 from monthcast.sinks.parquet_table import BY_MONTH, ParquetTable
@@ -25,7 +26,7 @@ def store_features(feeds: Feeds, location: Location, *, loaded_before: datetime)
     known = Feeds(daily=feeds.daily, monthly=feeds.monthly).map(
         lambda _, rows: rows.where(F.col(LOADED_AT) < local_time(loaded_before))
     )
-    return ParquetTable.copy_of(build_features(known), location, BY_MONTH)
+    return ParquetTable.copy_of(build_features(known), location, BY_MONTH, rebalance=False)
 
 
 def refresh_features(table: ParquetTable, feeds: Feeds, *, loaded_since: datetime) -> DataFrame:
@@ -36,16 +37,19 @@ def refresh_features(table: ParquetTable, feeds: Feeds, *, loaded_since: datetim
     affected = materialize(affected_months(feeds, loaded_since), "affected-months")
     months = affected.select("month_start", F.last_day("month_start")).distinct().collect()
     recent = feeds.daily.where(reduce(or_, (F.col(DATE).between(*month) for month in months), F.lit(False)))
+    partitions = partitions_for(usable_rows(recent))
     # Joining tallies, not raw rows, keeps a large site spread out. A small list is applied at the scan anyway.
     tallies = tally(recent, BY_SITE, [PORTAL]).withColumn(MONTH, month_key(DATE))
-    days = summarize_tallies(tallies.join(affected, _SITE_MONTH, "left_semi"), BY_SITE, [PORTAL])
+    days = summarize_tallies(tallies.join(affected, _SITE_MONTH, "left_semi"), BY_SITE, [PORTAL], partitions)
     totals = monthly_totals(feeds.monthly).join(affected.select(SITE).distinct(), SITE, "left_semi")
-    features = derive_features(timeline_of_days(days, totals), TWO_INPUT_FEATURES)
+    features = derive_features(timeline_of_days(days, totals, partitions=partitions), TWO_INPUT_FEATURES)
 
-    old_days = table.read_matching(affected, _SITE_MONTH).select(SITE, DATE, F.lit(True).alias("was_stored"))
-    table.upsert(features, _SITE_MONTH)
-    refreshed = table.read_matching(affected, _SITE_MONTH).join(old_days, [SITE, DATE], "left")
-    return refreshed.selectExpr(*features.columns, "was_stored IS NULL AS is_new")
+    # With a bit for each day of a month, both joins below have the same keys and shuffle the wide rows once at most.
+    day_bits = F.expr(f"bit_or(shiftleft(1L, day({DATE}))) AS stored_days")
+    old_days = table.read_matching(affected, _SITE_MONTH).groupBy(*_SITE_MONTH).agg(day_bits)
+    table.upsert(features, _SITE_MONTH, rebalance=False)
+    refreshed = table.read_matching(affected, _SITE_MONTH).join(old_days, _SITE_MONTH, "left")
+    return refreshed.selectExpr(*features.columns, f"getbit(coalesce(stored_days, 0L), day({DATE})) = 0 AS is_new")
 
 
 def affected_months(feeds: Feeds, loaded_since: datetime) -> DataFrame:

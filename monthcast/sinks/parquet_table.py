@@ -7,6 +7,9 @@ before that leaves the old table; readers never see a mix. A table has one write
 An upsert commits only its own rows, as a *patch* that hides older rows with the same keys. Patches are folded into
 their partitions at once after a single upsert, but only now and then for a stream, whose batches so cost what they
 change.
+
+A write first shuffles its rows by partition, for few and large files. With ``rebalance=False`` each task writes the
+rows that it has, one file per partition. That suits wide rows that already lie in tasks of a good size.
 """
 
 import uuid
@@ -89,10 +92,16 @@ class ParquetTable:
 
     @classmethod
     def copy_of(
-        cls, rows: DataFrame, location: Location, partition_by: str = UNPARTITIONED, catalog: TableCatalog | None = None
+        cls,
+        rows: DataFrame,
+        location: Location,
+        partition_by: str = UNPARTITIONED,
+        catalog: TableCatalog | None = None,
+        *,
+        rebalance: bool = True,
     ) -> "ParquetTable":
         """Open a table that starts out as ``rows``. They are copied only the first time."""
-        cls.create(location, rows.schema, partition_by).append(rows, batch=Batch("first copy", 0))
+        cls.create(location, rows.schema, partition_by).append(rows, batch=Batch("first copy", 0), rebalance=rebalance)
         return cls(location, catalog)
 
     def read(self) -> DataFrame:
@@ -122,11 +131,11 @@ class ParquetTable:
         """Whether ``batch``, or a later one of its writer, has been committed."""
         return batch is not None and self._current().batches.get(batch.writer, -1) >= batch.number
 
-    def append(self, rows: DataFrame, *, batch: Batch | None = None) -> None:
+    def append(self, rows: DataFrame, *, batch: Batch | None = None, rebalance: bool = True) -> None:
         self.check(rows)
         if not self.has(batch):
             self._fold()
-            base, written = self._current(), self._write(rows)
+            base, written = self._current(), self._write(rows, rebalance)
             grown = {partition: base.folders.get(partition, []) + new for partition, new in written.items()}
             self._commit(base, batch, folders=base.folders | grown, last_written=written)
 
@@ -137,6 +146,7 @@ class ParquetTable:
         *,
         combine: Callable[[DataFrame], DataFrame] | None = None,
         batch: Batch | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Put ``rows`` in the place of the stored rows with equal keys.
 
@@ -151,16 +161,16 @@ class ParquetTable:
             self._fold()
         base = self._current()
         # Writing the rows first computes them just once, and shows which partitions they touch.
-        written = self._write(rows)
+        written = self._write(rows, rebalance)
         if combine and _chosen(base.folders, written):
             incoming = self._scan(written)
             matched = self._patched(base, written).join(incoming.select(*keys), list(keys), "left_semi")
-            written = self._write(combine(incoming.unionByName(matched)))
+            written = self._write(combine(incoming.unionByName(matched)), rebalance)
         patches = [patch for patch in (*base.patches, _chosen(written, base.folders)) if patch]
         folders = written | base.folders
         self._commit(base, batch, folders=folders, last_written=written, patches=patches, patch_keys=list(keys))
         if batch is None or len(patches) >= _PATCHES_PER_FOLD:
-            self._fold()
+            self._fold(rebalance=rebalance)
 
     def truncate(self) -> None:
         self._commit(self._current(), folders={}, last_written={}, patches=[])
@@ -182,12 +192,13 @@ class ParquetTable:
             self._known = _Commit(**newer.read_json())
         return self._known
 
-    def _fold(self, others: Iterable[str] = ()) -> None:
+    def _fold(self, others: Iterable[str] = (), *, rebalance: bool = True) -> None:
         """Rewrite the partitions that have patches, and ``others``, as one folder each."""
         base = self._current()
         if partitions := set(chain(others, *base.patches)):
             untouched = _chosen(base.folders, base.folders.keys() - partitions)
-            self._commit(base, folders=untouched | self._write(self._patched(base, partitions)), patches=[])
+            written = self._write(self._patched(base, partitions), rebalance)
+            self._commit(base, folders=untouched | written, patches=[])
 
     def _patched(self, commit: _Commit, partitions: Collection[str]) -> DataFrame:
         """The rows of some partitions: for each key, those of the newest layer that has it."""
@@ -198,8 +209,9 @@ class ParquetTable:
             return stored
         changes, keys = reduce(DataFrame.union, layers), commit.patch_keys
         newest = changes.groupBy(*keys).agg(F.max("_layer").alias("_newest"))
-        current = changes.join(newest, keys, "left").where("_newest IS NULL OR _layer = _newest")
-        return stored.join(newest, keys, "left_anti").select(*stored.columns).union(current.select(*stored.columns))
+        if len(layers) > 1:
+            changes = changes.join(newest, keys, "left").where("_newest IS NULL OR _layer = _newest")
+        return stored.join(newest, keys, "left_anti").select(*stored.columns).union(changes.select(*stored.columns))
 
     def _commit(self, base: _Commit, batch: Batch | None = None, **changes) -> None:
         batches = base.batches | ({batch.writer: batch.number} if batch else {})
@@ -218,10 +230,12 @@ class ParquetTable:
         except AnalysisException as error:
             raise ValueError(f"The keys {list(keys)} don't determine the partition, {self.partition_by}") from error
 
-    def _write(self, rows: DataFrame) -> Folders:
+    def _write(self, rows: DataFrame, rebalance: bool) -> Folders:
         write = uuid.uuid4().hex
         typed = rows.to(self.schema).selectExpr("*", self._partition_sql())
-        typed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet((self.location / "data" / write).path)
+        if rebalance:
+            typed = typed.hint("rebalance", _PARTITION)
+        typed.write.partitionBy(_PARTITION).parquet((self.location / "data" / write).path)
         return self._list(write)
 
     def _list(self, write: str) -> Folders:
